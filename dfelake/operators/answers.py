@@ -282,9 +282,8 @@ def few_shot_context(curated: DataFrame, refined: DataFrame) -> DataFrame:
     )
 
 
-def examples_block(context: DataFrame, name: str) -> DataFrame:
-    """One row: the numbered examples of a context joined into one text."""
-    rows = context.filter(F.col("context") == name)
+def examples_blocks(context: DataFrame) -> DataFrame:
+    """One row with the numbered examples of each context joined into one text."""
     entry = F.format_string(
         "%d. Erro %s: %s\n   Causa raiz: %s\n   Correcao: %s",
         F.col("rank"),
@@ -293,18 +292,15 @@ def examples_block(context: DataFrame, name: str) -> DataFrame:
         F.coalesce(F.col("causa_raiz"), F.lit("")),
         F.coalesce(F.col("correcao"), F.lit("")),
     )
-    return rows.agg(
-        F.coalesce(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("rank", entry.alias("text")))), lambda s: s["text"]),
-                "\n\n",
-            ),
-            F.lit(""),
-        ).alias(name)
-    )
+
+    def block(name: str) -> Column:
+        picked = F.collect_list(F.when(F.col("context") == name, F.struct("rank", entry.alias("text"))))
+        return F.array_join(F.transform(F.array_sort(picked), lambda s: s["text"]), "\n\n").alias(name)
+
+    return context.agg(block("generation_base"), block("generation_refined"), block("refinement_base"))
 
 
-def generation_prompt(errors: DataFrame, base_block: Column, refined_block: Column) -> Column:
+def generation_prompt(base_block: Column, refined_block: Column) -> Column:
     """Prompt asking for an error's cause, fix and confidence, in three markers."""
     refined = F.when(
         refined_block != "",
