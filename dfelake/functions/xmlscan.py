@@ -9,12 +9,15 @@ the 142 item-table fields, runs in the JVM on the slice located here.
 
 from __future__ import annotations
 
+import sys
 from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from dfelake.functions.shipping import ship_by_value
+
 STRUCTURE_TYPE = T.StructType(
     [
         T.StructField("status", T.StringType()),
@@ -131,3 +134,6 @@ def xml_structure(texts: pd.Series) -> pd.DataFrame:
     for name in ("info_start", "info_length"):
         out[name] = out[name].astype("Int32")
     return out
+
+
+ship_by_value(sys.modules[__name__])

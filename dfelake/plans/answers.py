@@ -276,3 +276,176 @@ def replay_refinement_snapshot(spark: SparkSession, folder: str, run_date: dt.da
     if written is None:
         return spark.createDataFrame([], S.SNAPSHOT_SCHEMA)
     return S.read_refined_snapshot(spark, written)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_USEFUL = "coalesce(flag_causa_raiz_util AND flag_correcao_util, false)"
+_REJECTED = "coalesce(flag_causa_raiz_util = false OR flag_correcao_util = false, false)"
+_CAUSE_SUGGESTED = "(flag_causa_raiz_util = false AND sugestao_causa_raiz IS NOT NULL AND sugestao_causa_raiz <> '')"
+_FIX_SUGGESTED = "(flag_correcao_util = false AND sugestao_correcao IS NOT NULL AND sugestao_correcao <> '')"
+_FEEDBACK_COLUMNS = (
+    "id_feedback, id_error, inconsistencia, causa_raiz_gerada, correcao_gerada, flag_causa_raiz_util, "
+    "flag_correcao_util, sugestao_causa_raiz, sugestao_correcao, usuario, data_feedback"
+)
+
+ACTIONABLE_FEEDBACK_SQL = f"""
+SELECT {_FEEDBACK_COLUMNS} FROM answer_feedback
+WHERE coalesce({_CAUSE_SUGGESTED}, false) OR coalesce({_FIX_SUGGESTED}, false)
+"""
+
+CONSOLIDATED_ERRORS_SQL = f"""
+SELECT id_error, count(*) FILTER (WHERE {_USEFUL}) AS positives
+FROM answer_feedback WHERE id_error IS NOT NULL
+GROUP BY id_error HAVING count(*) FILTER (WHERE {_USEFUL}) >= 10
+"""
+
+CONSOLIDATED_ANSWERS_SQL = f"""
+SELECT id_error, inconsistencia AS description, causa_raiz_gerada AS causa_raiz, correcao_gerada AS correcao,
+       count(*) FILTER (WHERE {_USEFUL}) AS positives, count(*) AS total
+FROM answer_feedback
+GROUP BY id_error, inconsistencia, causa_raiz_gerada, correcao_gerada
+HAVING count(*) FILTER (WHERE {_USEFUL}) >= 10
+"""
+
+FEEDBACK_TO_REFINE_SQL = f"""
+SELECT a.* FROM ({ACTIONABLE_FEEDBACK_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM ({CONSOLIDATED_ERRORS_SQL}) c WHERE c.id_error = a.id_error)
+"""
+
+FEEDBACK_RECENCY_SQL = f"""
+SELECT row_number() OVER (ORDER BY data_feedback DESC NULLS LAST, id_feedback ASC) AS rank,
+       id_feedback, id_error, data_feedback
+FROM ({FEEDBACK_TO_REFINE_SQL})
+"""
+
+FEEDBACK_STATS_SQL = f"""
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE coalesce({_CAUSE_SUGGESTED}, false)) AS cause_suggestions,
+       count(*) FILTER (WHERE coalesce({_FIX_SUGGESTED}, false)) AS fix_suggestions,
+       count(DISTINCT id_error) AS distinct_errors
+FROM ({FEEDBACK_TO_REFINE_SQL})
+"""
+
+DAILY_FEEDBACK_USEFULNESS_SQL = f"""
+SELECT id_error, CAST(data_feedback AS DATE) AS day, count(*) AS feedbacks,
+       count(*) FILTER (WHERE {_USEFUL}) AS useful,
+       count(*) FILTER (WHERE {_REJECTED}) AS rejected,
+       count(*) FILTER (WHERE NOT {_USEFUL} AND NOT {_REJECTED}) AS unrated
+FROM answer_feedback WHERE data_feedback IS NOT NULL
+GROUP BY 1, 2
+"""
+
+USER_FEEDBACK_ACTIVITY_SQL = f"""
+SELECT usuario, count(*) AS feedbacks,
+       count(*) FILTER (WHERE {_REJECTED}) AS rejections,
+       count(*) FILTER (WHERE coalesce({_CAUSE_SUGGESTED}, false) OR coalesce({_FIX_SUGGESTED}, false)) AS actionable,
+       count(DISTINCT id_error) AS errors,
+       min(data_feedback) AS first_feedback, max(data_feedback) AS last_feedback
+FROM answer_feedback GROUP BY usuario
+"""
+
+SCAN_KNOWLEDGE_SQL = """
+SELECT row_number() OVER (ORDER BY line_no) AS pos, line_no, id_error, description, id_regra,
+       CASE WHEN causa_raiz IS NULL OR causa_raiz IN ('', 'N/A') THEN NULL ELSE causa_raiz END AS causa_raiz,
+       CASE WHEN correcao IS NULL OR correcao IN ('', 'N/A') THEN NULL ELSE correcao END AS correcao,
+       EXISTS (SELECT 1 FROM error_catalog c WHERE c.id_error = k.id_error) AS in_catalogue
+FROM knowledge_base k
+"""
+
+SCAN_LATEST_SNAPSHOT_SQL = """
+WITH cand AS (
+    SELECT * FROM refined_snapshots
+    WHERE contains(snapshot_file, 'base_refinada_') AND ends_with(snapshot_file, '.csv')
+), chosen AS (
+    SELECT snapshot_file FROM cand ORDER BY file_created_at DESC, snapshot_file DESC LIMIT 1
+)
+SELECT line_no, id_error, description, causa_raiz, correcao, origem, usuario_feedback, data_refinamento
+FROM cand WHERE snapshot_file = (SELECT snapshot_file FROM chosen)
+"""
+
+LAST_ANSWER_PER_ERROR_SQL = f"""
+WITH tiers AS (
+    SELECT 'MAPEADO' AS tier, id_error, line_no, causa_raiz, correcao FROM ({SCAN_KNOWLEDGE_SQL})
+    UNION ALL
+    SELECT 'REFINADO_FEEDBACK' AS tier, id_error, line_no, causa_raiz, correcao FROM ({SCAN_LATEST_SNAPSHOT_SQL})
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY tier, id_error ORDER BY line_no DESC) AS r
+    FROM tiers WHERE id_error IS NOT NULL
+)
+SELECT tier, id_error, line_no, causa_raiz, correcao FROM ranked WHERE r = 1
+"""
+
+KNOWLEDGE_BASE_CONFLICTS_SQL = f"""
+WITH k AS ({SCAN_KNOWLEDGE_SQL}),
+agg AS (
+    SELECT id_error, count(*) AS lines,
+           count(DISTINCT coalesce(causa_raiz, chr(0) || 'null') || chr(1) || coalesce(correcao, chr(0) || 'null'))
+               AS distinct_answers,
+           max(line_no) AS served_line,
+           bool_or(causa_raiz IS NULL OR correcao IS NULL) AS any_missing,
+           bool_or(in_catalogue) AS in_catalogue
+    FROM k GROUP BY id_error
+)
+SELECT a.id_error, a.lines, a.distinct_answers, a.served_line,
+       (s.causa_raiz IS NULL OR s.correcao IS NULL) AS missing_text, a.in_catalogue
+FROM agg a JOIN k s ON s.line_no = a.served_line
+WHERE a.lines > 1 OR a.any_missing OR NOT a.in_catalogue
+"""
+
+ANSWER_FINGERPRINT_SQL = """
+SELECT versao, id_error, md5(coalesce(causa_raiz, '') || '|' || coalesce(correcao, '')) AS fingerprint,
+       CASE WHEN hash_resposta IS NULL THEN NULL
+            ELSE md5(coalesce(causa_raiz, '') || '|' || coalesce(correcao, '')) = hash_resposta END AS matches_stored
+FROM answer_history
+"""
+
+APPEND_HISTORY_SQL = """
+SELECT DISTINCT id_error, description, id_regra, causa_raiz, correcao, data_geracao, data_execucao, versao,
+       origem, confianca, hash_resposta
+FROM answer_history
+"""
+
+ANSWER_STATS_SQL = f"""
+SELECT versao, origem, count(*) AS answers, count(DISTINCT id_error) AS errors
+FROM ({APPEND_HISTORY_SQL}) GROUP BY versao, origem
+"""
+
+DUPLICATE_HISTORY_LOADS_SQL = f"""
+WITH r AS (SELECT versao, count(*) AS rows FROM answer_history GROUP BY versao),
+     d AS (SELECT versao, count(*) AS distinct_rows FROM ({APPEND_HISTORY_SQL}) GROUP BY versao)
+SELECT r.versao, r.rows, d.distinct_rows, r.rows // d.distinct_rows AS copies
+FROM r JOIN d USING (versao) WHERE r.rows > d.distinct_rows
+"""
+
+CURRENT_ANSWERS_SQL = f"""
+SELECT id_error, description, id_regra, causa_raiz, correcao, data_geracao, data_execucao, versao, origem,
+       confianca, hash_resposta
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY id_error
+        ORDER BY data_execucao DESC, versao DESC, hash_resposta ASC NULLS FIRST, causa_raiz ASC NULLS FIRST) AS r
+    FROM ({APPEND_HISTORY_SQL})
+) WHERE r = 1
+"""
+
+ANSWER_CHANGES_SQL = f"""
+WITH h AS (
+    SELECT id_error, versao, data_execucao, origem,
+           md5(coalesce(causa_raiz, '') || '|' || coalesce(correcao, '')) AS fp
+    FROM ({APPEND_HISTORY_SQL})
+), run_fp AS (
+    SELECT id_error, versao, min(data_execucao) AS data_execucao, min(fp) AS fp FROM h GROUP BY id_error, versao
+), run AS (
+    SELECT r.id_error, r.versao, r.data_execucao, r.fp,
+           (SELECT min(h.origem) FROM h WHERE h.id_error = r.id_error AND h.versao = r.versao AND h.fp = r.fp)
+               AS origem
+    FROM run_fp r
+), seq AS (
+    SELECT *, lag(versao) OVER w AS previous_versao, lag(fp) OVER w AS previous_fp,
+           lag(origem) OVER w AS previous_origem
+    FROM run WINDOW w AS (PARTITION BY id_error ORDER BY data_execucao, versao)
+)
+SELECT id_error, versao, previous_versao, origem, previous_origem
+FROM seq WHERE previous_versao IS NOT NULL AND fp <> previous_fp
+"""

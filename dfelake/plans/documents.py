@@ -250,3 +250,14 @@ def reject_reasons_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def processing_month(spark: SparkSession, folder: str) -> DataFrame:
     return R.landing_processing_month(landed_files(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PROCESSING_MONTH_SQL = """
+SELECT CAST(modification_time AS DATE) AS landing_date,
+       strftime(CAST(modification_time AS DATE) - INTERVAL 1 DAY, '%Y%m') AS processing_month,
+       count(*) AS files
+FROM fiscal_documents
+GROUP BY 1
+"""

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dfelake import spec
 from dfelake.operators import document_views as V
@@ -76,9 +77,9 @@ def write_rejects(classified: DataFrame, reject_path: str, run_date: dt.date) ->
 
 def read_items(spark: SparkSession, table_path: str) -> DataFrame:
     schema = spec.item_table_schema(with_partition=False)
-    for name, dtype in (("path", "string"), ("item_pos", "int"), ("model", "string")):
+    for name, dtype in (("path", T.StringType()), ("item_pos", T.IntegerType()), ("model", T.StringType())):
         schema = schema.add(name, dtype)
-    schema = schema.add(spec.PARTITION_COLUMN, "string")
+    schema = schema.add(spec.PARTITION_COLUMN, T.StringType())
     return spark.read.schema(schema).parquet(table_path)
 
 
