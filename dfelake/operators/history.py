@@ -83,7 +83,14 @@ def answer_changes(history: DataFrame) -> DataFrame:
     rows = loaded_runs(history)
     per_run = rows.groupBy("id_error", "versao").agg(
         F.min("data_execucao").alias("data_execucao"),
-        F.min(F.struct(fingerprint(F.col("causa_raiz"), F.col("correcao")).alias("fp"), "origem")).alias("m"),
+        # Smallest fingerprint stands; among its rows the smallest stated origin.
+        F.min(
+            F.struct(
+                fingerprint(F.col("causa_raiz"), F.col("correcao")).alias("fp"),
+                F.col("origem").isNull().alias("no_origin"),
+                "origem",
+            )
+        ).alias("m"),
     )
     order = Window.partitionBy("id_error").orderBy("data_execucao", "versao")
     with_prev = per_run.select(
