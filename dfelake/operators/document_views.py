@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dfelake.functions.columns import base_name, first_44_digits, model_from_name
+from dfelake.functions.reuse import built_once
 from dfelake.operators import documents as D
 
 HEADER_NAMES = [
@@ -78,13 +79,25 @@ def reject_log(classified: DataFrame, run_date) -> DataFrame:
     )
 
 
+@built_once
+def _header_columns() -> dict:
+    return D.header_columns(F.col("doc"), F.col("model"))
+
+
+@built_once
+def _item_columns() -> dict:
+    cols = D.item_columns(F.col("item"), F.col("item_pos"))
+    cols["produton_cm"] = F.lit(None).cast("string")
+    return cols
+
+
 def _header(accepted_docs: DataFrame, names: list[str]) -> DataFrame:
-    cols = D.header_columns(F.col("doc"), F.col("model"))
+    cols = _header_columns()
     return accepted_docs.select("path", *[cols[n].alias(n) for n in names])
 
 
 def emission_dates(accepted_docs: DataFrame) -> DataFrame:
-    issue = D.header_columns(F.col("doc"), F.col("model"))["ide_data_emissao"]
+    issue = _header_columns()["ide_data_emissao"]
     return accepted_docs.select(
         "path",
         issue.alias("ide_data_emissao"),
@@ -95,7 +108,7 @@ def emission_dates(accepted_docs: DataFrame) -> DataFrame:
 def parties(accepted_docs: DataFrame) -> DataFrame:
     model = F.col("model")
     is67 = F.coalesce(model == "67", F.lit(False))
-    cols = D.header_columns(F.col("doc"), model)
+    cols = _header_columns()
     return accepted_docs.select(
         "path",
         "model",
@@ -129,8 +142,7 @@ def items(accepted_docs: DataFrame) -> DataFrame:
 
 
 def _item_view(item_rows: DataFrame, names: list[str]) -> DataFrame:
-    cols = D.item_columns(F.col("item"), F.col("item_pos"))
-    cols["produton_cm"] = F.lit(None).cast("string")
+    cols = _item_columns()
     return item_rows.select("path", "item_pos", *[cols[n].alias(n) for n in names])
 
 
@@ -165,7 +177,7 @@ def flatten_summary(classified: DataFrame) -> DataFrame:
     document, so the summary is one aggregate over the classified files.
     """
     accepted = F.col("reason").isNull()
-    item_rows = F.when(accepted, F.greatest(F.lit(1), F.coalesce(F.size(F.col("doc")["det"]), F.lit(0))))
+    item_rows = F.when(accepted, F.greatest(F.lit(1), F.coalesce(F.size(F.col("items")), F.lit(0))))
     stats = classified.agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(accepted).alias("accepted"),

@@ -23,6 +23,7 @@ from dfelake.functions.columns import (
     xml_number,
     xml_text,
 )
+from dfelake.functions.reuse import built_once
 from dfelake.functions.xmlscan import xml_structure
 
 XML_NAME_PATTERN = r"(?i)\.xml$"
@@ -105,14 +106,52 @@ def scan_xml_files(files: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least the cluster's parallelism before the Python stage.
+
+    Large inputs already arrive in many splits and are left as they are, so
+    they pay no extra shuffle; a table stored as a few big row groups is
+    spread round-robin instead of being parsed by a handful of tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def _parse(info_xml: Column, model: Column) -> Column:
+    """Parse the information node once; normalize its items and flag bad numbers.
+
+    Lambda variables bind each intermediate value once, so the parse, the
+    item normalization and the number check each run once per document.
+    """
+    doc = F.from_xml(info_xml, spec.INFO_NODE_SCHEMA, {"mode": "PERMISSIVE"})
+
+    def with_items(d: Column) -> Column:
+        def finish(items: Column) -> Column:
+            bad = header_has_bad_number(d, model) | F.coalesce(F.exists(items, _item_has_bad_number), F.lit(False))
+            return F.struct(d.alias("doc"), items.alias("items"), bad.alias("bad"))
+
+        return F.element_at(F.transform(F.array(F.transform(d["det"], normalize_item)), finish), 1)
+
+    return F.element_at(F.transform(F.array(doc), with_items), 1)
+
+
+@built_once
+def _parse_columns() -> tuple[Column, Column]:
+    info_xml = F.substring(F.col("text"), F.col("s.info_start") + 1, F.col("s.info_length"))
+    model = model_from_name(F.col("path"))
+    return _parse(info_xml, model), model
+
+
 def classify_documents(scanned: DataFrame) -> DataFrame:
     """Structural scan, parse of the information node and reject reason.
 
     One row per scanned file with: path, modification_time, length, model,
     status, root, info_element, info_id, doc (the parsed information node),
-    reason (NULL when accepted) and detail.
+    items (its normalized items), reason (NULL when accepted) and detail.
     """
-    structured = scanned.select(
+    structured = spread(scanned).select(
         "path",
         "modification_time",
         "length",
@@ -120,20 +159,20 @@ def classify_documents(scanned: DataFrame) -> DataFrame:
         "text",
         xml_structure(F.col("text")).alias("s"),
     )
-    info_xml = F.substring(F.col("text"), F.col("s.info_start") + 1, F.col("s.info_length"))
+    parse, model = _parse_columns()
     parsed = structured.select(
         "path",
         "modification_time",
         "length",
         "valid_utf8",
         "s",
-        # explode(array(...)) keeps the parse in a Generate node, so filters
-        # on the parsed struct are not rewritten into a second parse.
-        F.explode(F.array(F.from_xml(info_xml, spec.INFO_NODE_SCHEMA, {"mode": "PERMISSIVE"}))).alias("doc"),
+        model.alias("model"),
+        # A generator output is a fixed column: filters on the parsed
+        # document are never rewritten into a second parse.
+        F.explode(F.array(parse)).alias("p"),
     )
-    model = model_from_name(F.col("path"))
     status = F.when(~F.col("valid_utf8"), F.lit(REASON_NOT_UTF8)).otherwise(F.col("s.status"))
-    bad = document_has_bad_number(F.col("doc"), model)
+    bad = F.coalesce(F.col("p.bad"), F.lit(False))
     reason = (
         F.when(~F.col("valid_utf8"), F.lit(REASON_NOT_UTF8))
         .when(F.col("s.status") == "malformed", F.lit(REASON_MALFORMED))
@@ -150,13 +189,14 @@ def classify_documents(scanned: DataFrame) -> DataFrame:
         "path",
         "modification_time",
         "length",
-        model.alias("model"),
+        "model",
         status.alias("status"),
         F.when(status == "ok", F.col("s.root")).alias("root"),
         F.col("s.found").alias("found"),
         F.col("s.info_element").alias("info_element"),
         F.col("s.info_id").alias("info_id"),
-        "doc",
+        F.col("p.doc").alias("doc"),
+        F.col("p.items").alias("items"),
         reason.alias("reason"),
         detail.alias("detail"),
     )
@@ -211,25 +251,36 @@ class Groups:
         return F.when(self.has_totals, self.doc["total"]["ICMSTot"][name])
 
 
-def document_has_bad_number(doc: Column, model: Column) -> Column:
-    """Any number the item table reads is present but not a number."""
-    g = Groups(doc, model)
-    checks = [bad_number(g.total(src)) for src in TOTAL_SOURCES.values()]
-    header_bad = F.lit(False)
+def normalize_item(item: Column) -> Column:
+    """An item with its tax variants resolved: the first child of each group."""
+    tax = item["imposto"]
+    return F.struct(
+        item["_nItem"].alias("nItem"),
+        item["prod"].alias("prod"),
+        _first_value(tax["ICMS"]).alias("icms"),
+        _first_value(tax["PIS"]).alias("pis"),
+        F.try_element_at(tax["PIS"], F.lit("PISST"))["vPIS"].alias("pisst_vPIS"),
+        _first_value(tax["COFINS"]).alias("cofins"),
+        _first_ipi(tax["IPI"]).alias("ipi"),
+        tax["ICMSUFDest"].alias("difal"),
+    )
+
+
+def _any(checks: list[Column]) -> Column:
+    out = F.lit(False)
     for c in checks:
-        header_bad = header_bad | F.coalesce(c, F.lit(False))
-    items_bad = F.coalesce(F.exists(doc["det"], _item_has_bad_number), F.lit(False))
-    return header_bad | items_bad
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
+def header_has_bad_number(doc: Column, model: Column) -> Column:
+    """A document total that is read (models 55 and 65) is present but not a number."""
+    g = Groups(doc, model)
+    return _any([bad_number(g.total(src)) for src in TOTAL_SOURCES.values()])
 
 
 def _item_has_bad_number(item: Column) -> Column:
-    prod = item["prod"]
-    tax = item["imposto"]
-    icms = _first_value(tax["ICMS"])
-    pis = _first_value(tax["PIS"])
-    cofins = _first_value(tax["COFINS"])
-    ipi = _first_ipi(tax["IPI"])
-    difal = tax["ICMSUFDest"]
+    prod, icms, pis, cofins, ipi, difal = (item[k] for k in ("prod", "icms", "pis", "cofins", "ipi", "difal"))
     checks = [bad_number(prod[s]) for s in PRODUCT_NUMBER.values()]
     checks += [bad_number(icms[s]) for s in ICMS_UNGATED.values()]
     checks += [bad_number(icms[s], icms["vBC"].isNotNull()) for s in ICMS_GATED.values()]
@@ -237,11 +288,8 @@ def _item_has_bad_number(item: Column) -> Column:
     checks += [bad_number(cofins[s], cofins["vBC"].isNotNull()) for s in COFINS_GATED.values()]
     checks += [bad_number(ipi[s]) for s in IPI_NUMBERS.values()]
     checks += [bad_number(difal[s]) for s in DIFAL_NUMBERS.values()]
-    checks.append(bad_number(F.try_element_at(tax["PIS"], F.lit("PISST"))["vPIS"]))
-    out = F.lit(False)
-    for c in checks:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
+    checks.append(bad_number(item["pisst_vPIS"]))
+    return _any(checks)
 
 
 # ---------------------------------------------------------------- projections
@@ -305,14 +353,8 @@ def header_columns(doc: Column, model: Column) -> dict[str, Column]:
 
 
 def item_columns(item: Column, item_pos: Column) -> dict[str, Column]:
-    """Product and tax columns of one item row (``item`` NULL on the no-item row)."""
-    prod = item["prod"]
-    tax = item["imposto"]
-    icms = _first_value(tax["ICMS"])
-    pis = _first_value(tax["PIS"])
-    cofins = _first_value(tax["COFINS"])
-    ipi = _first_ipi(tax["IPI"])
-    difal = tax["ICMSUFDest"]
+    """Product and tax columns of one normalized item (``item`` NULL on the no-item row)."""
+    prod, icms, pis, cofins, ipi, difal = (item[k] for k in ("prod", "icms", "pis", "cofins", "ipi", "difal"))
     no_item = item_pos == 0
 
     def raw(src: str) -> Column:
@@ -323,7 +365,7 @@ def item_columns(item: Column, item_pos: Column) -> dict[str, Column]:
         )
 
     cols: dict[str, Column] = {name: xml_text(prod[src]) for name, src in PRODUCT_TEXT.items()}
-    cols["produto_nro_item"] = xml_text(item["_nItem"])
+    cols["produto_nro_item"] = xml_text(item["nItem"])
     cols["produto_frete"] = raw("vFrete")
     cols["produto_VSeg"] = raw("vSeg")
     for name, src in PRODUCT_NUMBER.items():
@@ -338,7 +380,7 @@ def item_columns(item: Column, item_pos: Column) -> dict[str, Column]:
     cols["produto_pis_cst"] = xml_text(pis["CST"])
     for name, src in PIS_GATED.items():
         cols[name] = xml_number(pis[src], pis["vBC"].isNotNull())
-    cols["produto_pis_PISST"] = xml_number(F.try_element_at(tax["PIS"], F.lit("PISST"))["vPIS"])
+    cols["produto_pis_PISST"] = xml_number(item["pisst_vPIS"])
     cols["produto_pis_PISQtde"] = xml_text(pis["PISQtde"])
     cols["produto_cofins_cst"] = xml_text(cofins["CST"])
     for name, src in COFINS_GATED.items():
@@ -366,7 +408,7 @@ def explode_items(documents: DataFrame, *keep: str) -> DataFrame:
     exploded = documents.select(
         *keep,
         "doc",
-        F.posexplode_outer(F.col("doc")["det"]).alias("det_pos", "item"),
+        F.posexplode_outer(F.col("items")).alias("det_pos", "item"),
     )
     return exploded.withColumn(
         "item_pos", F.coalesce(F.col("det_pos") + 1, F.lit(0)).cast("int")
@@ -380,13 +422,18 @@ def flatten_documents(classified: DataFrame, lineage: bool = True) -> DataFrame:
     jobs use for their metrics; the registered table exposes only the fixed
     schema.
     """
-    docs = accepted(classified)
-    items = explode_items(docs, "path", "model")
+    items = explode_items(accepted(classified), "path", "model")
+    cols = list(_item_table_columns())
+    if lineage:
+        cols += [F.col("path"), F.col("item_pos"), F.col("model")]
+    return items.select(*cols)
+
+
+@built_once
+def _item_table_columns() -> tuple[Column, ...]:
     header = header_columns(F.col("doc"), F.col("model"))
     product = item_columns(F.col("item"), F.col("item_pos"))
     merged = {**header, **product}
     cols = [merged[name].alias(name) for name, _ in spec.ITEM_COLUMNS]
     cols.append(emission_date(header["ide_data_emissao"]).alias(spec.PARTITION_COLUMN))
-    if lineage:
-        cols += [F.col("path"), F.col("item_pos"), F.col("model")]
-    return items.select(*cols)
+    return tuple(cols)
