@@ -121,13 +121,16 @@ def build_item_table(
         write_items(item_rows_for_write(classified, partitions), table_path)
         write_rejects(classified, reject_path, run_date)
         summary = V.flatten_summary(classified)
-        # One row; frozen before the parsed documents are released.
+        # Small results (one row, one row per issue day), frozen before the
+        # parsed documents are released: the written table holds exactly
+        # these rows, so it is not listed and read back.
         stats = spark.createDataFrame(summary.collect(), summary.schema)
+        per_day = partition_counts(D.flatten_documents(classified, lineage=True))
+        counts = spark.createDataFrame(per_day.collect(), per_day.schema)
     finally:
         classified.unpersist()
     if table_name:
         register_items_table(spark, table_name, table_path)
-    counts = partition_counts(read_items(spark, table_path))
     return FlattenRun(counts, stats, table_path, reject_path)
 
 

@@ -44,13 +44,12 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("data_refinamento", T.TimestampNTZType()),
     ]
 )
+NULL_MARKER = "\u0000"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
-    "nullValue": None,
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
@@ -72,7 +71,9 @@ def _read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFra
     for key, value in CSV_OPTIONS.items():
         if value is not None:
             reader = reader.option(key, value)
-    return reader.option("mode", "FAILFAST").csv(folder)
+    # An unquoted empty field is NULL, a quoted "" the empty string: the
+    # reader's NULL marker must not itself be the empty string.
+    return reader.option("nullValue", NULL_MARKER).option("mode", "FAILFAST").csv(folder)
 
 
 def answer_file(root: str, day: dt.date) -> str:
