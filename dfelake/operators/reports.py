@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dfelake.functions.columns import NOT_AVAILABLE, processing_month, strip_key_prefix
+from dfelake.operators import documents as D
 
 MONEY = "decimal(38,10)"
 
@@ -223,3 +224,79 @@ def landing_processing_month(files: DataFrame) -> DataFrame:
     return files.groupBy(day.alias("landing_date")).agg(F.count(F.lit(1)).alias("files")).select(
         "landing_date", processing_month(F.col("landing_date")).alias("processing_month"), "files"
     )
+
+
+# ------------------------------------------------------------ document-level forms
+#
+# The same reports computed from accepted documents before their items are
+# exploded: every item of a document sits in one parsed row, so per-document
+# facts (header values, item count, sums over items) need no regrouping by
+# path. Each report is then one shuffle of one row per document, combined
+# map-side.
+
+
+def _item_value(item: Column) -> Column:
+    return D.item_columns(item, F.lit(1))["produto_valor_total"]
+
+
+def _item_difal(item: Column) -> Column:
+    return D.item_columns(item, F.lit(1))["produto_difal_vICMSUFDest"]
+
+
+def _item_money(items: Column, field) -> Column:
+    """Sum over a document's items of one item-table number, as a decimal."""
+    return F.aggregate(items, F.lit(0).cast(MONEY), lambda acc, it: (acc + field(it).cast(MONEY)).cast(MONEY))
+
+
+def document_facts(docs: DataFrame) -> DataFrame:
+    """One row per accepted document with the values the reports use.
+
+    ``docs`` is ``classify_documents`` output restricted to accepted files;
+    every column follows the item table's definition.
+    """
+    header = D.header_columns(F.col("doc"), F.col("model"))
+    items = F.coalesce(F.col("items"), F.array())
+    return docs.select(
+        "path",
+        "model",
+        header["emisor_cnpj"].alias("emisor_cnpj"),
+        header["emisor_uf"].alias("emisor_uf"),
+        header["cliente_uf"].alias("cliente_uf"),
+        header["cliente_cnpj_cpf"].alias("cliente_cnpj_cpf"),
+        header["total_VNF"].alias("total_VNF"),
+        D.emission_date(header["ide_data_emissao"]).alias("data_emissao"),
+        F.greatest(F.lit(1), F.size(items)).alias("item_rows"),
+        _item_money(items, _item_value).alias("product_value"),
+        F.size(F.filter(items, lambda it: _item_difal(it) > 0)).alias("difal_items"),
+        _item_money(items, _item_difal).alias("difal_amount"),
+    )
+
+
+def monthly_item_summary_by_document(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(issue_month(F.col("data_emissao")).alias("month"), "model").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.sum("item_rows").cast("bigint").alias("item_rows"),
+        F.coalesce(F.sum("product_value"), F.lit(0).cast(MONEY)).cast("double").alias("product_value"),
+    )
+
+
+def issuer_monthly_totals_by_document(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("emisor_cnpj", issue_month(F.col("data_emissao")).alias("month")).agg(
+        F.count(F.lit(1)).alias("documents"),
+        money_sum(F.col("total_VNF")).alias("invoice_value"),
+        F.sum("item_rows").cast("bigint").alias("items"),
+    )
+
+
+def interstate_flows_by_document(facts: DataFrame) -> DataFrame:
+    goods = facts.filter(F.col("model").isin("55", "65"))
+    return goods.groupBy("emisor_uf", "cliente_uf").agg(
+        F.count(F.lit(1)).alias("documents"),
+        money_sum(F.col("total_VNF")).alias("invoice_value"),
+        F.sum("difal_items").cast("bigint").alias("difal_items"),
+        F.coalesce(F.sum("difal_amount"), F.lit(0).cast(MONEY)).cast("double").alias("difal_amount"),
+    )
+
+
+def approx_distinct_customers_by_document(facts: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    return approx_distinct_customers(facts, relative_error)

@@ -191,12 +191,16 @@ def incremental_item_refresh(spark: SparkSession, folder: str, runs: int = 3) ->
 # ------------------------------------------------------------ reports
 
 
+def _facts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.document_facts(_accepted(spark, folder))
+
+
 def monthly_item_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_item_summary(_items(spark, folder))
+    return R.monthly_item_summary_by_document(_facts(spark, folder))
 
 
 def issuer_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return R.issuer_monthly_totals(_items(spark, folder))
+    return R.issuer_monthly_totals_by_document(_facts(spark, folder))
 
 
 def tax_by_cst(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,11 +208,11 @@ def tax_by_cst(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interstate_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return R.interstate_flows(_items(spark, folder))
+    return R.interstate_flows_by_document(_facts(spark, folder))
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return R.approx_distinct_customers(_items(spark, folder))
+    return R.approx_distinct_customers_by_document(_facts(spark, folder))
 
 
 def top_products_per_issuer(spark: SparkSession, folder: str) -> DataFrame:
