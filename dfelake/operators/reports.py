@@ -248,6 +248,30 @@ def _item_money(items: Column, field) -> Column:
     return F.aggregate(items, F.lit(0).cast(MONEY), lambda acc, it: (acc + field(it).cast(MONEY)).cast(MONEY))
 
 
+TAX_TOTALS = ["total_vICMS", "total_vST", "total_vIPI", "total_vPIS", "total_vCOFINS", "total_vFCP"]
+
+
+def state_monthly_tax_totals(docs: DataFrame) -> DataFrame:
+    """Per issuer state, issue month and model: documents and the declared tax totals.
+
+    Totals come from each document's own totals group (models 55 and 65
+    carry them; others count as documents with zero totals).
+    """
+    header = D.header_columns(F.col("doc"), F.col("model"))
+    per_doc = docs.select(
+        header["emisor_uf"].alias("emisor_uf"),
+        issue_month(D.emission_date(header["ide_data_emissao"])).alias("month"),
+        "model",
+        header["total_VNF"].alias("total_VNF"),
+        *[header[c].alias(c) for c in TAX_TOTALS],
+    )
+    return per_doc.groupBy("emisor_uf", "month", "model").agg(
+        F.count(F.lit(1)).alias("documents"),
+        money_sum(F.col("total_VNF")).alias("invoice_value"),
+        *[money_sum(F.col(c)).alias(c) for c in TAX_TOTALS],
+    )
+
+
 def document_facts(docs: DataFrame) -> DataFrame:
     """One row per accepted document with the values the reports use.
 

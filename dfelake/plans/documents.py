@@ -207,6 +207,10 @@ def tax_by_cst(spark: SparkSession, folder: str) -> DataFrame:
     return R.tax_by_cst(_items(spark, folder))
 
 
+def state_monthly_tax_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return R.state_monthly_tax_totals(_accepted(spark, folder))
+
+
 def interstate_flows(spark: SparkSession, folder: str) -> DataFrame:
     return R.interstate_flows_by_document(_facts(spark, folder))
 

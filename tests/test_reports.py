@@ -70,3 +70,19 @@ def test_top_products_match_brute_force(parsed):
         expected += [(issuer, n + 1, sku) for n, (sku, _) in enumerate(ranked[:10])]
     got = [(r["emisor_cnpj"], r["rank"], r["produto_sku"]) for r in R.top_products_per_issuer(items).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_state_tax_totals_match_the_item_table(parsed):
+    items = D.flatten_documents(parsed, lineage=True)
+    per_doc = items.filter("item_pos <= 1").select("path", "emisor_uf", "data_emissao", "model", "total_vICMS")
+    expected = {}
+    for r in per_doc.collect():
+        month = r["data_emissao"] if r["data_emissao"] == "data_invalida" else r["data_emissao"][:7]
+        key = (r["emisor_uf"], month, r["model"])
+        docs, icms = expected.get(key, (0, 0.0))
+        expected[key] = (docs + 1, icms + r["total_vICMS"])
+    got = {(r["emisor_uf"], r["month"], r["model"]): (r["documents"], r["total_vICMS"])
+           for r in R.state_monthly_tax_totals(D.accepted(parsed)).collect()}
+    assert set(got) == set(expected)
+    for key, (docs, icms) in expected.items():
+        assert got[key][0] == docs and abs(got[key][1] - icms) < 1e-6
