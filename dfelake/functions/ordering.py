@@ -2,10 +2,11 @@
 single-partition window.
 
 A window with no PARTITION BY moves every row into one task. Instead the
-rows are cut into ranges of a numeric sort key (range bounds from an
-approximate quantile sketch), numbered inside each range with a partitioned
-window, and shifted by the row count of all earlier ranges. The per-range
-counts are one row per range, so only that tiny table is ordered globally.
+rows are range-partitioned on the full sort order (the partitioner samples
+the whole key, so one hot value of the first column is still split by the
+next ones), sorted inside each partition, and numbered there; each
+partition's count gives the offset of the next. Only the per-partition
+count table, one row per partition, is ordered globally.
 """
 
 from __future__ import annotations
@@ -13,39 +14,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() puts the partition index above bit 33 and
+# the row's index inside its partition below.
+_ROW_BITS = 33
 
-def global_position(
-    df: DataFrame,
-    bucket_key: Column,
-    order: list[Column],
-    name: str = "pos",
-    buckets: int = 64,
-) -> DataFrame:
+
+def global_position(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
-    ``bucket_key`` is a numeric expression that is monotone with the first
-    sort key (non-decreasing along ``order``); rows with equal ``order``
-    values may take their positions in any order. NULL bucket keys go last.
+    Rows that are equal in every ``order`` column take consecutive
+    positions in any order.
     """
-    keyed = df.withColumn("_bucket_key", bucket_key.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = keyed.approxQuantile("_bucket_key", probs, 0.001) if buckets > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    bucket = F.lit(0)
-    for i, b in enumerate(bounds):
-        bucket = F.when(F.col("_bucket_key") > F.lit(b), F.lit(i + 1)).otherwise(bucket)
-    bucket = F.when(F.col("_bucket_key").isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
-    tagged = keyed.withColumn("_bucket", bucket)
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_id", F.monotonically_increasing_id())
+    tagged = tagged.withColumns(
+        {
+            "_part": F.shiftright(F.col("_id"), _ROW_BITS),
+            "_local": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
+        }
     )
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
-    # One row per bucket: a bounded broadcast.
-    joined = local.join(F.broadcast(offsets), "_bucket")
-    return joined.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long")).drop(
-        "_bucket_key", "_bucket", "_local", "_offset"
+    # One row per partition: a bounded broadcast.
+    joined = tagged.join(F.broadcast(offsets), "_part")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
+        "_id", "_part", "_local", "_offset"
     )

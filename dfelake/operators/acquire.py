@@ -91,7 +91,7 @@ def pending_keys(requested: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def assign_batches(pending: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Consecutive batches of ``size`` in line_no order, numbered from 1."""
-    positioned = global_position(pending, F.col("line_no"), [F.col("line_no")], name="_p")
+    positioned = global_position(pending, [F.col("line_no")], name="_p")
     p = F.col("_p") - 1
     return positioned.select(
         "line_no",

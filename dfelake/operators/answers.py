@@ -64,7 +64,7 @@ def scan_knowledge(knowledge: DataFrame, catalog: DataFrame) -> DataFrame:
         _curated_text("correcao").alias("correcao"),
     ).join(known, "id_error", "left")
     rows = rows.withColumn("in_catalogue", F.coalesce("in_catalogue", F.lit(False)))
-    positioned = global_position(rows, F.col("line_no"), [F.col("line_no")], name="pos")
+    positioned = global_position(rows, [F.col("line_no")], name="pos")
     return positioned.select(
         "pos", "line_no", "id_error", "description", "id_regra", "causa_raiz", "correcao", "in_catalogue"
     )

@@ -90,9 +90,7 @@ def feedback_to_refine(feedback: DataFrame, threshold: int = CONSOLIDATION_THRES
 def feedback_recency(to_refine: DataFrame) -> DataFrame:
     """Rank rows newest first (NULL times last), then by id_feedback."""
     order = [F.col("data_feedback").desc_nulls_last(), F.col("id_feedback").asc()]
-    bucket = -F.unix_micros(F.col("data_feedback").cast("timestamp"))
-    ranked = global_position(to_refine, bucket, order, name="rank")
-    return ranked
+    return global_position(to_refine, order, name="rank")
 
 
 def feedback_stats(to_refine: DataFrame) -> DataFrame:

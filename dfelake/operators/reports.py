@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dfelake.functions.columns import NOT_AVAILABLE, processing_month, strip_key_prefix
+from dfelake.functions.columns import NOT_AVAILABLE, processing_month, strip_key_prefix, xml_number
+from dfelake.functions.reuse import built_once
 from dfelake.operators import documents as D
 
 MONEY = "decimal(38,10)"
@@ -236,11 +237,13 @@ def landing_processing_month(files: DataFrame) -> DataFrame:
 
 
 def _item_value(item: Column) -> Column:
-    return D.item_columns(item, F.lit(1))["produto_valor_total"]
+    """produto_valor_total of a normalized item."""
+    return xml_number(item["prod"]["vProd"])
 
 
 def _item_difal(item: Column) -> Column:
-    return D.item_columns(item, F.lit(1))["produto_difal_vICMSUFDest"]
+    """produto_difal_vICMSUFDest of a normalized item."""
+    return xml_number(item["difal"]["vICMSUFDest"])
 
 
 def _item_money(items: Column, field) -> Column:
@@ -248,6 +251,11 @@ def _item_money(items: Column, field) -> Column:
     return F.aggregate(items, F.lit(0).cast(MONEY), lambda acc, it: (acc + field(it).cast(MONEY)).cast(MONEY))
 
 
+@built_once
+def _header() -> dict:
+    return D.header_columns(F.col("doc"), F.col("model"))
+
+
 TAX_TOTALS = ["total_vICMS", "total_vST", "total_vIPI", "total_vPIS", "total_vCOFINS", "total_vFCP"]
 
 
@@ -257,7 +265,7 @@ def state_monthly_tax_totals(docs: DataFrame) -> DataFrame:
     Totals come from each document's own totals group (models 55 and 65
     carry them; others count as documents with zero totals).
     """
-    header = D.header_columns(F.col("doc"), F.col("model"))
+    header = _header()
     per_doc = docs.select(
         header["emisor_uf"].alias("emisor_uf"),
         issue_month(D.emission_date(header["ide_data_emissao"])).alias("month"),
@@ -278,11 +286,16 @@ def document_facts(docs: DataFrame) -> DataFrame:
     ``docs`` is ``classify_documents`` output restricted to accepted files;
     every column follows the item table's definition.
     """
+    return docs.select(*_fact_columns())
+
+
+@built_once
+def _fact_columns() -> tuple[Column, ...]:
     header = D.header_columns(F.col("doc"), F.col("model"))
     items = F.coalesce(F.col("items"), F.array())
-    return docs.select(
-        "path",
-        "model",
+    return (
+        F.col("path"),
+        F.col("model"),
         header["emisor_cnpj"].alias("emisor_cnpj"),
         header["emisor_uf"].alias("emisor_uf"),
         header["cliente_uf"].alias("cliente_uf"),

@@ -121,3 +121,13 @@ def test_recency_ranks_are_consecutive(spark):
     keys = [(r["data_feedback"], r["id_feedback"]) for r in ranked]
     expected = sorted(keys[:-1], key=lambda k: (-k[0].timestamp(), k[1]))
     assert keys[:-1] == expected and ranked[-1]["id_feedback"] == "k999"
+
+
+def test_positions_survive_a_hot_first_key(spark):
+    # A third of the rows share one timestamp; positions stay consecutive and ordered.
+    rows = [{"data_feedback": T0, "id_feedback": f"h{i:04d}"} for i in range(300)]
+    rows += [{"data_feedback": T0 + dt.timedelta(seconds=i + 1), "id_feedback": f"c{i:04d}"} for i in range(600)]
+    ranked = FB.feedback_recency(fb(spark, rows)).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 901))
+    keys = [(r["data_feedback"], r["id_feedback"]) for r in ranked]
+    assert keys == sorted(keys, key=lambda k: (-k[0].timestamp(), k[1]))
