@@ -151,7 +151,7 @@ def acquire_documents(
     return Q.acquisition_stats(responses, unpacked)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating each query's expected result (DuckDB, tables registered as views under their names).
 
 _CLEAN_REQUESTS = r"""
     SELECT line_no, list_file,

@@ -278,7 +278,7 @@ def replay_refinement_snapshot(spark: SparkSession, folder: str, run_date: dt.da
     return S.read_refined_snapshot(spark, written)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating each query's expected result (DuckDB, tables registered as views under their names).
 
 _USEFUL = "coalesce(flag_causa_raiz_util AND flag_correcao_util, false)"
 _REJECTED = "coalesce(flag_causa_raiz_util = false OR flag_correcao_util = false, false)"

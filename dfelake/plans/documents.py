@@ -260,7 +260,7 @@ def processing_month(spark: SparkSession, folder: str) -> DataFrame:
     return R.landing_processing_month(landed_files(spark, folder))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating each query's expected result (DuckDB, tables registered as views under their names).
 
 PROCESSING_MONTH_SQL = """
 SELECT CAST(modification_time AS DATE) AS landing_date,
