@@ -165,7 +165,8 @@ def refresh_month_partitions(spark: SparkSession, folder: str, month: str | None
 def incremental_item_refresh(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Process the files in ``runs`` successive landing-time slices.
 
-    The second slice is run twice, as after a stop, to show that a rerun adds
+    The second slice is stopped after its rows are written and before its
+    paths are recorded, then rerun, to show that a resumed run adds
     nothing twice.
     """
     root = session.run_folder(spark, "item_table_incremental")
@@ -180,14 +181,18 @@ def incremental_item_refresh(spark: SparkSession, folder: str, runs: int = 3) ->
             part = part.filter(stamp > edges[i])
         if edges[i + 1] is not None:
             part = part.filter(stamp <= edges[i + 1])
-        repeats = 2 if i == 1 else 1
-        for attempt in range(repeats):
-            result = J.incremental_item_refresh(
-                spark, part, f"{root}/items", f"{root}/processed", f"{root}/stage-{i}-{attempt}"
-            )
+        if i == 1:
+            _stop_before_recording(spark, part, root)
+        result = J.incremental_item_refresh(spark, part, f"{root}/items", f"{root}/state")
     return result
 
 
+def _stop_before_recording(spark: SparkSession, files: DataFrame, root: str) -> None:
+    """Stage and write a run, then stop before recording it, as a crash would."""
+    load_run = J.stage_run(spark, files, f"{root}/state")
+    J.write_run(spark, files, f"{root}/items", f"{root}/state", load_run)
+
+
 # ------------------------------------------------------------ reports
 
 

@@ -146,49 +146,86 @@ def refresh_month_partitions(
     return partition_counts(table.filter(F.col(spec.PARTITION_COLUMN).startswith(month + "-")))
 
 
+def stage_run(spark: SparkSession, files: DataFrame, state_path: str) -> str:
+    """Step 1: resume a stopped run, or stage the new paths under a new load_run."""
+    done = _read_processed(spark, f"{state_path}/processed")
+    finished = {r[0] for r in done.select("load_run").distinct().collect()}
+    unfinished = sorted(set(_list_dirs(spark, f"{state_path}/stage")) - finished)
+    if unfinished:
+        return unfinished[0]
+    load_run = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
+    pending = files.select("path").join(done.select("path"), "path", "left_anti")
+    pending.write.mode("overwrite").parquet(f"{state_path}/stage/{load_run}")
+    return load_run
+
+
+def write_run(
+    spark: SparkSession, files: DataFrame, table_path: str, state_path: str, load_run: str,
+    partitions: int | None = None,
+) -> None:
+    """Step 2: write the staged files' rows under data_emissao=<day>/load_run=<id>."""
+    staged = spark.read.parquet(f"{state_path}/stage/{load_run}")
+    run_files = files.join(staged, "path", "left_semi")
+    items = D.flatten_documents(classify_files(run_files), lineage=True)
+    ordered = [name for name, _ in spec.ITEM_COLUMNS] + LINEAGE + [spec.PARTITION_COLUMN]
+    items = items.select(*ordered).withColumn("load_run", F.lit(load_run))
+    if partitions:
+        items = items.repartitionByRange(partitions, spec.PARTITION_COLUMN, "path")
+    (
+        items.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(spec.PARTITION_COLUMN, "load_run")
+        .parquet(table_path)
+    )
+
+
+def record_run(spark: SparkSession, state_path: str, load_run: str) -> None:
+    """Step 3: record the run's paths as processed."""
+    staged = spark.read.parquet(f"{state_path}/stage/{load_run}")
+    staged.withColumn("load_run", F.lit(load_run)).write.mode("append").parquet(f"{state_path}/processed")
+
+
 def incremental_item_refresh(
     spark: SparkSession,
     files: DataFrame,
     table_path: str,
-    processed_path: str,
-    stage_path: str,
+    state_path: str,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add to the item table only files no earlier run processed.
 
-    1. The run's paths (not processed, not already in the table) are staged
-       under ``stage_path``, a folder of this run only.
-    2. Their item rows are appended to the table.
-    3. Only then are the staged paths appended to the processed-path table.
-
-    A run stopped after step 2 left rows whose paths are not recorded; the
-    next run skips paths already present in the table, so nothing is added
-    twice and nothing is lost.
+    State under ``state_path``: ``processed`` (path, load_run) and one
+    ``stage/<load_run>`` folder per run with the paths that run takes.
+    A run stages its paths, writes their rows with dynamic partition
+    overwrite under ``load_run``, and only then records them as processed.
+    A run stopped before recording is resumed with the same load_run and
+    paths and rewrites its own partitions, so nothing is added twice or
+    lost. A run's work is proportional to its new files: the item table is
+    never scanned to find what is new.
     """
-    pending = files.select("path").join(_read_paths(spark, processed_path), "path", "left_anti")
-    if _exists(spark, table_path):
-        pending = pending.join(read_items(spark, table_path).select("path").distinct(), "path", "left_anti")
-    pending.write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
-    run_files = files.join(staged, "path", "left_semi")
-    items = D.flatten_documents(classify_files(run_files), lineage=True)
-    ordered = [name for name, _ in spec.ITEM_COLUMNS] + LINEAGE + [spec.PARTITION_COLUMN]
-    items = items.select(*ordered)
-    if partitions:
-        items = items.repartitionByRange(partitions, spec.PARTITION_COLUMN, "path")
-    items.write.mode("append").partitionBy(spec.PARTITION_COLUMN).parquet(table_path)
-    staged.write.mode("append").parquet(processed_path)
+    load_run = stage_run(spark, files, state_path)
+    write_run(spark, files, table_path, state_path, load_run, partitions)
+    record_run(spark, state_path, load_run)
     return partition_counts(read_items(spark, table_path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _read_processed(spark: SparkSession, path: str) -> DataFrame:
+    if _exists(spark, path):
+        return spark.read.schema("path string, load_run string").parquet(path)
+    return spark.createDataFrame([], "path string, load_run string")
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def _read_paths(spark: SparkSession, path: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema("path string").parquet(path)
-    return spark.createDataFrame([], "path string")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
