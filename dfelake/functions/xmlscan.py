@@ -32,50 +32,27 @@ STRUCTURE_TYPE = T.StructType(
 )
 
 
-class _Tree:
-    """Flat element table built from expat events."""
-
-    __slots__ = ("names", "has_attrs", "ids", "starts", "ends", "children", "stack")
-
-    def __init__(self):
-        self.names = []
-        self.has_attrs = []
-        self.ids = []
-        self.starts = []
-        self.ends = []
-        self.children = []
-        self.stack = []
-
-
-def _matches(tree: _Tree, node: int) -> bool:
-    """One child named ide, and that child carries elements or attributes."""
-    ide = [c for c in tree.children[node] if tree.names[c] == "ide"]
-    if len(ide) != 1:
-        return False
-    child = ide[0]
-    return bool(tree.children[child]) or tree.has_attrs[child]
-
-
-def _grouped_children(tree: _Tree, node: int) -> list[int]:
-    """Children in document order, same-named siblings moved up to the first one."""
-    groups: dict[str, list[int]] = {}
-    for c in tree.children[node]:
-        groups.setdefault(tree.names[c], []).append(c)
-    ordered = []
-    for members in groups.values():
-        ordered.extend(members)
-    return ordered
-
-
-def _find_info_node(tree: _Tree) -> int | None:
-    if not tree.names:
+def _find_info_node(names: list[str], children: list[list[int]], structured: list[bool]) -> int | None:
+    """Depth-first, parent before children, same-named siblings visited together.
+
+    A node matches when exactly one child is named ide and that child has
+    child elements or attributes.
+    """
+    if not names:
         return None
     pending = [0]
     while pending:
         node = pending.pop()
-        if _matches(tree, node):
+        kids = children[node]
+        ide = [c for c in kids if names[c] == "ide"]
+        if len(ide) == 1 and structured[ide[0]]:
             return node
-        pending.extend(reversed(_grouped_children(tree, node)))
+        if kids:
+            groups: dict[str, list[int]] = {}
+            for c in kids:
+                groups.setdefault(names[c], []).append(c)
+            ordered = [c for members in groups.values() for c in members]
+            pending.extend(reversed(ordered))
     return None
 
 
@@ -89,24 +66,31 @@ def scan_document(text: str | None) -> tuple:
     if text is None:
         return (None, None, None, None, None, None, None, None)
     data = text.encode("utf-8")
-    tree = _Tree()
+    names: list[str] = []
+    children: list[list[int]] = []
+    structured: list[bool] = []
+    ids: list[str | None] = []
+    starts: list[int] = []
+    ends: list[int] = []
+    stack: list[int] = []
     parser = expat.ParserCreate("utf-8")
 
-    def start(name, attrs):
-        idx = len(tree.names)
-        tree.names.append(name)
-        tree.has_attrs.append(bool(attrs))
-        tree.ids.append(attrs.get("Id"))
-        tree.starts.append(parser.CurrentByteIndex)
-        tree.ends.append(-1)
-        tree.children.append([])
-        if tree.stack:
-            tree.children[tree.stack[-1]].append(idx)
-        tree.stack.append(idx)
+    def start(name, attrs, _len=len, _append=names.append):
+        idx = _len(names)
+        _append(name)
+        starts.append(parser.CurrentByteIndex)
+        ends.append(-1)
+        children.append([])
+        structured.append(bool(attrs))
+        ids.append(attrs.get("Id") if attrs else None)
+        if stack:
+            parent = stack[-1]
+            children[parent].append(idx)
+            structured[parent] = True
+        stack.append(idx)
 
     def end(name):
-        idx = tree.stack.pop()
-        tree.ends[idx] = parser.CurrentByteIndex
+        ends[stack.pop()] = parser.CurrentByteIndex
 
     parser.StartElementHandler = start
     parser.EndElementHandler = end
@@ -114,15 +98,15 @@ def scan_document(text: str | None) -> tuple:
         parser.Parse(data, True)
     except expat.ExpatError as exc:
         return ("malformed", None, str(exc), None, None, None, None, None)
-    root = tree.names[0]
-    node = _find_info_node(tree)
+    root = names[0]
+    node = _find_info_node(names, children, structured)
     if node is None:
         return ("ok", root, None, False, None, None, None, None)
-    begin = tree.starts[node]
-    close = data.index(b">", tree.ends[node]) + 1
+    begin = starts[node]
+    close = data.index(b">", ends[node]) + 1
     offset = len(data[:begin].decode("utf-8"))
     length = len(data[begin:close].decode("utf-8"))
-    return ("ok", root, None, True, tree.names[node], tree.ids[node], offset, length)
+    return ("ok", root, None, True, names[node], ids[node], offset, length)
 
 
 @pandas_udf(STRUCTURE_TYPE)
