@@ -3,8 +3,10 @@ projection, the number checks and the table DDL are all derived.
 
 Every XML leaf is read as text (never inferred: CST ``00`` must stay ``00``).
 Tax groups whose single child changes name by tax situation (``ICMS00``,
-``ICMSSN102``, ``PISAliq``, ...) are read as ordered maps so that "the first
-child" keeps its document-order meaning.
+``ICMSSN102``, ``PISAliq``, ...) are read as maps keyed by that name. The
+parser keeps document order for maps of up to four entries, which covers a
+group's variant and its siblings; larger text groups with a fixed layout
+(``refNF``) are read as structs in layout order instead.
 """
 
 from __future__ import annotations
@@ -61,8 +63,11 @@ ITEM_TYPE = T.StructType(
     ]
 )
 
+# A referenced paper invoice (refNF) has a fixed set of text children; read
+# as a struct in layout order so its JSON keeps that order.
+REFERENCED_INVOICE = _group("cUF AAMM CNPJ mod serie nNF")
 REFERENCE_TYPE = T.StructType(
-    [T.StructField("refNFe", S), T.StructField("refNF", T.MapType(S, S))]
+    [T.StructField("refNFe", S), T.StructField("refNF", REFERENCED_INVOICE)]
 )
 
 INFO_NODE_SCHEMA = T.StructType(
