@@ -12,7 +12,7 @@ from dfelake.plans import flatten as J
 from helpers import _norm
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
