@@ -51,3 +51,32 @@ def test_reasons_and_every_column_match(spark, folder):
             if a != b:
                 diffs.append((key, c, a, b))
     assert diffs == [], diffs[:10]
+
+
+def test_parse_status_root_and_information_node(spark, folder):
+    from xml.parsers import expat
+
+    from brute_flatten import info_node, parse
+
+    table = pq.read_table(os.path.join(folder, "fiscal_documents.parquet"), columns=["path", "content"]).to_pydict()
+    want_parse, want_node = {}, {}
+    for path, content in zip(table["path"], table["content"]):
+        if not path.lower().endswith(".xml"):
+            continue
+        try:
+            content.decode("utf-8")
+        except UnicodeDecodeError:
+            want_parse[path] = ("not_utf8", None)
+            continue
+        try:
+            root = parse(content)
+        except expat.ExpatError:
+            want_parse[path] = ("malformed", None)
+            continue
+        want_parse[path] = ("ok", root.name)
+        node = info_node(root)
+        want_node[path] = (node is not None, node.name if node else None, node.attrs.get("Id") if node else None)
+    got_parse = {r[0]: (r[1], r[2]) for r in P.parse_documents(spark, folder).collect()}
+    got_node = {r[0]: (r[1], r[2], r[3]) for r in P.locate_info_node(spark, folder).collect()}
+    assert got_parse == want_parse
+    assert got_node == want_node
