@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dfelake.functions.columns import NOT_AVAILABLE, processing_month, strip_key_prefix, xml_number
+from dfelake.functions.columns import (
+    NOT_AVAILABLE,
+    first_44_digits,
+    processing_month,
+    strip_key_prefix,
+    xml_number,
+)
 from dfelake.functions.reuse import built_once
 from dfelake.operators import documents as D
 
@@ -220,6 +226,26 @@ def reject_reasons_by_model(classified: DataFrame) -> DataFrame:
     )
 
 
+def issuer_reject_rates(classified: DataFrame) -> DataFrame:
+    """Per issuer named in the file's access key: files, rejects by reason, reject rate.
+
+    The issuer CNPJ is characters 7-20 of the 44-digit access key in the
+    file name, so files that never parse are still attributed; files
+    without a key in their name form the NULL group.
+    """
+    key = first_44_digits(F.substring_index(F.col("path"), "/", -1))
+    issuer = F.substring(key, 7, 14)
+    counted = classified.groupBy(issuer.alias("issuer_cnpj")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.count_if(F.col("reason") == "not_utf8").alias("not_utf8"),
+        F.count_if(F.col("reason") == "malformed").alias("malformed"),
+        F.count_if(F.col("reason") == "no_info_node").alias("no_info_node"),
+        F.count_if(F.col("reason") == "bad_number").alias("bad_number"),
+    )
+    return counted.withColumn("reject_rate", F.col("rejected") / F.col("files"))
+
+
 def landing_processing_month(files: DataFrame) -> DataFrame:
     day = F.to_date(F.col("modification_time"))
     return files.groupBy(day.alias("landing_date")).agg(F.count(F.lit(1)).alias("files")).select(

@@ -261,6 +261,10 @@ def reject_reasons_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return R.reject_reasons_by_model(_classified(spark, folder))
 
 
+def issuer_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return R.issuer_reject_rates(_classified(spark, folder))
+
+
 def processing_month(spark: SparkSession, folder: str) -> DataFrame:
     return R.landing_processing_month(landed_files(spark, folder))
 

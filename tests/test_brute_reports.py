@@ -99,3 +99,19 @@ def test_late_arrivals_and_duplicates(spark, folder, files, flat):
             want_dup[key] = (len(paths), min(times), max(times), len(digests) == 1)
     got_dup = {r[0]: (r[1], r[2], r[3], r[4]) for r in P.duplicate_documents(spark, folder).collect()}
     assert got_dup == want_dup
+
+
+def test_issuer_reject_rates(spark, folder, files, flat):
+    import re
+
+    want = defaultdict(lambda: [0, 0])
+    for f in files:
+        out = flat[f["path"]]
+        if out is None:
+            continue
+        m = re.search(r"(?<![0-9])([0-9]{44})(?![0-9])", f["path"].rsplit("/", 1)[-1])
+        issuer = m.group(1)[6:20] if m else None
+        want[issuer][0] += 1
+        want[issuer][1] += isinstance(out, str)
+    got = {r["issuer_cnpj"]: [r["files"], r["rejected"]] for r in P.issuer_reject_rates(spark, folder).collect()}
+    assert got == dict(want)
