@@ -107,6 +107,23 @@ def read_refined_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _read_csv(spark, folder, SNAPSHOT_SCHEMA)
 
 
+def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every refined snapshot file under ``root``, shaped like the snapshot table.
+
+    snapshot_file is the dated file (folder) name, file_created_at the
+    modification time of its data file (from the file source's metadata
+    column), line_no the position written with each row; the latest file
+    is then chosen as for the snapshot table.
+    """
+    rows = _read_csv(spark, f"{root.rstrip('/')}/base_refinada_*.csv", SNAPSHOT_SCHEMA)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*base_refinada_[^/]*\.csv)/", 1)
+    return rows.select(
+        folder.alias("snapshot_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_created_at"),
+        *SNAPSHOT_COLUMNS,
+    )
+
+
 def append_history(spark: SparkSession, runs: DataFrame, table_path: str) -> int:
     """Append runs whose versao is not in the history table yet; returns rows loaded.
 

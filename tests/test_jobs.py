@@ -144,3 +144,35 @@ def test_flatten_laws_on_the_tables(spark, data_root, name):
     respread = D.flatten_documents(J.classify_files(files.repartition(5)))
     assert spark_rows(respread.select("path", "item_pos", "produto_valor_total", "data_emissao")) == spark_rows(
         items.select("path", "item_pos", "produto_valor_total", "data_emissao"))
+
+
+def test_second_cycle_serves_the_first_cycles_refinements(spark, small):
+    from dfelake.plans import explain as X
+
+    def model():
+        # Made-up model: fixed, well-formed replies.
+        def reply(prompt):
+            if "CAUSA_RAIZ_REFINADA:" in prompt:
+                return "CAUSA_RAIZ_REFINADA: causa nova\nCORRECAO_REFINADA: correcao nova"
+            return "CAUSA_RAIZ: inferida\nCORRECAO: inferida\nCONFIANCA: MEDIA"
+        return reply
+
+    root = scratch(spark, "cycle")
+    def read(name):
+        return spark.read.parquet(f"{small}/{name}.parquet")
+
+    first = X.ExplainInputs(read("error_catalog"), read("knowledge_base"), read("refined_snapshots"), read("answer_feedback"))
+    X.answer_cycle(spark, first, model, dt.datetime(2026, 1, 1, 2, 0, 0), f"{root}/run1", 2)
+    served_later = S.read_snapshot_folder(spark, f"{root}/run1/refined")
+    second = X.ExplainInputs(first.catalog, first.knowledge, served_later, first.feedback)
+    out = X.answer_cycle(spark, second, model, dt.datetime(2026, 1, 2, 2, 0, 0), f"{root}/run2", 2)
+    refined_ids = {r["id_error"] for r in served_later.collect() if r["id_error"] is not None}
+    answers = {r["id_error"]: r for r in out["answers"].collect()}
+    consolidated = {r["id_error"] for r in FB.consolidated_answers(first.feedback).collect()}
+    expected = refined_ids & set(answers) - consolidated
+    assert expected
+    assert all(answers[i]["origem"] == "REFINADO_FEEDBACK" for i in expected)
+    assert {answers[i]["causa_raiz"] for i in expected} <= {"causa nova"} | {
+        r["causa_raiz"] for r in served_later.collect()}
+    history = S.read_history(spark, f"{root}/run1/history")
+    assert history.select("versao").distinct().count() == 1
