@@ -113,10 +113,19 @@ def build_item_table(
     run_date: dt.date,
     table_name: str | None = None,
     partitions: int | None = None,
+    keep_parsed: bool = True,
 ) -> FlattenRun:
-    """Whole flatten job over binary-file rows."""
+    """Whole flatten job over binary-file rows.
+
+    With ``keep_parsed`` the parsed documents are persisted (memory, then
+    executor disk) and serve the item write, the reject write and the
+    metrics. Without it nothing is persisted and the rejects and metrics
+    parse the files again: about twice the parse CPU, no executor disk.
+    """
     require_xml_files(files)
-    classified = classify_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_files(files)
+    if keep_parsed:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_items(item_rows_for_write(classified, partitions), table_path)
         write_rejects(classified, reject_path, run_date)
@@ -128,7 +137,8 @@ def build_item_table(
         per_day = partition_counts(D.flatten_documents(classified, lineage=True))
         counts = spark.createDataFrame(per_day.collect(), per_day.schema)
     finally:
-        classified.unpersist()
+        if keep_parsed:
+            classified.unpersist()
     if table_name:
         register_items_table(spark, table_name, table_path)
     return FlattenRun(counts, stats, table_path, reject_path)

@@ -176,3 +176,19 @@ def test_second_cycle_serves_the_first_cycles_refinements(spark, small):
         r["causa_raiz"] for r in served_later.collect()}
     history = S.read_history(spark, f"{root}/run1/history")
     assert history.select("versao").distinct().count() == 1
+
+
+def test_dated_reads_prune_partitions_and_table_is_described(spark, small):
+    files = P.landed_files(spark, small)
+    root = scratch(spark, "prune")
+    run = J.build_item_table(spark, files, f"{root}/items", f"{root}/rej", dt.date(2026, 1, 1), keep_parsed=False)
+    day = run.partitions.orderBy("data_emissao").first()["data_emissao"]
+    read = J.read_items(spark, f"{root}/items").filter(F.col("data_emissao") == day)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(data_emissao" in plan and day in plan
+    assert read.count() == run.partitions.filter(F.col("data_emissao") == day).first()["item_rows"]
+    name = "described_" + uuid.uuid4().hex[:8]
+    J.register_items_table(spark, name, f"{root}/items")
+    comments = {c.name: c.description for c in spark.catalog.listColumns(name)}
+    assert comments["ide_nfref"] and "data_emissao" in comments
+    assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["data_emissao"]
