@@ -118,15 +118,22 @@ def batch_requests(assigned: DataFrame) -> DataFrame:
 Transport = Callable[[list[str]], tuple[int | None, bytes | None, str | None]]
 
 
-def fetch_batches(batches: DataFrame, transport_factory: Callable[[], Transport], concurrency: int) -> DataFrame:
+def fetch_batches(
+    batches: DataFrame,
+    transport_factory: Callable[[], Transport],
+    concurrency: int,
+    retries: int = 0,
+    backoff_seconds: float = 5.0,
+) -> DataFrame:
     """Send each batch's keys to the document service through an injected transport.
 
     ``transport_factory`` is called once per task and returns a callable
     ``keys -> (http_status, archive, error)``; a non-200 status or an
-    exception becomes an error value, never a task failure. ``concurrency``
-    caps simultaneous requests through the partition count. The result
-    should be written once and read back: a re-executed task would fetch
-    again.
+    exception becomes an error value, never a task failure. A failed call
+    (exception, 429 or 5xx) is retried up to ``retries`` times with a
+    doubling backoff. ``concurrency`` caps simultaneous requests through the
+    partition count. The result should be written once and read back: a
+    re-executed task would fetch again.
     """
 
     def run(batches_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,10 +143,14 @@ def fetch_batches(batches: DataFrame, transport_factory: Callable[[], Transport]
             for batch_id, keys in zip(rb.column("batch_id").to_pylist(), rb.column("batch_keys").to_pylist()):
                 started = time.monotonic()
                 requested_at = _now_naive()
-                try:
-                    status, archive, error = send(keys)
-                except Exception as exc:  # the service's failure is data, not a task failure
-                    status, archive, error = None, None, str(exc)
+                for attempt in range(retries + 1):
+                    try:
+                        status, archive, error = send(keys)
+                    except Exception as exc:  # the service's failure is data, not a task failure
+                        status, archive, error = None, None, str(exc)
+                    if not _retryable(status) or attempt == retries:
+                        break
+                    time.sleep(backoff_seconds * 2**attempt)
                 if status is not None and status != 200:
                     archive, error = None, error or f"HTTP {status}"
                 out["batch_id"].append(batch_id)
@@ -151,7 +162,11 @@ def fetch_batches(batches: DataFrame, transport_factory: Callable[[], Transport]
                 out["seconds"].append(time.monotonic() - started)
             yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(FETCH_SCHEMA))
 
-    return batches.repartition(concurrency, "batch_id").mapInArrow(run, FETCH_SCHEMA)
+    return batches.repartitionByRange(concurrency, "batch_id").mapInArrow(run, FETCH_SCHEMA)
+
+
+def _retryable(status: int | None) -> bool:
+    return status is None or status == 429 or status >= 500
 
 
 def _now_naive() -> dt.datetime:

@@ -54,7 +54,7 @@ def ask_model(
                 schema=arrow_schema,
             )
 
-    return prompts.select(key, "prompt").repartition(concurrency, key).mapInArrow(run, out_schema)
+    return prompts.select(key, "prompt").repartitionByRange(concurrency, key).mapInArrow(run, out_schema)
 
 
 ship_by_value(sys.modules[__name__])

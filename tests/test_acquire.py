@@ -1,11 +1,16 @@
 """Acquisition operators on rows built here (keys and archives are made up)."""
 
 import io
+import sys
 import zipfile
 
 
+from dfelake.functions.shipping import ship_by_value
 from dfelake.operators import acquire as Q
 
+# The made-up transports below run in Python workers.
+ship_by_value(sys.modules[__name__])
+
 
 def zip_of(members):
     buf = io.BytesIO()
@@ -83,3 +88,25 @@ def test_keys_found_inside_file_names_match_brute_force(spark):
     ndf = spark.createDataFrame([(n,) for n in names], "base_name string")
     got = sorted(r[0] for r in Q.keys_in_names(kdf, ndf, sorted({len(k) for k in keys})).collect())
     assert got == sorted(k for k in keys if any(k in n for n in names))
+
+
+def test_fetch_records_failures_and_retries(spark):
+    def transport():
+        # Made-up service: fails once for batch keys starting with "r", always for "x".
+        calls = {}
+
+        def send(keys):
+            calls[keys[0]] = calls.get(keys[0], 0) + 1
+            if keys[0].startswith("x"):
+                raise ConnectionError("refused")
+            if keys[0].startswith("r") and calls[keys[0]] == 1:
+                return 503, None, None
+            return 200, zip_of([(f"{keys[0]}.xml", b"<a/>")]), None
+
+        return send
+
+    batches = spark.createDataFrame([(1, ["ok1"]), (2, ["r1"]), (3, ["x1"])], "batch_id long, batch_keys array<string>")
+    once = {r["batch_id"]: (r["http_status"], r["error"]) for r in Q.fetch_batches(batches, transport, 1).collect()}
+    assert once == {1: (200, None), 2: (503, "HTTP 503"), 3: (None, "refused")}
+    again = {r["batch_id"]: r["http_status"] for r in Q.fetch_batches(batches, transport, 1, retries=1, backoff_seconds=0).collect()}
+    assert again == {1: 200, 2: 200, 3: None}
