@@ -5,10 +5,9 @@ once (memory, spilling to disk; recomputed from lineage if an executor is
 lost) and feed the item write, the reject write and the run metrics, so each
 file is parsed once per run.
 
-The item table is range-partitioned on (data_emissao, path) before the
-write: every task receives a contiguous slice of dates, the number of files
-per date stays bounded, and a hot date is split over several tasks instead of
-landing in one.
+Before the write the item rows are rebalanced by day: adaptive execution
+keeps one task per ordinary day, splits a hot day over several tasks and
+merges small days, so files per day stay bounded without a sampling pass.
 """
 
 from __future__ import annotations
@@ -47,12 +46,20 @@ def require_xml_files(files: DataFrame) -> None:
 
 
 def item_rows_for_write(classified: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Item rows laid out for the partitioned write.
+
+    The REBALANCE hint hashes rows by day and lets adaptive execution split
+    a day whose partition is too large and merge small ones, so each day is
+    written by one task unless it is hot. Unlike a range repartition it
+    needs no sampling pass over the parsed documents. ``partitions`` forces
+    a range layout on (data_emissao, path) instead.
+    """
     items = D.flatten_documents(classified, lineage=True)
     ordered = [name for name, _ in spec.ITEM_COLUMNS] + LINEAGE + [spec.PARTITION_COLUMN]
     items = items.select(*ordered)
     if partitions:
         return items.repartitionByRange(partitions, spec.PARTITION_COLUMN, "path")
-    return items.repartitionByRange(spec.PARTITION_COLUMN, "path")
+    return items.hint("rebalance", spec.PARTITION_COLUMN)
 
 
 def write_items(items: DataFrame, table_path: str, replace_partitions_only: bool = False) -> None:
