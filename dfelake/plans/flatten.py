@@ -188,6 +188,8 @@ def write_run(
     items = items.select(*ordered).withColumn("load_run", F.lit(load_run))
     if partitions:
         items = items.repartitionByRange(partitions, spec.PARTITION_COLUMN, "path")
+    else:
+        items = items.hint("rebalance", spec.PARTITION_COLUMN)
     (
         items.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -32,6 +32,7 @@ def _write_batch(table_path: str, reject_path: str, run_date: dt.date):
             ordered = [name for name, _ in spec.ITEM_COLUMNS] + LINEAGE + [spec.PARTITION_COLUMN]
             (
                 items.select(*ordered)
+                .hint("rebalance", spec.PARTITION_COLUMN)
                 .withColumn("stream_batch", F.lit(batch_id))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
