@@ -75,9 +75,16 @@ def start_item_stream(
 
 def landed_file_stream(spark, landing_path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed XML files under a folder, as a stream of binary-file rows."""
-    return (
+    files = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(landing_path)
     )
+    return files.select(
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length",
+        "content",
+    )

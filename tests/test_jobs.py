@@ -192,3 +192,23 @@ def test_dated_reads_prune_partitions_and_table_is_described(spark, small):
     comments = {c.name: c.description for c in spark.catalog.listColumns(name)}
     assert comments["ide_nfref"] and "data_emissao" in comments
     assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["data_emissao"]
+
+
+def test_stream_over_a_landing_folder(spark):
+    # Made-up documents written as loose files.
+    landing = scratch(spark, "loose") + "/landing"
+    os.makedirs(landing)
+    body = ('<nfeProc><NFe><infNFe Id="NFe{k}"><ide><mod>55</mod><dhEmi>2025-03-0{d}T10:00:00</dhEmi></ide>'
+            '<det nItem="1"><prod><vProd>1.00</vProd></prod></det></infNFe></NFe></nfeProc>')
+    for i in range(1, 4):
+        key = f"{i:020d}55{i:022d}"
+        with open(os.path.join(landing, f"{key}.xml"), "w") as fh:
+            fh.write(body.format(k=key, d=i))
+    with open(os.path.join(landing, "cut.xml"), "w") as fh:
+        fh.write("<nfeProc><NFe>")
+    root = scratch(spark, "loose-out")
+    stream = IS.landed_file_stream(spark, landing, max_files_per_trigger=2)
+    IS.start_item_stream(stream, f"{root}/items", f"{root}/rej", f"{root}/ckpt", dt.date(2026, 1, 1)).awaitTermination()
+    counts = {r["data_emissao"]: r["item_rows"] for r in J.partition_counts(J.read_items(spark, f"{root}/items")).collect()}
+    assert counts == {"2025-03-01": 1, "2025-03-02": 1, "2025-03-03": 1}
+    assert [r["reason"] for r in spark.read.parquet(f"{root}/rej").collect()] == ["malformed"]
