@@ -58,3 +58,14 @@ def test_latest_snapshot_is_chosen_by_creation_time(spark):
     os.utime(new, (2_000_000, 2_000_000))
     assert SF.latest_snapshot_file(spark, folder).endswith("base_refinada_20250101.csv")
     assert SF.latest_snapshot_file(spark, tempfile.mkdtemp(prefix="nosnap-")) is None
+
+
+def test_error_catalog_and_missing_ledger(spark):
+    from dfelake.plans import acquisition
+
+    folder = tempfile.mkdtemp(prefix="catalog-")
+    write(folder, "c.csv", 'id_error,description,id_regra\n7,"Rejeição: CFOP, inválido",\n8,x,3\n')
+    rows = sorted(tuple(r) for r in SF.read_error_catalog(spark, folder).collect())
+    assert rows == [(7, "Rejeição: CFOP, inválido", None), (8, "x", 3)]
+    empty = acquisition.read_ledger_at(spark, os.path.join(folder, "no-ledger-here"))
+    assert empty.count() == 0 and empty.columns == ["access_key"]
