@@ -290,23 +290,38 @@ def acquisition_stats(responses: DataFrame, members: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ reconciliation
 
 
-def keys_in_names(keys: DataFrame, names: DataFrame, lengths: list[int]) -> DataFrame:
+def _windows(texts: DataFrame, column: str, n: int) -> DataFrame:
+    """Every substring of length ``n`` of ``column`` (none when shorter)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(column) - n + 1, F.lit(0)))
+    exploded = texts.select(F.explode(starts).alias("_s"), column)
+    return exploded.select(F.expr(f"substring({column}, _s, {n})").alias("access_key")).filter(
+        F.length("access_key") == n
+    )
+
+
+def keys_in_names(keys: DataFrame, names: DataFrame, lengths: list[int], digit_lengths: list[int] | None = None) -> DataFrame:
     """Keys that occur inside some base name (substring, byte for byte).
 
-    The join is an equi-join on substrings: every base name is cut into its
-    substrings of the key lengths present, a number bounded by the name
-    length times the distinct key lengths.
+    An equi-join on substrings. A key made only of ASCII digits can occur
+    only inside a maximal run of digits of a name, so for those keys only
+    windows inside digit runs are cut (one per name for a 44-digit run);
+    other keys are matched against all substrings of their lengths. Rows
+    per name are bounded by the name length times the distinct lengths.
     """
-    pieces = None
+    digit_lengths = digit_lengths or []
+    digit = F.col("access_key").rlike(r"^[0-9]+$")
+    pieces = []
+    runs = names.select(F.explode(F.regexp_extract_all("base_name", F.lit(r"([0-9]+)"), 1)).alias("run"))
+    for n in digit_lengths:
+        pieces.append(_windows(runs.filter(F.length("run") >= n), "run", n))
     for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length("base_name") - n + 1, F.lit(0)))
-        part = names.select(F.explode(starts).alias("_s"), "base_name").select(
-            F.expr(f"substring(base_name, _s, {n})").alias("access_key")
-        )
-        pieces = part if pieces is None else pieces.unionByName(part)
-    if pieces is None:
+        pieces.append(_windows(names, "base_name", n).filter(~digit))
+    if not pieces:
         return keys.limit(0)
-    return keys.join(pieces.filter(F.length("access_key") > 0).distinct(), "access_key", "left_semi")
+    union = pieces[0]
+    for piece in pieces[1:]:
+        union = union.unionByName(piece)
+    return keys.join(union.distinct(), "access_key", "left_semi")
 
 
 def key_reconciliation(requested: DataFrame, ledger: DataFrame, landed: DataFrame) -> DataFrame:

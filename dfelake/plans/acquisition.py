@@ -107,8 +107,15 @@ def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     keys = requested(spark, folder)
     names = _t(spark, folder, "fiscal_documents").select(base_name(F.col("path")).alias("base_name"))
     distinct_keys = keys.select("access_key").distinct()
-    lengths = sorted(r[0] for r in distinct_keys.select(F.length("access_key")).distinct().collect())
-    landed = Q.keys_in_names(distinct_keys, names, lengths)
+    shapes = distinct_keys.select(
+        F.length("access_key").alias("n"), F.col("access_key").rlike(r"^[0-9]+$").alias("digits")
+    ).distinct().collect()
+    landed = Q.keys_in_names(
+        distinct_keys,
+        names,
+        lengths=sorted({r["n"] for r in shapes if not r["digits"]}),
+        digit_lengths=sorted({r["n"] for r in shapes if r["digits"]}),
+    )
     return Q.key_reconciliation(keys, ledger(spark, folder), landed)
 
 

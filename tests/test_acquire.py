@@ -86,7 +86,9 @@ def test_keys_found_inside_file_names_match_brute_force(spark):
     names = ["NFe1234-procNFe.xml", "0123.xml", "abc.xml", "99.xml"]
     kdf = spark.createDataFrame([(k,) for k in keys], "access_key string")
     ndf = spark.createDataFrame([(n,) for n in names], "base_name string")
-    got = sorted(r[0] for r in Q.keys_in_names(kdf, ndf, sorted({len(k) for k in keys})).collect())
+    digit_lengths = sorted({len(k) for k in keys if k.isdigit()})
+    other_lengths = sorted({len(k) for k in keys if not k.isdigit()})
+    got = sorted(r[0] for r in Q.keys_in_names(kdf, ndf, other_lengths, digit_lengths).collect())
     assert got == sorted(k for k in keys if any(k in n for n in names))
 
 
