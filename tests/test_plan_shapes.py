@@ -37,3 +37,10 @@ def test_no_cartesian_joins(spark, data_root, name, fn):
         pytest.skip("not a DataFrame query")
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_flatten_scan_reads_only_path_and_content(spark, data_root):
+    df = documents.flatten_documents(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert scans and all("[path#" in s and "content#" in s and "length#" not in s for s in scans)
