@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dfelake.llm.common import ascii_lower, whole_text
 from dfelake.llm.exact_dedup import exact_copies
 from dfelake.llm.line_dedup import without_repeated_lines
+from dfelake.llm.lm_scores import document_scores
+from dfelake.llm.mixing import mixed_to_targets
+from dfelake.llm.quality import with_quality
 from dfelake.llm.sharding import interleaved_shards
 from dfelake.llm.simhash import near_copies
+from dfelake.llm.subwords import decoded, encoded, read_vocabulary
 from dfelake.llm.warc import read_archives, write_archives
 from dfelake.sources.tables import read_table
 
 SHARDS = 8
 SHINGLE_WORDS = 3
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
 def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +78,41 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """The documents without the lines that an earlier document or line already has."""
     found = without_repeated_lines(read_table(spark, folder, "documents"))
     return found.select("doc_id", "text", "removed_lines")
+
+
+def documents_mixed_to_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the languages meet their target shares of tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = mixed_to_targets(docs, read_table(spark, folder, "labels"), LANGUAGE_SHARES, least_rate=1.0)
+    return found.select("doc_id", "lang", "domain_shares", "tokens", "rate", "copies")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    found = with_quality(docs, read_table(spark, folder, "labels"))
+    return found.select("doc_id", "lang", "words", "perplexity", "limit", "kept")
+
+
+def piece_vocabulary(spark: SparkSession, path: str | None = None) -> bytes:
+    """The SentencePiece vocabulary at ``path``, by default the one in the folder that TOKENIZER_DIR names."""
+    return read_vocabulary(spark, path or f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text."""
+    vocabulary = piece_vocabulary(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decoded(encoded(docs, vocabulary), vocabulary)
+    same = F.coalesce("text", F.lit("")) == F.col("decoded")
+    return found.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("restored"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents, by their id, is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    found = document_scores(docs, ~held_out, piece_vocabulary(spark))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
