@@ -1,10 +1,11 @@
 """Log probabilities of whole documents under a language model of the corpus.
 
-Texts are lower-cased (A-Z) and split at white space; words are cut into
-subwords of a given vocabulary. An attention model predicts the class of
-each next subword, and corpus counts give the subword's share of its
-class. Frequent subwords are classes of their own. Beside it stands a base
-score from word counts alone.
+Texts are lower-cased (A-Z) and split at white space. An attention model
+reads the leading subword of each word and predicts the class of the next
+one; corpus counts give a word's share among the words of its class. So
+the order of words and the language of a text count, while rare words are
+as likely as their counts say. Beside it stands a base score from word
+counts alone.
 
 Word counts cover all training documents. The most frequent words, a fixed
 number, are looked up in a broadcast table; all others are counted and
@@ -59,32 +60,33 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _cut(words: list[str], vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of the words, one after another, and how many each word has; the end is id 2."""
+def _leading(words: list[str], vocabulary: bytes) -> np.ndarray:
+    """Id of each word's first subword; the end of a text is id 2."""
     cut = _processor(vocabulary).encode(words, num_threads=1)
-    cut = [ids if word else [2] for ids, word in zip(cut, words, strict=True)]
-    sizes = np.fromiter(map(len, cut), dtype=np.int64, count=len(cut))
-    return np.fromiter((i for ids in cut for i in ids), dtype=np.int64, count=int(sizes.sum())), sizes
+    return np.array([ids[0] if ids else 2 for ids in cut], dtype=np.int64)
 
 
 def subword_counts(counts: DataFrame, vocabulary: bytes, size: int) -> np.ndarray:
-    """How often each subword occurs in the counted words; at most ``size`` numbers reach the driver."""
+    """Tokens and distinct words by leading subword, as two rows; at most ``size`` pairs reach the driver."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(size)
+        sums = np.zeros((2, size), dtype=np.int64)
         for frame in frames:
-            ids, sizes = _cut(frame["word"].tolist(), vocabulary)
-            sums += np.bincount(ids, weights=np.repeat(frame["n"].to_numpy(), sizes), minlength=size)
-        yield pd.DataFrame({"id": np.flatnonzero(sums), "n": sums[np.flatnonzero(sums)].astype(np.int64)})
-
-    found = counts.mapInPandas(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    sums = np.zeros(size)
-    sums[found["id"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.float64)
+            ids = _leading(frame["word"].tolist(), vocabulary)
+            np.add.at(sums, (0, ids), frame["n"].to_numpy())
+            np.add.at(sums, (1, ids), 1)
+        found = np.flatnonzero(sums[1])
+        yield pd.DataFrame({"id": found, "n": sums[0, found], "words": sums[1, found]})
+
+    parts = counts.mapInPandas(count, "id int, n long, words long").groupBy("id")
+    found = parts.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas()
+    sums = np.zeros((2, size))
+    sums[:, found["id"].to_numpy(dtype=np.int64)] = found[["n", "words"]].to_numpy(dtype=np.float64).T
     return sums
 
 
-def classes_of(counts: np.ndarray, classes: int, shared: int = 32) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each subword, and its log share of the class (add-one).
+def classes_of(counts: np.ndarray, classes: int, shared: int = 32) -> np.ndarray:
+    """The class of each subword.
 
     The most frequent subwords have a class each; the others are dealt by
     rank to ``shared`` classes of about equal weight.
@@ -93,11 +95,9 @@ def classes_of(counts: np.ndarray, classes: int, shared: int = 32) -> tuple[np.n
     alone = classes - shared
     found = np.empty(len(counts), dtype=np.int32)
     found[rank[:alone]] = np.arange(alone)
-    rest = rank[alone:]
-    weight = np.cumsum(counts[rest] + 1)
-    found[rest] = alone + np.minimum((weight - 1) * shared // weight[-1], shared - 1).astype(np.int32)
-    sums = np.bincount(found, weights=counts + 1, minlength=classes)
-    return found, np.log((counts + 1) / sums[found]).astype(np.float32)
+    weight = np.cumsum(counts[rank[alone:]] + 1)
+    found[rank[alone:]] = alone + np.minimum((weight - 1) * shared // weight[-1], shared - 1).astype(np.int32)
+    return found
 
 
 def document_scores(
@@ -122,22 +122,20 @@ def document_scores(
     """
     learned = docs.where(F.coalesce(training, F.lit(False)))
     counts = saved(word_counts(learned), "word_counts")
-    once = F.count(F.when(F.col("n") == 1, 1))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), once).first()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = int(total[0]), int(total[1])
     hot = counts.orderBy(F.desc("n"), "word").limit(hot_words).toPandas()
-    known = dict(zip(hot["word"].tolist(), hot["n"].tolist(), strict=True))
-    # How often a next word will be none of the frequent ones: those counted beside them, and
-    # as many new ones as there are words seen once.
-    spelled = min(0.99, max(0.01, (tokens - sum(known.values()) + total[2]) / max(1, tokens)))
 
-    size = _processor(vocabulary).get_piece_size()
-    class_of, share = classes_of(subword_counts(counts, vocabulary, size), classes)
+    sums = subword_counts(counts, vocabulary, _processor(vocabulary).get_piece_size())
+    class_of = classes_of(sums[0], classes)
+    # The words of a class share its probability by count, add-one, with one more for a new word.
+    room = np.log(np.bincount(class_of, weights=sums.sum(axis=0), minlength=classes) + 1)
+    known = dict(zip(hot["word"].tolist(), zip(hot["n"].tolist(), class_of[_leading(hot["word"].tolist(), vocabulary)].tolist(), strict=True), strict=True))
     sample = learned.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).toPandas()["text"]
     end = class_of[2]
-    sequences = [np.concatenate(([end], class_of[_cut(_words(text)[:20_000], vocabulary)[0]])) for text in sample]
+    sequences = [np.concatenate(([end], class_of[_leading(_words(text)[:20_000], vocabulary)])) for text in sample]
     model = fit(sequences or [np.array([end, end])], classes)
-    held = docs.sparkSession.sparkContext.broadcast((known, class_of, share, model))
+    held = docs.sparkSession.sparkContext.broadcast((known, class_of, room, model))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -145,31 +143,27 @@ def document_scores(
                 yield from _score(frame.iloc[start : start + _DOCS_AT_ONCE])
 
     def _score(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        known, class_of, share, model = held.value
+        known, class_of, room, model = held.value
         texts = [_words(text) for text in frame["text"]]
         lengths = np.array([len(words) for words in texts])
         codes, distinct_words = pd.factorize(np.array([w for words in texts for w in words], dtype=object))
         distinct_words = distinct_words.tolist()
         doc = np.repeat(np.arange(len(texts)), lengths)
 
-        seen = np.array([known.get(w, 0) for w in distinct_words], dtype=np.float64)[codes]
-        hot_score = np.bincount(doc, weights=np.log10(seen + 1), minlength=len(texts))
+        found = [known.get(w, (0, -1)) for w in distinct_words]
+        counted, leading = (np.array(part) for part in zip(*found, strict=True))
+        new = np.flatnonzero(leading < 0)
+        leading[new] = class_of[_leading([distinct_words[i] for i in new], vocabulary)]
+        seen = counted[codes]
+        hot_score = np.bincount(doc, weights=np.log10(seen + 1.0), minlength=len(texts))
         hot_known = np.bincount(doc, weights=seen > 0, minlength=len(texts)).astype(np.int64)
 
-        ids, sizes = _cut(distinct_words, vocabulary)
-        per_word = sizes[codes]
-        first = np.repeat((np.cumsum(sizes) - sizes)[codes] - (np.cumsum(per_word) - per_word), per_word)
-        ids = ids[first + np.arange(len(first))]
-        per_doc = np.bincount(doc, weights=per_word, minlength=len(texts)).astype(np.int64)
-        after = class_of[ids]
+        after = leading[codes]
         before = np.empty_like(after)
         before[1:] = after[:-1]
-        before[np.cumsum(per_doc) - per_doc] = class_of[2]
-        logs = (log_probs(model, before, after, per_doc) + share[ids]).astype(np.float64)
-        logs = np.add.reduceat(logs, np.cumsum(per_word) - per_word) + math.log(spelled)
-        # A frequent word may also be drawn whole, by its count.
-        whole = np.log(np.maximum(seen, 1e-300) * ((1 - spelled) / max(1, tokens)))
-        scores = np.bincount(doc, weights=np.logaddexp(logs, whole), minlength=len(texts)) / math.log(10)
+        before[np.cumsum(lengths) - lengths] = class_of[2]
+        logs = log_probs(model, before, after, lengths) - room[after]
+        scores = np.bincount(doc, weights=logs, minlength=len(texts)) / math.log(10)
         yield pd.DataFrame(
             {
                 "row": frame["row"].to_numpy(), "word": None, "n": None, "doc_id": frame["doc_id"].astype("Int64"),
@@ -179,7 +173,8 @@ def document_scores(
         # Words outside the broadcast table are looked up by a join.
         rare = np.flatnonzero(seen == 0)
         pairs, n = np.unique(doc[rare] * len(distinct_words) + codes[rare], return_counts=True)
-        hashes = np.array([_hashed(w) for w in distinct_words], dtype=np.int64)
+        hashes = np.zeros(len(distinct_words), dtype=np.int64)
+        hashes[new] = [_hashed(distinct_words[i]) for i in new]
         yield pd.DataFrame(
             {
                 "row": frame["row"].to_numpy()[pairs // len(distinct_words)], "word": hashes[pairs % len(distinct_words)],
@@ -193,14 +188,15 @@ def document_scores(
     cold = cold.select(F.xxhash64("word").alias("word"), F.col("n").alias("seen"))
     rare = found.where("word IS NOT NULL").select("row", "word", "n").join(cold, "word").groupBy("row")
     rare = rare.agg(F.sum(F.col("n") * F.log10(F.col("seen") + 1)).alias("rare_score"), F.sum("n").alias("rare_known"))
-    base = F.col("hot_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * math.log10(tokens + distinct + 1)
+    shares = F.col("hot_score") + F.coalesce("rare_score", F.lit(0.0))
+    base = shares - F.col("n_tokens") * math.log10(tokens + distinct + 1)
     return found.where("word IS NULL").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("hot_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + shares).alias("score"),
     )
 
 
