@@ -12,7 +12,7 @@ NOT_AVAILABLE = "N/A"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Exactly 44 ASCII digits: a plain access key.
-ACCESS_KEY_PATTERN = r"^[0-9]{44}$"
+ACCESS_KEY_PATTERN = r"\A[0-9]{44}\z"
 
 
 def xml_text(*candidates: Column) -> Column:

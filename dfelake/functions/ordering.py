@@ -7,6 +7,10 @@ the whole key, so one hot value of the first column is still split by the
 next ones), sorted inside each partition, and numbered there; each
 partition's count gives the offset of the next. Only the per-partition
 count table, one row per partition, is ordered globally.
+
+The range boundaries come from a sample, so two runs of the same shuffle may
+cut the rows differently. The numbered rows are therefore written once, and
+both the counts and the result are read from that copy.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dfelake.session import run_folder
+
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the row's index inside its partition below.
 _ROW_BITS = 33
@@ -34,6 +40,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos", parti
             "_local": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
         }
     )
+    path = run_folder(df.sparkSession, "positions")
+    tagged.drop("_id").write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.drop("_id").schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -44,5 +53,5 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos", parti
     # One row per partition: a bounded broadcast.
     joined = tagged.join(F.broadcast(offsets), "_part")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
-        "_id", "_part", "_local", "_offset"
+        "_part", "_local", "_offset"
     )

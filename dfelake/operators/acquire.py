@@ -53,13 +53,13 @@ FETCH_SCHEMA = T.StructType(
 def clean_requested_key(cell: Column) -> Column:
     """Leading white space removed, then double quotes at either end; NULL when empty."""
     no_lead = F.regexp_replace(cell, r"^\s+", "")
-    cleaned = F.regexp_replace(no_lead, r'^"+|"+$', "")
+    cleaned = F.regexp_replace(no_lead, r'\A"+|"+\z', "")
     return F.when(cleaned != "", cleaned)
 
 
 def clean_ledger_key(cell: Column) -> Column:
     """Double quotes at either end removed, nothing else; NULL when empty."""
-    cleaned = F.regexp_replace(cell, r'^"+|"+$', "")
+    cleaned = F.regexp_replace(cell, r'\A"+|"+\z', "")
     return F.when(cleaned != "", cleaned)
 
 

@@ -234,7 +234,8 @@ def stamp_run(rows: DataFrame, run_time: dt.datetime) -> DataFrame:
     return rows.withColumns(
         {
             "data_geracao": F.lit(run_time.date()),
-            "data_execucao": F.lit(run_time).cast("timestamp_ntz"),
+            # As text, so that no time zone shifts the clock reading.
+            "data_execucao": F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz"),
             "versao": F.lit(version_label(run_time)),
         }
     )

@@ -16,7 +16,12 @@ from dfelake.operators.answers import ANSWER_COLUMNS
 
 def loaded_runs(history: DataFrame) -> DataFrame:
     """The rows a sequence of loads keeps: each versao once, exact repeats once."""
-    return history.select(*ANSWER_COLUMNS).distinct()
+    return history.select(*ANSWER_COLUMNS, *added_columns(history)).distinct()
+
+
+def added_columns(rows: DataFrame) -> list[str]:
+    """Columns that a run brings beyond the known ones."""
+    return [c for c in rows.columns if c not in ANSWER_COLUMNS and c != "run_day"]
 
 
 def new_runs(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
@@ -24,7 +29,7 @@ def new_runs(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
     rows = loaded_runs(incoming)
     if existing is None:
         return rows
-    return rows.join(existing.select("versao").distinct(), "versao", "left_anti").select(*ANSWER_COLUMNS)
+    return rows.join(existing.select("versao").distinct(), "versao", "left_anti").select(rows.columns)
 
 
 def for_history_write(rows: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def for_history_write(rows: DataFrame) -> DataFrame:
             F.to_date("data_geracao").alias(c) if c == "data_geracao"
             else F.col(c).cast("timestamp_ntz").alias(c) if c == "data_execucao"
             else F.col(c)
-            for c in ANSWER_COLUMNS
+            for c in [*ANSWER_COLUMNS, *added_columns(rows)]
         ]
     ).withColumn("run_day", F.to_date("data_execucao"))
     return typed.repartition("run_day").sortWithinPartitions("run_day", "id_error", "id_regra")

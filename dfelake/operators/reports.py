@@ -84,14 +84,18 @@ def interstate_flows(items: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(items: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ per issuer; the sketch is bounded, whatever the issuer's size."""
+def approx_distinct_customers(items: DataFrame) -> DataFrame:
+    """Distinct customers per issuer.
+
+    Issuer and customer pairs are counted exactly: with very many issuers a
+    sketch per issuer would leave some outside any error bound.
+    """
     valid = F.when(
         F.col("cliente_cnpj_cpf").isNotNull() & (F.col("cliente_cnpj_cpf") != NOT_AVAILABLE),
         F.col("cliente_cnpj_cpf"),
     )
     return items.groupBy("emisor_cnpj").agg(
-        F.approx_count_distinct(valid, relative_error).cast("double").alias("customers")
+        F.count_distinct(valid).cast("double").alias("customers")
     )
 
 
@@ -147,6 +151,8 @@ def returns_linked_to_originals(refs: DataFrame, headers: DataFrame) -> DataFram
 def reference_links(refs: DataFrame, headers: DataFrame) -> DataFrame:
     """key -> link: the smallest landed key other than itself its documents reference."""
     keyed = headers.select("path", strip_key_prefix(F.col("chave_acesso")).alias("key"))
+    # A missing Id or reference reads N/A and links nothing.
+    keyed = keyed.filter(F.col("key") != NOT_AVAILABLE)
     landed = keyed.select(F.col("key").alias("target")).distinct()
     pairs = keyed.join(refs, "path").select("key", F.col("ide_nfref").alias("target"))
     pairs = pairs.filter(F.col("target").isNotNull() & (F.col("target") != F.col("key")))

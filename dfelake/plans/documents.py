@@ -130,8 +130,9 @@ def write_rejects(spark: SparkSession, folder: str, run_date: dt.date | None = N
 
 def build_item_table(spark: SparkSession, folder: str) -> DataFrame:
     root = session.run_folder(spark, "item_table")
+    table_name = "fiscal_items_" + root.rsplit("/", 1)[-1][:12]
     run = J.build_item_table(
-        spark, landed_files(spark, folder), f"{root}/items", f"{root}/rejects", dt.date.today()
+        spark, landed_files(spark, folder), f"{root}/items", f"{root}/rejects", dt.date.today(), table_name
     )
     return run.partitions
 

@@ -106,7 +106,7 @@ def refine_feedback_answers(
     merged = A.parse_refinement_reply(
         with_feedback.select(
             F.col("line_no").alias("reply_id"), "id_feedback", "reply", "failure",
-            F.lit(dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz").alias("replied_at"),
+            F.lit(f"{run_date} 00:00:00").cast("timestamp_ntz").alias("replied_at"),
         ),
         with_feedback.select(*FB.FEEDBACK_COLUMNS),
     )

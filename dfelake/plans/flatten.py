@@ -76,9 +76,10 @@ def write_items(items: DataFrame, table_path: str, replace_partitions_only: bool
 
 
 def write_rejects(classified: DataFrame, reject_path: str, run_date: dt.date) -> DataFrame:
-    """Append this run's rejects to the log, partitioned by run_date."""
+    """Write the day's rejects to the log; a rerun on the same day replaces them."""
     log = V.reject_log(classified, run_date)
-    log.write.mode("append").partitionBy("run_date").parquet(reject_path)
+    writer = log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_date").parquet(reject_path)
     return log
 
 
@@ -164,14 +165,25 @@ def refresh_month_partitions(
 
 
 def stage_run(spark: SparkSession, files: DataFrame, state_path: str) -> str:
-    """Step 1: resume a stopped run, or stage the new paths under a new load_run."""
-    done = _read_processed(spark, f"{state_path}/processed")
-    finished = {r[0] for r in done.select("load_run").distinct().collect()}
-    unfinished = sorted(set(_list_dirs(spark, f"{state_path}/stage")) - finished)
-    if unfinished:
-        return unfinished[0]
+    """Step 1: resume a stopped run whose files are all at hand, or stage the new paths under a new load_run.
+
+    A stage that was itself stopped is ignored. A stopped run whose files
+    are not all in ``files`` waits until they are: its paths stay reserved,
+    so no other run adds them.
+    """
+    taken = _read_processed(spark, f"{state_path}/processed")
+    finished = {r[0] for r in taken.select("load_run").distinct().collect()}
+    for load_run in sorted(set(_list_dirs(spark, f"{state_path}/stage")) - finished):
+        if not _exists(spark, f"{state_path}/stage/{load_run}/_SUCCESS"):
+            continue
+        staged = spark.read.schema("path string").parquet(f"{state_path}/stage/{load_run}")
+        if staged.isEmpty():
+            continue
+        if staged.join(files.select("path"), "path", "left_anti").isEmpty():
+            return load_run
+        taken = taken.unionByName(staged.withColumn("load_run", F.lit(load_run)))
     load_run = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
-    pending = files.select("path").join(done.select("path"), "path", "left_anti")
+    pending = files.select("path").join(taken.select("path"), "path", "left_anti")
     pending.write.mode("overwrite").parquet(f"{state_path}/stage/{load_run}")
     return load_run
 
@@ -222,9 +234,14 @@ def incremental_item_refresh(
     lost. A run's work is proportional to its new files: the item table is
     never scanned to find what is new.
     """
-    load_run = stage_run(spark, files, state_path)
-    write_run(spark, files, table_path, state_path, load_run, partitions)
-    record_run(spark, state_path, load_run)
+    while True:
+        load_run = stage_run(spark, files, state_path)
+        staged = spark.read.schema("path string").parquet(f"{state_path}/stage/{load_run}")
+        if staged.isEmpty():
+            break
+        # After a resumed run come the files that are new since.
+        write_run(spark, files, table_path, state_path, load_run, partitions)
+        record_run(spark, state_path, load_run)
     return partition_counts(read_items(spark, table_path))
 
 

@@ -115,6 +115,12 @@ def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
     column), line_no the position written with each row; the latest file
     is then chosen as for the snapshot table.
     """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/base_refinada_*.csv")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.globStatus(pattern):
+        # Before the first refinement there is no file, and so no row.
+        empty = spark.createDataFrame([], "snapshot_file string, file_created_at timestamp_ntz")
+        return empty.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in SNAPSHOT_SCHEMA if f.name in SNAPSHOT_COLUMNS))
     rows = _read_csv(spark, f"{root.rstrip('/')}/base_refinada_*.csv", SNAPSHOT_SCHEMA)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*base_refinada_[^/]*\.csv)/", 1)
     return rows.select(

@@ -212,3 +212,24 @@ def test_stream_over_a_landing_folder(spark):
     counts = {r["data_emissao"]: r["item_rows"] for r in J.partition_counts(J.read_items(spark, f"{root}/items")).collect()}
     assert counts == {"2025-03-01": 1, "2025-03-02": 1, "2025-03-03": 1}
     assert [r["reason"] for r in spark.read.parquet(f"{root}/rej").collect()] == ["malformed"]
+
+
+def test_positions_are_consecutive_in_many_rows(spark):
+    from dfelake.functions.ordering import global_position
+
+    rows = spark.range(200_000, numPartitions=3).selectExpr("xxhash64(id) AS key", "repeat('x', 40) AS note")
+    found = global_position(rows, [F.col("key")]).select("pos")
+    assert (found.distinct().count(), found.agg(F.min("pos"), F.max("pos")).first()) == (200_000, (1, 200_000))
+
+
+def test_a_stopped_refresh_loses_and_doubles_nothing(spark, small, tmp_path):
+    files = P.landed_files(spark, small)
+    some = files.where(F.pmod(F.xxhash64("path"), F.lit(2)) == 0)
+    others = files.where(F.pmod(F.xxhash64("path"), F.lit(2)) == 1)
+    table, state = f"{tmp_path}/items", f"{tmp_path}/state"
+    stopped = J.stage_run(spark, some, state)
+    J.write_run(spark, some, table, state, stopped)
+    # Stopped here, and the next run is given other files.
+    J.incremental_item_refresh(spark, others, table, state)
+    found = J.incremental_item_refresh(spark, files, table, state)
+    assert spark_rows(found) == spark_rows(P.build_item_table(spark, small))
