@@ -79,7 +79,7 @@ def subword_counts(counts: DataFrame, vocabulary: bytes, size: int) -> np.ndarra
         yield pd.DataFrame({"id": found, "n": sums[0, found], "words": sums[1, found]})
 
     parts = counts.mapInPandas(count, "id int, n long, words long").groupBy("id")
-    found = parts.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas()
+    found = parts.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toArrow().to_pandas()
     sums = np.zeros((2, size))
     sums[:, found["id"].to_numpy(dtype=np.int64)] = found[["n", "words"]].to_numpy(dtype=np.float64).T
     return sums
@@ -124,14 +124,14 @@ def document_scores(
     counts = saved(word_counts(learned), "word_counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = int(total[0]), int(total[1])
-    hot = counts.orderBy(F.desc("n"), "word").limit(hot_words).toPandas()
+    hot = counts.orderBy(F.desc("n"), "word").limit(hot_words).toArrow().to_pandas()
 
     sums = subword_counts(counts, vocabulary, _processor(vocabulary).get_piece_size())
     class_of = classes_of(sums[0], classes)
     # The words of a class share its probability by count, add-one, with one more for a new word.
     room = np.log(np.bincount(class_of, weights=sums.sum(axis=0), minlength=classes) + 1)
     known = dict(zip(hot["word"].tolist(), zip(hot["n"].tolist(), class_of[_leading(hot["word"].tolist(), vocabulary)].tolist(), strict=True), strict=True))
-    sample = learned.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).toPandas()["text"]
+    sample = learned.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).toArrow().to_pandas()["text"]
     end = class_of[2]
     sequences = [np.concatenate(([end], class_of[_leading(_words(text)[:20_000], vocabulary)])) for text in sample]
     model = fit(sequences or [np.array([end, end])], classes)

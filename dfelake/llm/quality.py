@@ -89,7 +89,7 @@ def kneser_ney(texts: DataFrame, order: int) -> list[tuple[DataFrame, DataFrame]
 
 def _table(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys and values as arrays, sorted by key."""
-    found = df.toPandas()
+    found = df.toArrow().to_pandas()
     keys = found["key"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], found["value"].to_numpy(dtype=np.float32)[order]
@@ -143,7 +143,7 @@ def train(texts: DataFrame, order: int) -> dict:
     levels = [tuple(_table(df) for df in level) for level in kneser_ney(texts, order)]
     words = texts.select(F.explode(F.split("text", "[ \\t-\\r]+")).alias("word")).where("word != ''").distinct()
     words = words.union(texts.sparkSession.createDataFrame([(START,)], "word string"))
-    known = words.select("word", F.xxhash64("word").alias("key")).toPandas()
+    known = words.select("word", F.xxhash64("word").alias("key")).toArrow().to_pandas()
     return {"levels": levels, "words": dict(zip(known["word"].tolist(), known["key"].tolist(), strict=True))}
 
 
