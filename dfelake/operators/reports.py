@@ -367,5 +367,5 @@ def interstate_flows_by_document(facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_document(facts: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    return approx_distinct_customers(facts, relative_error)
+def approx_distinct_customers_by_document(facts: DataFrame) -> DataFrame:
+    return approx_distinct_customers(facts)
