@@ -5,12 +5,20 @@ element and cannot search an arbitrary envelope), so the two structural
 decisions are made here with the standard-library expat parser, one document
 at a time inside an Arrow-batched task. Everything after that, i.e. reading
 the 142 item-table fields, runs in the JVM on the slice located here.
+
+Two things cannot be read from a slice of the text: entities and default
+attributes that the document declares at its top, and the fields of a
+referenced paper invoice (refNF) in the order they were written. For the few
+documents that have either, the information node is written out again with
+both resolved.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
 from pyspark.sql import types as T
@@ -28,6 +36,7 @@ STRUCTURE_TYPE = T.StructType(
         T.StructField("info_id", T.StringType()),
         T.StructField("info_start", T.IntegerType()),
         T.StructField("info_length", T.IntegerType()),
+        T.StructField("info_text", T.StringType()),
     ]
 )
 
@@ -56,15 +65,67 @@ def _find_info_node(names: list[str], children: list[list[int]], structured: lis
     return None
 
 
+def write_element(data: bytes, wanted: int) -> str:
+    """Element number ``wanted`` (from 0, in document order) as text that needs no declarations.
+
+    Declared entities and default attributes are filled in. The children of
+    a refNF become its text: a JSON object of names and texts, in order.
+    """
+    parts: list[str] = []
+    open_names: list[str] = []
+    number = -1
+    fields: dict[str, str] | None = None
+
+    def start(name, attrs):
+        nonlocal number, fields
+        number += 1
+        if not open_names and number != wanted:
+            return
+        open_names.append(name)
+        if fields is None:
+            parts.append("<" + name + "".join(f" {k}={quoteattr(v)}" for k, v in attrs.items()) + ">")
+            if name == "refNF":
+                fields = {}
+        elif open_names[-2] == "refNF":
+            fields[name] = ""
+
+    def characters(value):
+        if fields is None:
+            if open_names:
+                parts.append(escape(value, {"\r": "&#13;"}))
+        elif open_names[-2] == "refNF":
+            fields[open_names[-1]] += value
+
+    def end(name):
+        nonlocal fields
+        if not open_names:
+            return
+        open_names.pop()
+        if fields is not None and name == "refNF":
+            texts = {k: v.strip() for k, v in fields.items()}
+            parts.append(escape(json.dumps(texts, ensure_ascii=False, separators=(",", ":"))))
+            fields = None
+        if fields is None:
+            parts.append(f"</{name}>")
+
+    parser = expat.ParserCreate("utf-8")
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = characters
+    parser.Parse(data, True)
+    return "".join(parts)
+
+
 def scan_document(text: str | None) -> tuple:
-    """(status, root, error, found, info_element, info_id, info_start, info_length).
+    """(status, root, error, found, info_element, info_id, info_start, info_length, info_text).
 
     info_start is the 0-based code-point offset of the information node's
     start tag in ``text`` and info_length its length in code points, so the
-    JVM can cut the element out with ``substring``.
+    JVM can cut the element out with ``substring``. info_text is the element
+    written out again where the slice alone would not do, else None.
     """
     if text is None:
-        return (None, None, None, None, None, None, None, None)
+        return (None,) * 9
     data = text.encode("utf-8")
     names: list[str] = []
     children: list[list[int]] = []
@@ -73,6 +134,7 @@ def scan_document(text: str | None) -> tuple:
     starts: list[int] = []
     ends: list[int] = []
     stack: list[int] = []
+    doctypes: list[str] = []
     parser = expat.ParserCreate("utf-8")
 
     def start(name, attrs, _len=len, _append=names.append):
@@ -94,19 +156,22 @@ def scan_document(text: str | None) -> tuple:
 
     parser.StartElementHandler = start
     parser.EndElementHandler = end
+    parser.StartDoctypeDeclHandler = lambda name, *rest: doctypes.append(name)
     try:
         parser.Parse(data, True)
     except expat.ExpatError as exc:
-        return ("malformed", None, str(exc), None, None, None, None, None)
+        return ("malformed", None, str(exc), None, None, None, None, None, None)
     root = names[0]
     node = _find_info_node(names, children, structured)
     if node is None:
-        return ("ok", root, None, False, None, None, None, None)
+        return ("ok", root, None, False, None, None, None, None, None)
+    if doctypes or "refNF" in names:
+        return ("ok", root, None, True, names[node], ids[node], None, None, write_element(data, node))
     begin = starts[node]
     close = data.index(b">", ends[node]) + 1
     offset = len(data[:begin].decode("utf-8"))
     length = len(data[begin:close].decode("utf-8"))
-    return ("ok", root, None, True, names[node], ids[node], offset, length)
+    return ("ok", root, None, True, names[node], ids[node], offset, length, None)
 
 
 @pandas_udf(STRUCTURE_TYPE)

@@ -112,7 +112,9 @@ def _parse(info_xml: Column, model: Column) -> Column:
     Lambda variables bind each intermediate value once, so the parse, the
     item normalization and the number check each run once per document.
     """
-    doc = F.from_xml(info_xml, spec.INFO_NODE_SCHEMA, {"mode": "PERMISSIVE"})
+    doc = F.from_xml(
+        info_xml, spec.INFO_NODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread"}
+    )
 
     def with_items(d: Column) -> Column:
         def finish(items: Column) -> Column:
@@ -126,17 +128,19 @@ def _parse(info_xml: Column, model: Column) -> Column:
 
 @built_once
 def _parse_columns() -> tuple[Column, Column]:
-    info_xml = F.substring(F.col("text"), F.col("s.info_start") + 1, F.col("s.info_length"))
+    cut = F.substring(F.col("text"), F.col("s.info_start") + 1, F.col("s.info_length"))
+    info_xml = F.coalesce(F.col("s.info_text"), cut)
     model = model_from_name(F.col("path"))
     return _parse(info_xml, model), model
 
 
-def classify_documents(scanned: DataFrame) -> DataFrame:
+def classify_documents(scanned: DataFrame, *keep: str) -> DataFrame:
     """Structural scan, parse of the information node and reject reason.
 
     One row per scanned file with: path, modification_time, length, model,
     status, root, info_element, info_id, doc (the parsed information node),
-    items (its normalized items), reason (NULL when accepted) and detail.
+    items (its normalized items), reason (NULL when accepted) and detail,
+    and the columns named in ``keep``.
     """
     structured = scanned.select(
         "path",
@@ -145,6 +149,7 @@ def classify_documents(scanned: DataFrame) -> DataFrame:
         "valid_utf8",
         "text",
         xml_structure(F.col("text")).alias("s"),
+        *keep,
     )
     parse, model = _parse_columns()
     parsed = structured.select(
@@ -157,19 +162,23 @@ def classify_documents(scanned: DataFrame) -> DataFrame:
         # A generator output is a fixed column: filters on the parsed
         # document are never rewritten into a second parse.
         F.explode(F.array(parse)).alias("p"),
+        *keep,
     )
+    unread = F.col("p.doc._unread").isNotNull()
     status = F.when(~F.col("valid_utf8"), F.lit(REASON_NOT_UTF8)).otherwise(F.col("s.status"))
     bad = F.coalesce(F.col("p.bad"), F.lit(False))
     reason = (
         F.when(~F.col("valid_utf8"), F.lit(REASON_NOT_UTF8))
         .when(F.col("s.status") == "malformed", F.lit(REASON_MALFORMED))
         .when(~F.col("s.found"), F.lit(REASON_NO_INFO_NODE))
+        .when(unread, F.lit(REASON_MALFORMED))
         .when(bad, F.lit(REASON_BAD_NUMBER))
     )
     detail = (
         F.when(~F.col("valid_utf8"), F.lit("content is not valid UTF-8"))
         .when(F.col("s.status") == "malformed", F.col("s.error"))
         .when(~F.col("s.found"), F.lit("no element with exactly one structured ide child"))
+        .when(unread, F.lit("the information node cannot be read"))
         .when(bad, F.lit("a value read as a number is not a decimal number"))
     )
     return parsed.select(
@@ -186,6 +195,7 @@ def classify_documents(scanned: DataFrame) -> DataFrame:
         F.col("p.items").alias("items"),
         reason.alias("reason"),
         detail.alias("detail"),
+        *keep,
     )
 
 
@@ -287,7 +297,7 @@ def first_reference(doc: Column) -> Column:
     first = F.try_element_at(doc["ide"]["NFref"], F.lit(1))
     return (
         F.when(first["refNFe"].isNotNull(), F.nullif(first["refNFe"], F.lit("")))
-        .when(first["refNF"].isNotNull(), F.to_json(first["refNF"]))
+        .when(first["refNF"].isNotNull(), first["refNF"])
         .otherwise(F.lit("N/A"))
     )
 

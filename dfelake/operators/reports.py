@@ -2,7 +2,8 @@
 
 All inputs are the item table with its lineage columns (path, item_pos,
 model) as :func:`flatten_documents` returns it. Money is summed as a decimal
-and cast back at the end, so totals do not depend on row order. Per-document
+and cast back at the end, so totals do not depend on row order; the rare
+values too large for that are summed beside it as doubles. Per-document
 values repeated on every item row (the header) are taken once per path by a
 pre-aggregation on path before any coarser grouping: the hot issuer's rows
 are combined map-side instead of meeting in one task.
@@ -24,10 +25,27 @@ from dfelake.functions.reuse import built_once
 from dfelake.operators import documents as D
 
 MONEY = "decimal(38,10)"
+# Values below this are summed as decimals: 10**13 of them cannot overflow.
+EXACT_BELOW = 1e15
+
+
+def money(col: Column) -> Column:
+    """A value split into a decimal part and, where it is too large for one, a double."""
+    fits = F.abs(col) < EXACT_BELOW
+    return F.struct(
+        F.coalesce(F.when(fits, col).cast(MONEY), F.lit(0).cast(MONEY)).alias("exact"),
+        F.coalesce(F.when(~fits, col), F.lit(0.0)).alias("large"),
+    )
+
+
+def sum_of(parts: Column) -> Column:
+    """Sum of :func:`money` values as a double."""
+    exact = F.coalesce(F.sum(parts["exact"]), F.lit(0).cast(MONEY)).cast("double")
+    return exact + F.coalesce(F.sum(parts["large"]), F.lit(0.0))
 
 
 def money_sum(col: Column) -> Column:
-    return F.coalesce(F.sum(col.cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    return sum_of(money(col))
 
 
 def issue_month(data_emissao: Column) -> Column:
@@ -74,13 +92,13 @@ def interstate_flows(items: DataFrame) -> DataFrame:
         F.first("cliente_uf").alias("cliente_uf"),
         F.first("total_VNF").alias("total_VNF"),
         F.count_if(F.col("produto_difal_vICMSUFDest") > 0).alias("difal_items"),
-        F.sum(F.col("produto_difal_vICMSUFDest").cast(MONEY)).alias("difal_amount"),
+        money_sum(F.col("produto_difal_vICMSUFDest")).alias("difal_amount"),
     )
     return per_doc.groupBy("emisor_uf", "cliente_uf").agg(
         F.count(F.lit(1)).alias("documents"),
         money_sum(F.col("total_VNF")).alias("invoice_value"),
         F.sum("difal_items").cast("bigint").alias("difal_items"),
-        F.coalesce(F.sum("difal_amount"), F.lit(0).cast(MONEY)).cast("double").alias("difal_amount"),
+        money_sum(F.col("difal_amount")).alias("difal_amount"),
     )
 
 
@@ -126,11 +144,6 @@ def item_value_quantiles(items: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def document_keys(headers: DataFrame) -> DataFrame:
-    """path, key (access key without NFe / CTe) of accepted documents."""
-    return headers.select("path", strip_key_prefix(F.col("chave_acesso")).alias("key"))
-
-
 def returns_linked_to_originals(refs: DataFrame, headers: DataFrame) -> DataFrame:
     """Documents that reference another, paired with the landed documents referenced.
 
@@ -197,9 +210,10 @@ def return_chains(links: DataFrame, checkpoint=None) -> DataFrame:
     return state.select("key", F.col("current").alias("root"), F.col("depth").cast("int"), "cyclic")
 
 
-def late_arriving_documents(dated: DataFrame, lag_days: int = 30) -> DataFrame:
-    """dated: path, data_emissao, modification_time of accepted documents."""
-    valid = dated.filter(F.col("data_emissao") != "data_invalida")
+def late_arriving_documents(docs: DataFrame, lag_days: int = 30) -> DataFrame:
+    """Accepted documents that landed more than ``lag_days`` after their issue date, per issue month."""
+    issued = D.emission_date(_header()["ide_data_emissao"])
+    valid = docs.select("path", "modification_time", issued.alias("data_emissao")).filter(F.col("data_emissao") != "data_invalida")
     lag = F.datediff(F.to_date(F.col("modification_time")), F.to_date(F.col("data_emissao")))
     with_lag = valid.select("path", F.substring("data_emissao", 1, 7).alias("month"), lag.alias("lag"))
     late = F.col("lag") > lag_days
@@ -211,11 +225,12 @@ def late_arriving_documents(dated: DataFrame, lag_days: int = 30) -> DataFrame:
     return out.filter(F.col("late_documents") > 0)
 
 
-def duplicate_documents(keyed_files: DataFrame) -> DataFrame:
-    """keyed_files: path, key, modification_time, content of accepted documents."""
-    valid = keyed_files.filter(F.col("key").isNotNull() & (F.col("key") != NOT_AVAILABLE))
-    hashed = valid.select("key", "path", "modification_time", F.sha2(F.col("content"), 256).alias("digest"))
-    out = hashed.groupBy("key").agg(
+def duplicate_documents(docs: DataFrame) -> DataFrame:
+    """Keys delivered in several files; ``docs``: accepted documents with the ``digest`` of their content."""
+    key = strip_key_prefix(_header()["chave_acesso"])
+    keyed = docs.select(key.alias("key"), "path", "modification_time", "digest")
+    valid = keyed.filter(F.col("key").isNotNull() & (F.col("key") != NOT_AVAILABLE))
+    out = valid.groupBy("key").agg(
         F.count_distinct("path").alias("files"),
         F.min("modification_time").alias("first_landed"),
         F.max("modification_time").alias("last_landed"),
@@ -279,8 +294,14 @@ def _item_difal(item: Column) -> Column:
 
 
 def _item_money(items: Column, field) -> Column:
-    """Sum over a document's items of one item-table number, as a decimal."""
-    return F.aggregate(items, F.lit(0).cast(MONEY), lambda acc, it: (acc + field(it).cast(MONEY)).cast(MONEY))
+    """Sum over a document's items of one item-table number, in the parts of :func:`money`."""
+
+    def add(total: Column, part: Column) -> Column:
+        return F.struct(
+            (total["exact"] + part["exact"]).cast(MONEY).alias("exact"), (total["large"] + part["large"]).alias("large")
+        )
+
+    return F.aggregate(F.transform(items, lambda it: money(field(it))), money(F.lit(0.0)), add)
 
 
 @built_once
@@ -288,6 +309,11 @@ def _header() -> dict:
     return D.header_columns(F.col("doc"), F.col("model"))
 
 
+def header_values(*names: str) -> list[Column]:
+    """Header columns of accepted documents by their item-table names."""
+    return [_header()[name].alias(name) for name in names]
+
+
 TAX_TOTALS = ["total_vICMS", "total_vST", "total_vIPI", "total_vPIS", "total_vCOFINS", "total_vFCP"]
 
 
@@ -345,7 +371,7 @@ def monthly_item_summary_by_document(facts: DataFrame) -> DataFrame:
     return facts.groupBy(issue_month(F.col("data_emissao")).alias("month"), "model").agg(
         F.count(F.lit(1)).alias("documents"),
         F.sum("item_rows").cast("bigint").alias("item_rows"),
-        F.coalesce(F.sum("product_value"), F.lit(0).cast(MONEY)).cast("double").alias("product_value"),
+        sum_of(F.col("product_value")).alias("product_value"),
     )
 
 
@@ -363,9 +389,122 @@ def interstate_flows_by_document(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("documents"),
         money_sum(F.col("total_VNF")).alias("invoice_value"),
         F.sum("difal_items").cast("bigint").alias("difal_items"),
-        F.coalesce(F.sum("difal_amount"), F.lit(0).cast(MONEY)).cast("double").alias("difal_amount"),
+        sum_of(F.col("difal_amount")).alias("difal_amount"),
     )
 
 
 def approx_distinct_customers_by_document(facts: DataFrame) -> DataFrame:
     return approx_distinct_customers(facts)
+
+
+# Declared totals and the item column each must equal the sum of.
+AUDITED_TOTALS = {
+    "total_valor_produtos": "produto_valor_total",
+    "total_desconto": "produto_desconto",
+    "total_vbc": "produto_icms_vbc",
+    "total_vICMS": "produto_icms_vICMS",
+    "total_vST": "produto_icms_vICMSST",
+    "total_vIPI": "produto_ipi_vIPI",
+}
+
+
+def document_total_audit(docs: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Declared totals of goods invoices that differ from the sum of their items.
+
+    A document's items sit in its row, so nothing is shuffled.
+    """
+    items = F.coalesce(F.col("items"), F.array())
+    checks = []
+    for total, column in AUDITED_TOTALS.items():
+        parts = _item_money(items, lambda it, column=column: D.item_columns(it, F.lit(1))[column])
+        checks.append(F.struct(F.lit(total).alias("total"), _header()[total].alias("declared"), parts.alias("parts")))
+    goods = docs.filter(F.col("model").isin("55", "65"))
+    checked = goods.select("path", F.inline(F.array(*checks)))
+    item_sum = F.col("parts.exact").cast("double") + F.col("parts.large")
+    compared = checked.select("path", "total", "declared", item_sum.alias("item_sum"))
+    return compared.withColumn("difference", F.col("declared") - F.col("item_sum")).filter(
+        F.abs("difference") > tolerance
+    )
+
+
+def invoice_number_gaps(docs: DataFrame, block: int = 10_000) -> DataFrame:
+    """Runs of document numbers missing within each issuer, model and series.
+
+    Numbers are first combined in blocks of ``block`` neighbours, so the rows
+    of a very active issuer spread over many groups; only the ends of each
+    block then meet in the window over the series.
+    """
+    header = _header()
+    series = ["emisor_cnpj", "ide_mod", "ide_serie"]
+    numbered = docs.select(*[header[c].alias(c) for c in series], header["numero_factura"].alias("text"))
+    for c in series:
+        numbered = numbered.filter(F.col(c).isNotNull() & (F.col(c) != NOT_AVAILABLE))
+    numbered = numbered.filter(F.col("text").rlike(r"\A[0-9]{1,9}\z"))
+    number = F.col("text").try_cast("bigint")
+    blocks = numbered.groupBy(*series, F.floor(number / block).alias("block")).agg(
+        F.array_sort(F.collect_set(number)).alias("seen")
+    )
+    steps = F.transform("seen", lambda n, i: F.struct(F.get("seen", i - 1).alias("low"), n.alias("high")))
+    ends = blocks.select(
+        *series, "block",
+        F.element_at("seen", 1).alias("first"),
+        F.element_at("seen", -1).alias("last"),
+        F.filter(steps, lambda s: s["high"] - s["low"] > 1).alias("inside"),
+    )
+    before = F.lag("last").over(Window.partitionBy(*series).orderBy("block"))
+    joint = ends.withColumn("joint", F.struct(before.alias("low"), F.col("first").alias("high")))
+    gaps = joint.select(*series, F.inline(F.array_append("inside", F.col("joint"))))
+    return gaps.filter(F.col("high") - F.col("low") > 1).select(
+        *series,
+        (F.col("low") + 1).alias("first_missing"),
+        (F.col("high") - 1).alias("last_missing"),
+        (F.col("high") - F.col("low") - 1).alias("missing"),
+    )
+
+
+def latest_deliveries(docs: DataFrame) -> DataFrame:
+    """Of several accepted files with one access key, the one that landed last (then the greatest path).
+
+    Returns one small row per document kept, with what the settlement reads.
+    Documents without an access key can't replace each other, so all are kept.
+    """
+    header = _header()
+    key = strip_key_prefix(header["chave_acesso"])
+    small = docs.select(
+        F.when(key != NOT_AVAILABLE, key).alias("key"),
+        F.struct(
+            "modification_time", "path",
+            *[header[c].alias(c) for c in ("emisor_cnpj", "ide_tpNF", "total_vICMS")],
+            D.emission_date(header["ide_data_emissao"]).alias("data_emissao"),
+        ).alias("document"),
+    )
+    # A missing key is replaced by the path, marked so that it equals no key.
+    own = F.struct(F.col("key"), F.when(F.col("key").isNull(), F.col("document.path")).alias("path"))
+    return small.groupBy(own.alias("own")).agg(F.max("document").alias("document")).select("document.*")
+
+
+def monthly_icms_settlement(deliveries: DataFrame) -> DataFrame:
+    """State VAT due per issuer and month; credit left over is carried into later months.
+
+    The credit carried out of a month is the running balance (credit less
+    debit) above its lowest point so far, or above zero if it never fell
+    below: one window over an issuer's months gives it without a loop.
+    """
+    valid = deliveries.filter(
+        (F.col("data_emissao") != "data_invalida")
+        & F.col("emisor_cnpj").isNotNull()
+        & (F.col("emisor_cnpj") != NOT_AVAILABLE)
+        & F.col("ide_tpNF").isin("0", "1")
+    )
+    outgoing = F.col("ide_tpNF") == "1"
+    monthly = valid.groupBy("emisor_cnpj", F.substring("data_emissao", 1, 7).alias("month")).agg(
+        F.round(money_sum(F.when(outgoing, F.col("total_vICMS"))), 2).alias("debit"),
+        F.round(money_sum(F.when(~outgoing, F.col("total_vICMS"))), 2).alias("credit"),
+    )
+    so_far = Window.partitionBy("emisor_cnpj").orderBy("month")
+    balance = monthly.withColumn("balance", F.sum(F.col("credit") - F.col("debit")).over(so_far))
+    lowest = F.least(F.lit(0.0), F.min("balance").over(so_far))
+    carried = balance.withColumn("carried_out", F.round(F.col("balance") - lowest, 2))
+    carried = carried.withColumn("carried_in", F.coalesce(F.lag("carried_out").over(so_far), F.lit(0.0)))
+    due = F.greatest(F.lit(0.0), F.round(F.col("debit") - F.col("credit") - F.col("carried_in"), 2))
+    return carried.select("emisor_cnpj", "month", "debit", "credit", "carried_in", due.alias("due"), "carried_out")

@@ -233,29 +233,38 @@ def item_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return R.item_value_quantiles(_items(spark, folder))
 
 
+def _document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, access key, issue time and reference of each accepted document, written once.
+
+    Both sides of the link joins read this small table instead of parsing
+    the documents again.
+    """
+    out = session.run_folder(spark, "document_links")
+    header = R.header_values("chave_acesso", "ide_data_emissao", "ide_nfref")
+    small = _accepted(spark, folder).select("path", *header)
+    small.write.parquet(out)
+    return spark.read.schema(small.schema).parquet(out)
+
+
 def returns_linked_to_originals(spark: SparkSession, folder: str) -> DataFrame:
-    docs = _accepted(spark, folder)
-    return R.returns_linked_to_originals(V.references(docs), V.header(docs))
+    docs = _document_links(spark, folder)
+    return R.returns_linked_to_originals(docs.select("path", "ide_nfref"), docs)
 
 
 def return_chains(spark: SparkSession, folder: str) -> DataFrame:
-    session.shared_root(spark)
-    docs = _accepted(spark, folder)
-    links = R.reference_links(V.references(docs), V.header(docs)).checkpoint()
+    docs = _document_links(spark, folder)
+    links = R.reference_links(docs.select("path", "ide_nfref"), docs).checkpoint()
     return R.return_chains(links, checkpoint=lambda df: df.checkpoint())
 
 
 def late_arriving_documents(spark: SparkSession, folder: str) -> DataFrame:
-    docs = _accepted(spark, folder)
-    dated = V.emission_dates(docs).join(docs.select("path", "modification_time"), "path")
-    return R.late_arriving_documents(dated)
+    return R.late_arriving_documents(_accepted(spark, folder))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    files = landed_files(spark, folder)
-    keys = R.document_keys(V.header(_accepted(spark, folder)))
-    keyed = keys.join(files.select("path", "modification_time", "content"), "path")
-    return R.duplicate_documents(keyed)
+    scanned = D.scan_xml_files(landed_files(spark, folder))
+    hashed = scanned.withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
+    return R.duplicate_documents(D.accepted(D.classify_documents(hashed, "digest")))
 
 
 def reject_reasons_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +275,18 @@ def issuer_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
     return R.issuer_reject_rates(_classified(spark, folder))
 
 
+def document_total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return R.document_total_audit(_accepted(spark, folder))
+
+
+def invoice_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return R.invoice_number_gaps(_accepted(spark, folder))
+
+
+def monthly_icms_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    return R.monthly_icms_settlement(R.latest_deliveries(_accepted(spark, folder)))
+
+
 def processing_month(spark: SparkSession, folder: str) -> DataFrame:
     return R.landing_processing_month(landed_files(spark, folder))
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from dfelake import spec
 from dfelake.operators import document_views as V
 from dfelake.operators import documents as D
+from dfelake.session import run_folder
 
 LINEAGE = ["path", "item_pos", "model"]
 
@@ -98,14 +99,20 @@ def partition_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def register_items_table(spark: SparkSession, table_name: str, table_path: str) -> DataFrame:
+def register_items_table(
+    spark: SparkSession, table_name: str, table_path: str, run_column: str | None = None
+) -> DataFrame:
     """Create the external table if absent and make its partitions visible.
 
-    Returns the table read back through the catalog: rows per data_emissao.
+    A table filled run by run has a folder level below the day; ``run_column``
+    names it: ``load_run`` after incremental refreshes, ``stream_batch`` after
+    a stream. Returns the table read back through the catalog: rows per
+    data_emissao.
     """
+    levels = ", ".join([spec.PARTITION_COLUMN] + ([run_column] if run_column else []))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table_name} ({spec.item_table_ddl()}) "
-        f"USING parquet PARTITIONED BY ({spec.PARTITION_COLUMN}) LOCATION '{table_path}'"
+        f"CREATE TABLE IF NOT EXISTS {table_name} ({spec.item_table_ddl(run_column)}) "
+        f"USING parquet PARTITIONED BY ({levels}) LOCATION '{table_path}'"
     )
     spark.catalog.recoverPartitions(table_name)
     return spark.table(table_name).groupBy(spec.PARTITION_COLUMN).agg(
@@ -155,13 +162,27 @@ def build_item_table(
 def refresh_month_partitions(
     spark: SparkSession, files: DataFrame, table_path: str, month: str, partitions: int | None = None
 ) -> DataFrame:
-    """Rebuild the partitions of one issue month (yyyy-MM), leaving all others as they are."""
+    """Rebuild the partitions of one issue month (yyyy-MM), leaving all others as they are.
+
+    A day of the month that no file has any more is overwritten with no rows.
+    """
     classified = classify_files(files)
     items = item_rows_for_write(classified, partitions)
-    in_month = items.filter(F.col(spec.PARTITION_COLUMN).startswith(month + "-"))
-    write_items(in_month, table_path, replace_partitions_only=True)
-    table = read_items(spark, table_path)
-    return partition_counts(table.filter(F.col(spec.PARTITION_COLUMN).startswith(month + "-")))
+    of_month = F.col(spec.PARTITION_COLUMN).startswith(month + "-")
+    before = _days(read_items(spark, table_path).filter(of_month)) if _exists(spark, table_path) else set()
+    written = f"{run_folder(spark, 'month_refresh')}/items"
+    write_items(items.filter(of_month), written)
+    fresh = read_items(spark, written)
+    write_items(fresh.hint("rebalance", spec.PARTITION_COLUMN), table_path, replace_partitions_only=True)
+    nothing = fresh.drop(spec.PARTITION_COLUMN).limit(0)
+    for day in sorted(before - _days(fresh)):
+        nothing.write.mode("overwrite").parquet(f"{table_path}/{spec.PARTITION_COLUMN}={day}")
+    return partition_counts(read_items(spark, table_path).filter(of_month))
+
+
+def _days(items: DataFrame) -> set[str]:
+    """The issue days of one month's rows: 31 at most."""
+    return {r[0] for r in items.select(spec.PARTITION_COLUMN).distinct().collect()}
 
 
 def stage_run(spark: SparkSession, files: DataFrame, state_path: str) -> str:

@@ -63,12 +63,9 @@ ITEM_TYPE = T.StructType(
     ]
 )
 
-# A referenced paper invoice (refNF) has a fixed set of text children; read
-# as a struct in layout order so its JSON keeps that order.
-REFERENCED_INVOICE = _group("cUF AAMM CNPJ mod serie nNF")
-REFERENCE_TYPE = T.StructType(
-    [T.StructField("refNFe", S), T.StructField("refNF", REFERENCED_INVOICE)]
-)
+# A referenced paper invoice (refNF) arrives as the JSON text of its children:
+# the structural scan writes it so, because a parsed group loses their order.
+REFERENCE_TYPE = _group("refNFe refNF")
 
 INFO_NODE_SCHEMA = T.StructType(
     [
@@ -86,6 +83,8 @@ INFO_NODE_SCHEMA = T.StructType(
         T.StructField("rem", _group(PARTY_FIELDS, T.StructField("enderReme", _group(ADDRESS_FIELDS)))),
         T.StructField("total", T.StructType([T.StructField("ICMSTot", TOTALS_GROUP)])),
         T.StructField("det", T.ArrayType(ITEM_TYPE)),
+        # Filled only when the node could not be read. The reader needs it last.
+        T.StructField("_unread", S),
     ]
 )
 
@@ -169,12 +168,17 @@ def item_table_schema(with_partition: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def item_table_ddl() -> str:
-    """Column list for CREATE TABLE, with the comment on the reference column."""
+def item_table_ddl(run_column: str | None = None) -> str:
+    """Column list for CREATE TABLE, with the comment on the reference column.
+
+    ``run_column`` names the second partition level of a table that grows run by run.
+    """
     parts = []
     for name, kind in ITEM_COLUMNS:
         sql_type = "DOUBLE" if kind == "number" else "STRING"
         comment = f" COMMENT '{NFREF_COMMENT}'" if name == "ide_nfref" else ""
         parts.append(f"`{name}` {sql_type}{comment}")
     parts.append(f"`{PARTITION_COLUMN}` STRING")
+    if run_column:
+        parts.append(f"`{run_column}` STRING")
     return ", ".join(parts)

@@ -5,7 +5,7 @@ from dfelake.functions.xmlscan import scan_document
 
 def test_information_node_under_any_envelope():
     text = '<?xml version="1.0"?><lote><retorno><nfeProc><NFe><infNFe Id="NFe1"><ide><mod>55</mod></ide></infNFe></NFe></nfeProc></retorno></lote>'
-    status, root, _, found, name, info_id, start, length = scan_document(text)
+    status, root, _, found, name, info_id, start, length, _ = scan_document(text)
     assert (status, root, found, name, info_id) == ("ok", "lote", True, "infNFe", "NFe1")
     assert text[start:start + length].startswith('<infNFe Id="NFe1">')
     assert text[start:start + length].endswith("</infNFe>")
@@ -35,7 +35,7 @@ def test_malformed_documents():
 
 def test_byte_order_mark_and_declaration_are_allowed():
     text = "﻿<?xml version='1.0' encoding='UTF-8'?><r><inf><ide><a>ç</a></ide></inf></r>"
-    status, root, _, found, _, _, start, length = scan_document(text)
+    status, root, _, found, _, _, start, length, _ = scan_document(text)
     assert (status, root, found) == ("ok", "r", True)
     assert text[start:start + length] == "<inf><ide><a>ç</a></ide></inf>"
 
