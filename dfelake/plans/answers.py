@@ -88,14 +88,14 @@ def error_feedback_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ sources and tiers
 
 
-def require_knowledge(spark: SparkSession, folder: str) -> None:
+def _require_knowledge(spark: SparkSession, folder: str) -> None:
     """Generation must not run without a catalogue or a curated base."""
     A.require_rows(_t(spark, folder, "error_catalog"), "error catalogue")
     A.require_rows(_t(spark, folder, "knowledge_base"), "knowledge base")
 
 
 def scan_knowledge(spark: SparkSession, folder: str) -> DataFrame:
-    require_knowledge(spark, folder)
+    _require_knowledge(spark, folder)
     return curated(spark, folder)
 
 
@@ -227,7 +227,7 @@ def snapshot_roundtrip(spark: SparkSession, folder: str, versao: str | None = No
 
 def replay_answer_snapshot(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """One generation run with recorded replies standing in for the model."""
-    require_knowledge(spark, folder)
+    _require_knowledge(spark, folder)
     run_time = run_time or _now()
     catalog = _t(spark, folder, "error_catalog")
     all_tiers = tiers(spark, folder)
