@@ -107,13 +107,16 @@ def fit(sequences: list[np.ndarray], classes: int, steps: int = 400, batch: int
     return model
 
 
-def log_probs(model: dict[str, np.ndarray], ids: np.ndarray, after: np.ndarray, lengths: np.ndarray, batch: int = 128) -> np.ndarray:
+def log_probs(
+    model: dict[str, np.ndarray], ids: np.ndarray, after: np.ndarray, lengths: np.ndarray, first: int, batch: int = 128
+) -> tuple[np.ndarray, np.ndarray]:
     """Natural log probability of each class in ``after``, given the classes in ``ids`` up to its place.
 
     ``ids`` and ``after`` hold whole sequences of the given lengths, one
-    after another.
+    after another. Beside it stands the log probability that any of the
+    ``first`` classes follows.
     """
-    found = np.empty(len(ids), dtype=np.float32)
+    found, begun = np.empty(len(ids), dtype=np.float32), np.empty(len(ids), dtype=np.float32)
     at, scored = windows(lengths)
     classes = len(model["table"])
     for start in range(0, len(at), batch):
@@ -125,8 +128,11 @@ def log_probs(model: dict[str, np.ndarray], ids: np.ndarray, after: np.ndarray,
         logits += model["table"][seen[wanted]]
         right = logits.ravel()[np.arange(len(places)) * classes + after[places]]
         # Logits stay near log probabilities, far from overflow.
-        found[places] = right - np.log(np.exp(logits, out=logits).sum(axis=1))
-    return found
+        np.exp(logits, out=logits)
+        begins = logits[:, :first].sum(axis=1)
+        total = np.log(begins + logits[:, first:].sum(axis=1))
+        found[places], begun[places] = right - total, np.log(begins) - total
+    return found, begun
 
 
 ship_by_value(sys.modules[__name__])

@@ -1,11 +1,13 @@
 """Log probabilities of whole documents under a language model of the corpus.
 
-Texts are lower-cased (A-Z) and split at white space. An attention model
-reads the leading subword of each word and predicts the class of the next
-one; corpus counts give a word's share among the words of its class. So
-the order of words and the language of a text count, while rare words are
-as likely as their counts say. Beside it stands a base score from word
-counts alone.
+Texts are lower-cased (A-Z) and split at white space; words are cut into
+subwords of a given vocabulary. An attention model reads all subwords and
+predicts the class of each next one; those that begin a word have classes
+of their own. A word of the training documents is as likely as the class it
+begins with and its count among the words of that class. Any other word is
+spelled: each of its subwords counts, and that it ends after the last.
+Beside it stands a base score from word counts alone, which gives every
+unknown word the same probability.
 
 Word counts cover all training documents. The most frequent words, a fixed
 number, are looked up in a broadcast table; all others are counted and
@@ -60,38 +62,51 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _leading(words: list[str], vocabulary: bytes) -> np.ndarray:
-    """Id of each word's first subword; the end of a text is id 2."""
-    cut = _processor(vocabulary).encode(words, num_threads=1)
-    return np.array([ids[0] if ids else 2 for ids in cut], dtype=np.int64)
+def _cut(words: list[str], vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Subwords of the words, one after another, and how many each word has.
+
+    A subword that begins a word stands as its id, any other as its id plus
+    the size of the vocabulary. The end of a text is id 2.
+    """
+    processor = _processor(vocabulary)
+    cut = processor.encode(words, num_threads=1)
+    # A word that the vocabulary's normalization drops counts as one unknown subword.
+    cut = [(ids or [0]) if word else [2] for ids, word in zip(cut, words, strict=True)]
+    sizes = np.fromiter(map(len, cut), dtype=np.int64, count=len(cut))
+    found = np.fromiter((i for ids in cut for i in ids), dtype=np.int64, count=int(sizes.sum()))
+    found += processor.get_piece_size()
+    found[np.cumsum(sizes) - sizes] -= processor.get_piece_size()
+    return found, sizes
 
 
 def subword_counts(counts: DataFrame, vocabulary: bytes, size: int) -> np.ndarray:
-    """Tokens and distinct words by leading subword, as two rows; at most ``size`` pairs reach the driver."""
+    """How often each of ``size`` subwords occurs, and how many words seen once begin with it, as two rows."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, size), dtype=np.int64)
+        sums = np.zeros((2, size))
         for frame in frames:
-            ids = _leading(frame["word"].tolist(), vocabulary)
-            np.add.at(sums, (0, ids), frame["n"].to_numpy())
-            np.add.at(sums, (1, ids), 1)
-        found = np.flatnonzero(sums[1])
-        yield pd.DataFrame({"id": found, "n": sums[0, found], "words": sums[1, found]})
-
-    parts = counts.mapInPandas(count, "id int, n long, words long").groupBy("id")
-    found = parts.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toArrow().to_pandas()
+            ids, sizes = _cut(frame["word"].tolist(), vocabulary)
+            n = frame["n"].to_numpy()
+            sums[0] += np.bincount(ids, weights=np.repeat(n, sizes), minlength=size)
+            sums[1] += np.bincount(ids[np.cumsum(sizes) - sizes], weights=n == 1, minlength=size)
+        found = np.flatnonzero(sums[0])
+        yield pd.DataFrame({"id": found, "n": sums[0, found].astype(np.int64), "once": sums[1, found].astype(np.int64)})
+
+    parts = counts.mapInPandas(count, "id int, n long, once long").groupBy("id")
+    found = parts.agg(F.sum("n").alias("n"), F.sum("once").alias("once")).toArrow().to_pandas()
     sums = np.zeros((2, size))
-    sums[:, found["id"].to_numpy(dtype=np.int64)] = found[["n", "words"]].to_numpy(dtype=np.float64).T
+    sums[:, found["id"].to_numpy(dtype=np.int64)] = found[["n", "once"]].to_numpy(dtype=np.float64).T
     return sums
 
 
-def classes_of(counts: np.ndarray, classes: int, shared: int = 32) -> np.ndarray:
+def classes_of(counts: np.ndarray, classes: int) -> np.ndarray:
     """The class of each subword.
 
     The most frequent subwords have a class each; the others are dealt by
-    rank to ``shared`` classes of about equal weight.
+    rank to a quarter of the classes, of about equal weight.
     """
     rank = np.argsort(-counts, kind="stable")
+    shared = max(1, classes // 4)
     alone = classes - shared
     found = np.empty(len(counts), dtype=np.int32)
     found[rank[:alone]] = np.arange(alone)
@@ -125,17 +140,21 @@ def document_scores(
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = int(total[0]), int(total[1])
     hot = counts.orderBy(F.desc("n"), "word").limit(hot_words).toArrow().to_pandas()
-
-    sums = subword_counts(counts, vocabulary, _processor(vocabulary).get_piece_size())
-    class_of = classes_of(sums[0], classes)
-    # The words of a class share its probability by count, add-one, with one more for a new word.
-    room = np.log(np.bincount(class_of, weights=sums.sum(axis=0), minlength=classes) + 1)
-    known = dict(zip(hot["word"].tolist(), zip(hot["n"].tolist(), class_of[_leading(hot["word"].tolist(), vocabulary)].tolist(), strict=True), strict=True))
+    known = dict(zip(hot["word"].tolist(), hot["n"].tolist(), strict=True))
+
+    size, first = _processor(vocabulary).get_piece_size(), classes * 2 // 3
+    sums = subword_counts(counts, vocabulary, 2 * size)
+    class_of = np.concatenate((classes_of(sums[0, :size], first), first + classes_of(sums[0, size:], classes - first)))
+    share = np.log((sums[0] + 1) / np.bincount(class_of, weights=sums[0] + 1)[class_of])
+    # The words that begin with a class share its probability by count; new ones get as much as those seen once.
+    once = np.bincount(class_of[:size], weights=sums[1, :size]) + 1
+    room = np.log(np.bincount(class_of[:size], weights=sums[0, :size]) + once)
+    new = np.log(once)
     sample = learned.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).toArrow().to_pandas()["text"]
     end = class_of[2]
-    sequences = [np.concatenate(([end], class_of[_leading(_words(text)[:20_000], vocabulary)])) for text in sample]
+    sequences = [np.concatenate(([end], class_of[_cut(_words(text)[:20_000], vocabulary)[0]])) for text in sample]
     model = fit(sequences or [np.array([end, end])], classes)
-    held = docs.sparkSession.sparkContext.broadcast((known, class_of, room, model))
+    held = docs.sparkSession.sparkContext.broadcast((known, class_of, share, room, new, model))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -143,27 +162,36 @@ def document_scores(
                 yield from _score(frame.iloc[start : start + _DOCS_AT_ONCE])
 
     def _score(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        known, class_of, room, model = held.value
+        known, class_of, share, room, new, model = held.value
         texts = [_words(text) for text in frame["text"]]
         lengths = np.array([len(words) for words in texts])
         codes, distinct_words = pd.factorize(np.array([w for words in texts for w in words], dtype=object))
         distinct_words = distinct_words.tolist()
         doc = np.repeat(np.arange(len(texts)), lengths)
 
-        found = [known.get(w, (0, -1)) for w in distinct_words]
-        counted, leading = (np.array(part) for part in zip(*found, strict=True))
-        new = np.flatnonzero(leading < 0)
-        leading[new] = class_of[_leading([distinct_words[i] for i in new], vocabulary)]
-        seen = counted[codes]
-        hot_score = np.bincount(doc, weights=np.log10(seen + 1.0), minlength=len(texts))
+        seen = np.array([known.get(w, 0) for w in distinct_words], dtype=np.float64)[codes]
+        hot_score = np.bincount(doc, weights=np.log10(seen + 1), minlength=len(texts))
         hot_known = np.bincount(doc, weights=seen > 0, minlength=len(texts)).astype(np.int64)
 
-        after = leading[codes]
+        ids, sizes = _cut(distinct_words, vocabulary)
+        per_word = sizes[codes]
+        starts = np.cumsum(per_word) - per_word
+        moved = np.repeat((np.cumsum(sizes) - sizes)[codes] - starts, per_word)
+        ids = ids[moved + np.arange(len(moved))]
+        per_doc = np.bincount(doc, weights=per_word, minlength=len(texts)).astype(np.int64)
+        after = class_of[ids]
         before = np.empty_like(after)
         before[1:] = after[:-1]
-        before[np.cumsum(lengths) - lengths] = class_of[2]
-        logs = log_probs(model, before, after, lengths) - room[after]
-        scores = np.bincount(doc, weights=logs, minlength=len(texts)) / math.log(10)
+        before[np.cumsum(per_doc) - per_doc] = class_of[2]
+        logs, begun = (part.astype(np.float64) for part in log_probs(model, before, after, per_doc, first))
+        # That a word begins here is given; a spelled word before it has to end.
+        begins = logs[starts] - begun[starts]
+        ends = np.append(begun[starts[1:]], 0.0)
+        ends[np.cumsum(lengths) - 1] = 0.0
+        logs[starts] = 0.0
+        spelled = (new[after[starts]] + np.add.reduceat(logs + share[ids], starts) + ends) / math.log(10)
+        whole = np.where(seen > 0, np.log10(np.maximum(seen, 1)), spelled)
+        scores = np.bincount(doc, weights=(begins - room[after[starts]]) / math.log(10) + whole, minlength=len(texts))
         yield pd.DataFrame(
             {
                 "row": frame["row"].to_numpy(), "word": None, "n": None, "doc_id": frame["doc_id"].astype("Int64"),
@@ -172,13 +200,13 @@ def document_scores(
         )
         # Words outside the broadcast table are looked up by a join.
         rare = np.flatnonzero(seen == 0)
-        pairs, n = np.unique(doc[rare] * len(distinct_words) + codes[rare], return_counts=True)
-        hashes = np.zeros(len(distinct_words), dtype=np.int64)
-        hashes[new] = [_hashed(distinct_words[i]) for i in new]
+        pairs, at, n = np.unique(doc[rare] * len(distinct_words) + codes[rare], return_inverse=True, return_counts=True)
+        hashes = np.array([_hashed(w) for w in distinct_words], dtype=np.int64)
         yield pd.DataFrame(
             {
                 "row": frame["row"].to_numpy()[pairs // len(distinct_words)], "word": hashes[pairs % len(distinct_words)],
-                "n": n, "doc_id": None, "n_tokens": None, "hot_known": None, "hot_score": None, "score": None,
+                "n": n, "doc_id": None, "n_tokens": None, "hot_known": None, "hot_score": None,
+                "score": np.bincount(at, weights=spelled[rare], minlength=len(pairs)),
             }
         )
 
@@ -186,17 +214,21 @@ def document_scores(
     found = saved(rows.mapInPandas(score, _ROWS), "scored")
     cold = counts.join(F.broadcast(docs.sparkSession.createDataFrame(hot[["word"]], "word string")), "word", "left_anti")
     cold = cold.select(F.xxhash64("word").alias("word"), F.col("n").alias("seen"))
-    rare = found.where("word IS NOT NULL").select("row", "word", "n").join(cold, "word").groupBy("row")
-    rare = rare.agg(F.sum(F.col("n") * F.log10(F.col("seen") + 1)).alias("rare_score"), F.sum("n").alias("rare_known"))
-    shares = F.col("hot_score") + F.coalesce("rare_score", F.lit(0.0))
-    base = shares - F.col("n_tokens") * math.log10(tokens + distinct + 1)
+    rare = found.where("word IS NOT NULL").select("row", "word", "n", "score").join(cold, "word").groupBy("row")
+    rare = rare.agg(
+        F.sum(F.col("n") * F.log10(F.col("seen") + 1)).alias("rare_score"),
+        F.sum("n").alias("rare_known"),
+        # Counted words are not spelled.
+        F.sum(F.col("n") * F.log10("seen") - F.col("score")).alias("counted"),
+    )
+    base = F.col("hot_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * math.log10(tokens + distinct + 1)
     return found.where("word IS NULL").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("hot_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (F.col("score") + shares).alias("score"),
+        (F.col("score") + F.coalesce("counted", F.lit(0.0))).alias("score"),
     )
 
 

@@ -149,6 +149,15 @@ def test_language_model_beats_word_counts_on_held_out_text(docs, vocabulary):
     assert {r.doc_id: r.n_tokens for r in found}[301] == 1
 
 
+def test_language_model_reads_words_to_their_end(spark, docs, vocabulary):
+    unseen = spark.createDataFrame([(900, "qa"), (901, "qa" + "字漢" * 40), (902, "qa" + "漢字" * 20)], "doc_id long, text string")
+    cut = subwords._processor(vocabulary).encode([r.text for r in unseen.collect()])
+    assert len({ids[0] for ids in cut}) == 1
+    both = docs.select("doc_id", "text").union(unseen)
+    found = collected(document_scores(both, F.col("doc_id") < 900, vocabulary, classes=64), "score")
+    assert found[900][0] > found[902][0] > found[901][0]
+
+
 def test_every_place_is_scored_once():
     lengths = np.array([1, 5, attention.WIDTH, attention.WIDTH + 1, 100])
     at, scored = attention.windows(lengths)
