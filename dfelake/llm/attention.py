@@ -9,6 +9,7 @@ window where it has the most context.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -60,51 +61,70 @@ def new_model(pairs: np.ndarray, size: int = 16, seed: int = 5) -> dict[str, np.
     return {name: part.astype(np.float32) for name, part in model.items()}
 
 
+def _by_class(ids: np.ndarray, slopes: np.ndarray, classes: int) -> np.ndarray:
+    """Sums of the rows of ``slopes`` by class."""
+    order = np.argsort(ids, kind="stable")
+    found, starts = np.unique(ids[order], return_index=True)
+    sums = np.zeros((classes, slopes.shape[1]), dtype=np.float32)
+    sums[found] = np.add.reduceat(slopes[order], starts)
+    return sums
+
+
 def _gradients(model: dict[str, np.ndarray], ids: np.ndarray, after: np.ndarray, scored: np.ndarray) -> dict:
     classes, size = model["query"].shape
     weights, gathered = _attend(model, ids)
-    wrong = _softmax(model["table"][ids] + gathered @ model["out"])
-    np.subtract.at(wrong.reshape(-1, classes), (np.arange(after.size), after.ravel()), 1.0)
-    wrong *= scored[..., None] / max(1, scored.sum())
-    flat, last = wrong.reshape(-1, classes), np.eye(classes, dtype=np.float32)[ids.ravel()]
-    to_gathered = wrong @ model["out"].T
+    last, drawn, wanted = ids[scored], gathered[scored], after[scored]
+    wrong = _softmax(model["table"][last] + drawn @ model["out"])
+    wrong[np.arange(len(wanted)), wanted] -= 1.0
+    wrong /= len(wanted)
+    to_gathered = np.zeros_like(gathered)
+    to_gathered[scored] = wrong @ model["out"].T
     to_weights = to_gathered @ model["value"][ids].transpose(0, 2, 1)
     to_scores = weights * (to_weights - (to_weights * weights).sum(axis=-1, keepdims=True))
+    read = (
+        weights.transpose(0, 2, 1) @ to_gathered,
+        to_scores @ model["key"][ids],
+        to_scores.transpose(0, 2, 1) @ model["query"][ids],
+    )
+    value, query, key = np.split(_by_class(ids.ravel(), np.concatenate(read, axis=2).reshape(-1, 3 * size), classes), 3, axis=1)
     return {
-        "table": last.T @ flat,
-        "out": gathered.reshape(-1, size).T @ flat,
-        "value": last.T @ (weights.transpose(0, 2, 1) @ to_gathered).reshape(-1, size),
-        "query": last.T @ (to_scores @ model["key"][ids]).reshape(-1, size),
-        "key": last.T @ (to_scores.transpose(0, 2, 1) @ model["query"][ids]).reshape(-1, size),
+        "table": _by_class(last, wrong, classes),
+        "out": drawn.T @ wrong,
+        "value": value,
+        "query": query,
+        "key": key,
         "distance": to_scores.sum(axis=0) * np.tri(WIDTH, dtype=np.float32),
     }
 
 
-def fit(sequences: list[np.ndarray], classes: int, steps: int = 400, batch: int = 64, seed: int = 5) -> dict:
-    """Train on class sequences, each of which starts with the class that stands before a text."""
-    flat = np.concatenate(sequences)
-    lengths = np.array([len(s) - 1 for s in sequences])
-    pairs = np.zeros((classes, classes))
-    for sequence in sequences:
-        np.add.at(pairs, (sequence[:-1], sequence[1:]), 1.0)
-    model = new_model(pairs, seed=seed)
-    at, scored = windows(lengths)
-    # Each sequence has one more token than places to predict from.
-    at = at + np.searchsorted(np.cumsum(lengths), at, side="right")
-    random = np.random.default_rng(seed)
+def trained(
+    model: dict[str, np.ndarray], texts: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 64, seed: int = 5
+) -> tuple[dict[str, np.ndarray], int]:
+    """The model after one pass over every place of the texts, and the number of places.
+
+    ``texts`` gives the classes of some whole texts, one after another, and
+    their lengths. Each text ends with the class that stands before a text.
+    """
+    random, places, step = np.random.default_rng(seed), 0, 0
+    model = {name: part.copy() for name, part in model.items()}
     mean = {name: np.zeros_like(part) for name, part in model.items()}
     square = {name: np.zeros_like(part) for name, part in model.items()}
-    for step in range(1, steps + 1):
-        chosen = random.integers(0, len(at), batch)
-        places = at[chosen]
-        found = _gradients(model, flat[places], flat[places + 1], scored[chosen].astype(np.float32))
-        rate = 0.01 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for name, slope in found.items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope * slope - square[name])
-            fair = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8
-            model[name] -= np.float32(rate) * (mean[name] / (1 - 0.9**step) / fair).astype(np.float32)
-    return model
+    for after, lengths in texts:
+        before = np.roll(after, 1)
+        at, scored = windows(lengths)
+        order = random.permutation(len(at))
+        places += len(after)
+        for start in range(0, len(at), batch):
+            step += 1
+            chosen = order[start : start + batch]
+            found = _gradients(model, before[at[chosen]], after[at[chosen]], scored[chosen])
+            rate = 0.01 / np.sqrt(1 + step / 100)
+            for name, slope in found.items():
+                mean[name] += 0.1 * (slope - mean[name])
+                square[name] += 0.01 * (slope * slope - square[name])
+                fair = np.sqrt(square[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8)
+                model[name] -= np.float32(rate / (1 - 0.9**step)) * mean[name] / fair
+    return model, places
 
 
 def log_probs(

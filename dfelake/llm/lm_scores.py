@@ -9,7 +9,11 @@ spelled: each of its subwords counts, and that it ends after the last.
 Beside it stands a base score from word counts alone, which gives every
 unknown word the same probability.
 
-Word counts cover all training documents. The most frequent words, a fixed
+All training documents are learned from, to their end. Tasks count which
+class follows which, then train on their own share of the texts; the model
+is the mean of theirs. No text leaves the tasks.
+
+Word counts cover all training documents too. The most frequent words, a fixed
 number, are looked up in a broadcast table; all others are counted and
 looked up by joins.
 """
@@ -28,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dfelake.functions.shipping import ship_by_value
-from dfelake.llm.attention import fit, log_probs
+from dfelake.llm.attention import log_probs, new_model, trained
 from dfelake.llm.common import saved
 from dfelake.llm.subwords import _processor
 
@@ -115,19 +119,68 @@ def classes_of(counts: np.ndarray, classes: int) -> np.ndarray:
     return found
 
 
+def _sequences(frames: Iterator[pd.DataFrame], kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Classes of some texts, one after another, and the texts' lengths."""
+    for frame in frames:
+        for start in range(0, len(frame), _DOCS_AT_ONCE):
+            texts = frame["classes"].iloc[start : start + _DOCS_AT_ONCE].tolist()
+            yield np.frombuffer(b"".join(texts), dtype=kind).astype(np.int64), np.array([len(t) for t in texts]) // kind.itemsize
+
+
+def learned_model(texts: DataFrame, class_of: np.ndarray, classes: int, vocabulary: bytes) -> dict[str, np.ndarray]:
+    """An attention model trained on every place of ``texts``. Only sums of a fixed size reach the driver."""
+    context, kind = texts.sparkSession.sparkContext, np.min_scalar_type(classes - 1)
+    held = context.broadcast(class_of)
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), _DOCS_AT_ONCE):
+                words = [_words(text) for text in frame["text"].iloc[start : start + _DOCS_AT_ONCE]]
+                codes, distinct = pd.factorize(np.array([w for text in words for w in text], dtype=object))
+                ids, sizes = _cut(distinct.tolist(), vocabulary)
+                cuts = np.split(held.value[ids].astype(kind), np.cumsum(sizes)[:-1])
+                cuts, at = [part.tobytes() for part in cuts], np.cumsum([0] + [len(text) for text in words])
+                codes = codes.tolist()
+                yield pd.DataFrame({"classes": [b"".join([cuts[c] for c in codes[a:b]]) for a, b in zip(at, at[1:])]})
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(classes * classes, dtype=np.int64)
+        for after, _ in _sequences(frames, kind):
+            # Each text ends with the class that stands before the next.
+            sums += np.bincount(np.roll(after, 1) * classes + after, minlength=len(sums))
+        yield pd.DataFrame({"place": np.flatnonzero(sums), "n": sums[sums > 0]})
+
+    sequences = saved(texts.select(F.col("text").cast("string").alias("text")).mapInPandas(cut, "classes binary"), "sequences")
+    found = sequences.mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    pairs = np.zeros(classes * classes)
+    pairs[found["place"].to_numpy(dtype=np.int64)] = found["n"]
+    model = new_model(pairs.reshape(classes, classes))
+    begun = context.broadcast(model)
+
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, places = trained(begun.value, _sequences(frames, kind))
+        if places:
+            values = np.concatenate([part.ravel() for part in model.values()]).astype(np.float64)
+            yield pd.DataFrame({"place": np.arange(len(values)), "value": values * places, "n": places})
+
+    means = sequences.mapInPandas(learn, "place int, value double, n long").groupBy("place")
+    means = means.agg((F.sum("value") / F.sum("n")).alias("value")).toArrow().to_pandas().sort_values("place")
+    if means.empty:
+        return model
+    parts = np.split(means["value"].to_numpy(dtype=np.float32), np.cumsum([part.size for part in model.values()])[:-1])
+    return {name: part.reshape(model[name].shape) for name, part in zip(model, parts, strict=True)}
+
+
 def document_scores(
     docs: DataFrame,
     training: Column,
     vocabulary: bytes,
     classes: int = 192,
-    training_docs: int = 1000,
     hot_words: int = 200_000,
 ) -> DataFrame:
     """Log10 probability of every document, under the model and under word counts alone.
 
-    Rows for which ``training`` holds are learned from; NULL is false. All
-    of them are counted, and ``training_docs``, chosen by a hash of the id,
-    train the attention.
+    Rows for which ``training`` holds are learned from; NULL is false.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known``
     (tokens among the training tokens), ``train_tokens``, ``base_score``
@@ -150,10 +203,7 @@ def document_scores(
     once = np.bincount(class_of[:size], weights=sums[1, :size]) + 1
     room = np.log(np.bincount(class_of[:size], weights=sums[0, :size]) + once)
     new = np.log(once)
-    sample = learned.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).toArrow().to_pandas()["text"]
-    end = class_of[2]
-    sequences = [np.concatenate(([end], class_of[_cut(_words(text)[:20_000], vocabulary)[0]])) for text in sample]
-    model = fit(sequences or [np.array([end, end])], classes)
+    model = learned_model(learned, class_of, classes, vocabulary)
     held = docs.sparkSession.sparkContext.broadcast((known, class_of, share, room, new, model))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -142,7 +142,7 @@ def test_chunked_encoding_equals_the_library_and_decodes(docs, vocabulary):
 
 
 def test_language_model_beats_word_counts_on_held_out_text(docs, vocabulary):
-    found = document_scores(docs, F.col("doc_id") % 5 != 0, vocabulary, classes=64, training_docs=100, hot_words=20).collect()
+    found = document_scores(docs, F.col("doc_id") % 5 != 0, vocabulary, classes=64, hot_words=20).collect()
     assert len(found) == docs.count()
     held = [r for r in found if r.doc_id % 5 == 0 and r.doc_id < 120]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
@@ -158,6 +158,15 @@ def test_language_model_reads_words_to_their_end(spark, docs, vocabulary):
     assert found[900][0] > found[902][0] > found[901][0]
 
 
+def test_language_model_learns_from_the_end_of_long_texts(spark, vocabulary):
+    late = "one two " * 10_500 + "three four " * 2000
+    rows = [(1, late), (2, "three four " * 50), (3, "four four three three " * 25)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = collected(document_scores(texts, F.col("doc_id") == 1, vocabulary, classes=64), "score", "base_score")
+    assert found[2][1] == pytest.approx(found[3][1])
+    assert found[2][0] > found[3][0] + 50
+
+
 def test_every_place_is_scored_once():
     lengths = np.array([1, 5, attention.WIDTH, attention.WIDTH + 1, 100])
     at, scored = attention.windows(lengths)
