@@ -4,8 +4,9 @@ The model is an n-gram model over words with interpolated modified
 Kneser-Ney smoothing. Its counts come from documents labelled as good, and
 are joined in Spark to give each n-gram's probability and each context's
 back-off weight. Text that reads like none of the trusted text is
-perplexing; a text that repeats a few words is too easy. Both are
-rejected, at quantiles of the trusted documents of the same language.
+perplexing. A text that repeats a few words need not be, so the variety of
+its words is judged beside it. Both are limited at quantiles of the trusted
+documents of the same language.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from dfelake.llm.common import saved, whole_text
 #: Stands before a document's first word. No word holds white space.
 START = " "
 _TURN = 21
+_BLOCK = 200
 
 
 def _key(words: list[Column]) -> Column:
@@ -148,16 +150,21 @@ def train(texts: DataFrame, order: int) -> dict:
 
 
 def with_word_scores(docs: DataFrame, model: dict) -> DataFrame:
-    """Add ``words`` (long) and ``log10_prob`` (double, of the whole text)."""
+    """Add ``words``, ``distinct_words`` (long) and ``log10_prob`` (double, of the whole text).
+
+    Distinct words are counted anew every 200 words, so long texts are not taken for repetitive.
+    """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<words: long, log10_prob: double>")
+    @F.pandas_udf("struct<words: long, distinct_words: long, log10_prob: double>")
     def scored(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
             words = [w for w in (text or "").translate(_SPACES).split(" ") if w]
-            found.append((len(words), float(log10_probs(held.value, words).sum(dtype=np.float64)) if words else 0.0))
-        return pd.DataFrame(found, columns=["words", "log10_prob"])
+            log10_prob = float(log10_probs(held.value, words).sum(dtype=np.float64)) if words else 0.0
+            distinct = sum(len(set(words[i : i + _BLOCK])) for i in range(0, len(words), _BLOCK))
+            found.append((len(words), distinct, log10_prob))
+        return pd.DataFrame(found, columns=["words", "distinct_words", "log10_prob"])
 
     return docs.withColumn("_scored", scored(F.col("text").cast("string"))).select("*", "_scored.*").drop("_scored")
 
@@ -167,6 +174,11 @@ def _perplexity(usual: Column, prior_words: int) -> Column:
     return (-F.col("log10_prob") + usual * prior_words) / (F.col("words") + prior_words)
 
 
+def _variety(prior_words: int) -> Column:
+    """Share of distinct words, as if with ``prior_words`` more, all distinct, which spares short texts."""
+    return (F.col("distinct_words") + prior_words) / (F.col("words") + prior_words)
+
+
 def with_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -174,43 +186,54 @@ def with_quality(
     most_trusted: int = 2000,
     quantile: float = 0.998,
     margin: float = 0.1,
+    variety_margin: float = 0.05,
     prior_words: int = 20,
     min_language: int = 20,
 ) -> DataFrame:
-    """Judge every document by its perplexity under a model of trusted text.
+    """Judge every document by its perplexity under a model of trusted text, and by the variety of its words.
 
     ``labels`` (doc_id, quality, toxic) names trusted documents. At most
     ``most_trusted`` of one half train the model. The other half sets the
     limits: for each language with ``min_language`` of them (the 1000 most
     frequent at most), the ``quantile`` of their log10 perplexity plus
-    ``margin``. Other languages, NULL included, share one limit.
+    ``margin``, and as low a quantile of their variety less
+    ``variety_margin``. Other languages, NULL included, share their limits.
 
     Returns the columns of ``docs`` plus ``words``, ``perplexity``,
-    ``limit`` (both log10) and ``kept``. A document without words, NULL and
+    ``limit`` (both log10), ``variety``, ``least_variety`` and ``kept``. A document without words, NULL and
     empty texts included, has the usual perplexity and is kept. Without
     trusted documents nothing is rejected. An empty table gives no rows.
     """
     model = train(trusted_sample(docs, labels, most_trusted), order)
-    own = [c for c in docs.columns if c not in ("words", "perplexity", "limit", "kept")]
+    added = ("words", "perplexity", "limit", "variety", "least_variety", "kept")
+    own = [c for c in docs.columns if c not in added]
     held = docs.join(trusted_ids(labels, held_out=True), "doc_id", "left_semi").select("lang", "text")
-    held = saved(with_word_scores(held, model).where("words > 0").select("lang", "words", "log10_prob"), "held_out")
+    held = saved(with_word_scores(held, model).where("words > 0").select("lang", "words", "distinct_words", "log10_prob"), "held_out")
 
     plain = _perplexity(F.lit(0.0), 0)
     every = held.agg(F.percentile_approx(plain, 0.5).alias("usual")).first().usual
     if every is None:
-        every, above = 0.0, float("inf")
+        every, above, below = 0.0, float("inf"), float("-inf")
     else:
-        above = held.agg(F.percentile_approx(_perplexity(F.lit(every), prior_words), quantile)).first()[0]
+        above = F.percentile_approx(_perplexity(F.lit(every), prior_words), quantile)
+        above, below = held.agg(above, F.percentile_approx(_variety(prior_words), 1 - quantile)).first()
     usual = held.groupBy("lang").agg(F.percentile_approx(plain, 0.5).alias("usual"), F.count(F.lit(1)).alias("n"))
     usual = usual.where((F.col("n") >= min_language) & F.col("lang").isNotNull()).orderBy(F.desc("n"), "lang").limit(1000)
     limits = held.join(F.broadcast(usual), "lang").groupBy("lang", "usual")
-    limits = limits.agg(F.percentile_approx(_perplexity(F.col("usual"), prior_words), quantile).alias("limit"))
+    limits = limits.agg(
+        F.percentile_approx(_perplexity(F.col("usual"), prior_words), quantile).alias("limit"),
+        F.percentile_approx(_variety(prior_words), 1 - quantile).alias("least_variety"),
+    )
     limits = saved(limits, "limits")
 
     scored = with_word_scores(docs.select(*own), model).join(F.broadcast(limits), "lang", "left")
     usual, limit = F.coalesce("usual", F.lit(every)), F.coalesce("limit", F.lit(above)) + margin
-    scored = scored.withColumns({"perplexity": _perplexity(usual, prior_words), "limit": limit})
-    return scored.select(*own, "words", "perplexity", "limit", (F.col("perplexity") <= F.col("limit")).alias("kept"))
+    least = F.coalesce("least_variety", F.lit(below)) - variety_margin
+    scored = scored.withColumns(
+        {"perplexity": _perplexity(usual, prior_words), "limit": limit, "variety": _variety(prior_words), "least_variety": least}
+    )
+    kept = (F.col("perplexity") <= F.col("limit")) & (F.col("variety") >= F.col("least_variety"))
+    return scored.select(*own, *added[:-1], kept.alias("kept"))
 
 
 _SPACES = {ord(c): " " for c in "\t\n\v\f\r"}

@@ -129,6 +129,21 @@ def test_quality_rejects_text_unlike_the_trusted(spark, docs):
     assert sum(kept[i][0] for i in range(120)) >= 118 and kept[300][0] and kept[301][0]
 
 
+def test_quality_rejects_repeated_words_but_keeps_short_texts(spark, docs):
+    word = docs.where("doc_id = 1").first().text.split()[0]
+    more = [(900, f"{word} " * 400, "en", "s0", 1, "x"), (901, word, "en", "s0", 1, "x"), (902, f"{word} {word}", "en", "s0", 1, "x")]
+    # Made-up trusted texts in which the word is common but seldom repeated at once.
+    rng = random.Random(4)
+    others = [w for w in docs.where("doc_id = 2").first().text.split() if w != word]
+    texts = [" ".join(w for _ in range(30) for w in (word, rng.choice(others), rng.choice(others))) for _ in range(150)]
+    more += [(1000 + i, text + f" {word} {word}" * (i % 2), "en", "s0", 1, "x") for i, text in enumerate(texts)]
+    both = spark.createDataFrame(more, SCHEMA)
+    labels = both.where("doc_id >= 1000").select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    kept = collected(with_quality(both, labels), "kept")
+    assert kept[901][0] and kept[902][0] and sum(kept[1000 + i][0] for i in range(150)) >= 148
+    assert not kept[900][0]
+
+
 @pytest.fixture(scope="module")
 def vocabulary(spark):
     return subwords.read_vocabulary(spark, f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
