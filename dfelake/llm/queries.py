@@ -12,7 +12,9 @@ from dfelake.llm.exact_dedup import exact_copies
 from dfelake.llm.line_dedup import without_repeated_lines
 from dfelake.llm.lm_scores import document_scores
 from dfelake.llm.mixing import mixed_to_targets
+from dfelake.llm.packing import packed, token_pieces
 from dfelake.llm.quality import with_quality
+from dfelake.llm.resampling import resampled
 from dfelake.llm.sharding import interleaved_shards
 from dfelake.llm.simhash import near_copies
 from dfelake.llm.subwords import decoded, encoded, read_vocabulary
@@ -22,6 +24,8 @@ from dfelake.sources.tables import read_table
 SHARDS = 8
 SHINGLE_WORDS = 3
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+SEQUENCE_TOKENS = 2048
+RESAMPLED_PERCENT = 10
 
 
 def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +120,24 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def word_tokenizer(spark: SparkSession, path: str | None = None) -> str:
+    """The tokenizer file at ``path``, by default the lower-casing one in the folder that TOKENIZER_DIR names."""
+    path = path or f"file://{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return bytes(spark.read.format("binaryFile").load(path).select("content").first().content).decode()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in as few training sequences as possible."""
+    pieces = token_pieces(read_table(spark, folder, "documents"), word_tokenizer(spark), SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packed(checked, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def documents_like_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn in favour of those whose words resemble the benchmark texts."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampled(docs, target, RESAMPLED_PERCENT)
