@@ -67,8 +67,9 @@ def domain_posteriors(docs: DataFrame, weights: DataFrame, priors: list[float],
     Neighbouring words are not independent, so a text speaks with the
     weight of at most ``evidence`` words, which keeps mixed texts mixed.
     """
-    text = whole_text()
-    words = docs.select(*_text_key(text), F.posexplode(_words(text)).alias("_at", "word"))
+    # The keys come first: beside the explode they would be worked out anew for every word.
+    texts = docs.select(whole_text().alias("_text")).select("_text", *_text_key(F.col("_text")))
+    words = texts.select("_hash", "_bytes", F.posexplode(_words(F.col("_text"))).alias("_at", "word"))
     sums = [F.sum(f"w{i}").alias(f"s{i}") for i in range(len(priors))]
     scored = (
         words.join(F.broadcast(weights), "word", "left")

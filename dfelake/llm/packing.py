@@ -16,12 +16,18 @@ that the layout holds for its number.
 
 from __future__ import annotations
 
+import struct
 import sys
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import compress, islice
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,33 +35,94 @@ from tokenizers import Tokenizer
 from dfelake.functions.shipping import ship_by_value
 from dfelake.llm.common import saved, whole_text
 
-#: Words whose ids a worker remembers, and the longest such word.
-KNOWN_WORDS, KNOWN_CHARS = 1 << 18, 40
+#: Words whose ids a worker remembers, and the characters that it encodes at once.
+KNOWN_WORDS, CHARS_AT_ONCE = 1 << 18, 1 << 22
 
 # ------------------------------------------------------------ tokens
 
-#: What a Python worker has loaded, by tokenizer file.
-_loaded: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
 
-def token_ids(text: str, tokenizer_json: str) -> bytes:
-    """Ids of the whole text, as little-endian unsigned 32-bit numbers.
+#: Byte-level models write each byte as a letter: visible Latin-1 characters as they are, the others from U+0100 up.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: chr(0x100 + i) for i, byte in enumerate(_HIDDEN)}
+
+
+def _binary(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordEncoder:
+    """Encodes texts by their distinct words and remembers the ids of words.
 
-    No token of the tokenizer may reach over a space or line feed, so the
-    text is taken apart there and each word is encoded once per worker.
+    For tokenizers that read a text in lower case, drop white space, and
+    give runs of letters and runs of punctuation tokens of their own; others
+    raise ValueError.
     """
-    if tokenizer_json not in _loaded:
-        _loaded[tokenizer_json] = Tokenizer.from_str(tokenizer_json), {}
-    tokenizer, known = _loaded[tokenizer_json]
-    words = text.replace("\n", " ").split(" ")
-    new = list({word for word in words if word not in known})
-    codes = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False)]
-    found = dict(zip(new, codes, strict=True))
-    ids = b"".join([known[word] if word in known else found[word] for word in words])
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    known.update((word, code) for word, code in found.items() if len(word) <= KNOWN_CHARS)
-    return ids
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.known: dict[str, bytes] = {}
+        trial = "One  moRe.\nÉTÉ,"
+        if self.encoded(trial) != self.texts([trial])[0]:
+            raise ValueError("the tokenizer does not take texts apart at words")
+
+    def encoded(self, text: str) -> bytes:
+        return _binary(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def letters(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case runs of letters.
+
+        All that is left to do before the tokenizer's model is to write
+        bytes as letters, which is done here for all words at once.
+        """
+        plain = " ".join(words).encode().decode("latin-1").translate(BYTE_LETTERS).split(BYTE_LETTERS[0x20]) if words else []
+        model, known = self.tokenizer.model, self.known
+        new = {word: _binary([token.id for token in model.tokenize(word)]) for word in set(plain) if word not in known}
+        found = [new.get(word) or known[word] for word in plain]
+        # The first words seen are mostly the common ones, so they stay.
+        known.update(islice(new.items(), KNOWN_WORDS - len(known)))
+        return found
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words; a comma or full stop behind a word has ids of its own."""
+        bare = [word[:-1] if word[-1:] in (",", ".") else word for word in words]
+        lowered = normalize("NFC", " ".join(bare)).lower().split(" ")
+        # Greek words with a capital sigma, which has two lower-case forms, are left to the tokenizer.
+        plain = [word.isalpha() and low.isalpha() and "\u03a3" not in word for word, low in zip(bare, lowered, strict=True)]
+        ids = iter(self.letters(list(compress(lowered, plain))))
+        marks = {mark: self.encoded(mark) for mark in (",", ".")}
+        return [
+            (next(ids) + marks.get(word[-1], b"") if simple else self.encoded(word)) if word else b""
+            for word, simple in zip(words, plain, strict=True)
+        ]
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, as little-endian unsigned 32-bit numbers."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        ids = pa.array(self.words(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        # The ids of all texts lie one behind the other; these are the borders.
+        _, borders, content = ids.buffers()
+        ends = np.frombuffer(borders, np.int64, len(ids) + 1)[split.offsets.to_numpy()]
+        held = memoryview(content or b"")
+        return [bytes(held[start:end]) for start, end in zip(ends, ends[1:])]
+
+
+def in_groups(texts: Iterable[str], chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
+    """Consecutive texts of about ``chars`` characters together, which bounds a worker's memory."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= chars:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+#: What a Python worker has loaded, by tokenizer file.
+_encoders: dict[str, WordEncoder] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -70,7 +137,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([token_ids(text, tokenizer_json) + end for text in texts], dtype=object)
+        if tokenizer_json not in _encoders:
+            _encoders[tokenizer_json] = WordEncoder(tokenizer_json)
+        encoder = _encoders[tokenizer_json]
+        return pd.Series([ids + end for group in in_groups(texts) for ids in encoder.texts(group)], dtype=object)
 
     width = 4 * capacity
     starts = F.sequence(F.lit(0), F.octet_length("ids") - 1, F.lit(width))

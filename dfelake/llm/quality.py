@@ -26,6 +26,8 @@ from dfelake.llm.common import saved, whole_text
 START = " "
 _TURN = 21
 _BLOCK = 200
+#: Limits of so many languages are broadcast.
+FEW_LANGUAGES = 10_000
 
 
 def _key(words: list[Column]) -> Column:
@@ -194,8 +196,7 @@ def with_quality(
 
     ``labels`` (doc_id, quality, toxic) names trusted documents. At most
     ``most_trusted`` of one half train the model. The other half sets the
-    limits: for each language with ``min_language`` of them (the 1000 most
-    frequent at most), the ``quantile`` of their log10 perplexity plus
+    limits: for each language with ``min_language`` of them, the ``quantile`` of their log10 perplexity plus
     ``margin``, and as low a quantile of their variety less
     ``variety_margin``. Other languages, NULL included, share their limits.
 
@@ -208,7 +209,9 @@ def with_quality(
     added = ("words", "perplexity", "limit", "variety", "least_variety", "kept")
     own = [c for c in docs.columns if c not in added]
     held = docs.join(trusted_ids(labels, held_out=True), "doc_id", "left_semi").select("lang", "text")
-    held = saved(with_word_scores(held, model).where("words > 0").select("lang", "words", "distinct_words", "log10_prob"), "held_out")
+    held = with_word_scores(held, model).select("lang", "words", "distinct_words", "log10_prob")
+    # Filtered after it is written: below the join the filter would score all documents once more.
+    held = saved(held, "held_out").where("words > 0")
 
     plain = _perplexity(F.lit(0.0), 0)
     every = held.agg(F.percentile_approx(plain, 0.5).alias("usual")).first().usual
@@ -218,15 +221,17 @@ def with_quality(
         above = F.percentile_approx(_perplexity(F.lit(every), prior_words), quantile)
         above, below = held.agg(above, F.percentile_approx(_variety(prior_words), 1 - quantile)).first()
     usual = held.groupBy("lang").agg(F.percentile_approx(plain, 0.5).alias("usual"), F.count(F.lit(1)).alias("n"))
-    usual = usual.where((F.col("n") >= min_language) & F.col("lang").isNotNull()).orderBy(F.desc("n"), "lang").limit(1000)
-    limits = held.join(F.broadcast(usual), "lang").groupBy("lang", "usual")
+    usual = usual.where((F.col("n") >= min_language) & F.col("lang").isNotNull())
+    limits = held.join(usual, "lang").groupBy("lang", "usual")
     limits = limits.agg(
         F.percentile_approx(_perplexity(F.col("usual"), prior_words), quantile).alias("limit"),
         F.percentile_approx(_variety(prior_words), 1 - quantile).alias("least_variety"),
     )
     limits = saved(limits, "limits")
+    if limits.count() <= FEW_LANGUAGES:
+        limits = F.broadcast(limits)
 
-    scored = with_word_scores(docs.select(*own), model).join(F.broadcast(limits), "lang", "left")
+    scored = with_word_scores(docs.select(*own), model).join(limits, "lang", "left")
     usual, limit = F.coalesce("usual", F.lit(every)), F.coalesce("limit", F.lit(above)) + margin
     least = F.coalesce("least_variety", F.lit(below)) - variety_margin
     scored = scored.withColumns(

@@ -6,7 +6,10 @@ this cut. A giant document is split into chunks, and a max-plus scan joins
 them: each chunk yields a matrix with the best score from every way of
 entering it to every way of leaving it, where a way is how far the last
 piece before the border reaches across. The matrices are combined, which
-gives the best way over each border, and then each chunk is cut by itself.
+gives the best score before each chunk. With it every chunk finds the entry
+that each of its exits leads back to, the way over all borders follows from
+the text's end, and then each chunk is cut by itself. Of equally good cuts
+the library's is taken, whatever the size of the chunks.
 
 The vocabulary's pieces are ordered by how common they are. Their scores
 follow Zipf's law, the logarithm of the rank, in sixteenths, so that sums
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,16 +104,38 @@ def transfer_matrix(text: str, size: int, vocabulary: bytes) -> np.ndarray:
     return best[size:].T
 
 
-def best_reaches(matrices: list[np.ndarray]) -> list[int]:
-    """How far the best cut reaches across each border, from the text's start to its end."""
+def entry_scores(matrices: list[np.ndarray]) -> list[np.ndarray]:
+    """For each chunk the best score of the text before it, by how far that reaches into the chunk."""
     forward = [np.full(len(matrices[0]), -np.inf)]
     forward[0][0] = 0.0
-    for matrix in matrices:
+    for matrix in matrices[:-1]:
         forward.append((forward[-1][:, None] + matrix).max(axis=0))
-    reaches = [0]
-    for matrix, before in zip(reversed(matrices), reversed(forward[:-1]), strict=True):
-        reaches.append(int(np.argmax(before + matrix[:, reaches[-1]])))
-    return reaches[::-1]
+    return forward
+
+
+def entries(text: str, size: int, before: np.ndarray, vocabulary: bytes) -> np.ndarray:
+    """The entry that each exit of a chunk leads back to; of equal scores the piece that starts first wins."""
+    pieces = _pieces(vocabulary)
+    longest = pieces[2]
+    best = np.full(size + longest, -np.inf)
+    best[: len(before)] = before
+    # Places that the text before the chunk reaches are entries, unless a piece within the chunk does better.
+    entry = np.arange(size + longest)
+    for at in range(size):
+        if best[at] == -np.inf:
+            continue
+        for length, score in _steps(text, at, pieces):
+            if best[at] + score > best[at + length]:
+                best[at + length], entry[at + length] = best[at] + score, entry[at]
+    return entry[size:]
+
+
+def border_reaches(exits: list[np.ndarray]) -> list[int]:
+    """How far the best cut reaches across each border, found from the text's end to its start."""
+    found = [0]
+    for entry in reversed(exits):
+        found.append(int(entry[found[-1]]))
+    return found[::-1]
 
 
 def cut_chunk(text: str, start: int, end: int, vocabulary: bytes) -> list[int]:
@@ -140,21 +166,34 @@ def _giants(docs: DataFrame, vocabulary: bytes, chunk_chars: int) -> DataFrame:
     # The library puts a space before the text and writes spaces as a letter of their own.
     written = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
     texts = docs.groupBy("_key").agg(F.first("text").alias("text")).select("_key", written.alias("text"))
-    starts = F.sequence(F.lit(0), F.char_length("text") - 1, F.lit(chunk_chars))
-    chunks = texts.select("_key", "text", F.posexplode(starts).alias("chunk", "start"))
-    size = F.least(F.lit(chunk_chars), F.char_length("text") - F.col("start")).alias("size")
-    part = F.substring("text", F.col("start") + 1, F.lit(chunk_chars + reach)).alias("text")
-    chunks = saved(chunks.select("_key", "chunk", size, part).repartition("_key", "chunk"), "chunks")
+
+    @F.pandas_udf("array<struct<size: int, text: string>>")
+    def chunked(texts: pd.Series) -> pd.Series:
+        parts = [[(min(chunk_chars, len(t) - i), t[i : i + chunk_chars + reach]) for i in range(0, len(t), chunk_chars)] for t in texts]
+        return pd.Series(parts, dtype=object)
+
+    chunks = texts.select("_key", F.posexplode(chunked("text")).alias("chunk", "part")).select("_key", "chunk", "part.*")
+    chunks = saved(chunks.repartition("_key", "chunk"), "chunks")
 
     @F.pandas_udf("binary")
     def matrix(texts: pd.Series, sizes: pd.Series) -> pd.Series:
         found = [transfer_matrix(t, n, vocabulary).tobytes() for t, n in zip(texts, sizes, strict=True)]
         return pd.Series(found, dtype=object)
 
+    def forward(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("chunk")
+        scores = entry_scores([np.frombuffer(m).reshape(reach, reach) for m in frame["matrix"]])
+        return frame[["_key", "chunk"]].assign(before=[s.tobytes() for s in scores])
+
+    @F.pandas_udf("binary")
+    def exits(texts: pd.Series, sizes: pd.Series, before: pd.Series) -> pd.Series:
+        rows = zip(texts, sizes, before, strict=True)
+        return pd.Series([entries(t, n, np.frombuffer(b), vocabulary).tobytes() for t, n, b in rows], dtype=object)
+
     def borders(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("chunk")
-        reaches = best_reaches([np.frombuffer(m).reshape(reach, reach) for m in frame["matrix"]])
-        return frame[["_key", "chunk"]].assign(enters=reaches[:-1], leaves=reaches[1:])
+        found = border_reaches([np.frombuffer(e, np.int64) for e in frame["exits"]])
+        return frame[["_key", "chunk"]].assign(enters=found[:-1], leaves=found[1:])
 
     @F.pandas_udf("array<int>")
     def cut(texts: pd.Series, sizes: pd.Series, enters: pd.Series, leaves: pd.Series) -> pd.Series:
@@ -162,7 +201,9 @@ def _giants(docs: DataFrame, vocabulary: bytes, chunk_chars: int) -> DataFrame:
         return pd.Series([cut_chunk(t, a, n + b, vocabulary) for t, n, a, b in rows], dtype=object)
 
     scored = chunks.select("_key", "chunk", matrix("text", "size").alias("matrix"))
-    ways = scored.groupBy("_key").applyInPandas(borders, "_key string, chunk int, enters int, leaves int")
+    before = scored.groupBy("_key").applyInPandas(forward, "_key string, chunk int, before binary")
+    led = chunks.join(before, ["_key", "chunk"]).select("_key", "chunk", exits("text", "size", "before").alias("exits"))
+    ways = led.groupBy("_key").applyInPandas(borders, "_key string, chunk int, enters int, leaves int")
     parts = chunks.join(ways, ["_key", "chunk"]).select("_key", "chunk", cut("text", "size", "enters", "leaves").alias("ids"))
     ordered = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     return parts.groupBy("_key").agg(F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
@@ -176,10 +217,13 @@ def encoded(docs: DataFrame, vocabulary: bytes, chunk_chars: int = 1 << 16) -> D
     table gives no rows.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        texts = ["" if t is None else t for t in texts]
-        return pd.Series(_processor(vocabulary).encode(texts, num_threads=1), dtype=object)
+    # Arrow arrays and one text at a time: a batch as Python strings and lists takes many times the room.
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        library = _processor(vocabulary)
+        found = [np.array(library.encode(text.as_py() or ""), np.int32) for text in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
 
     docs = docs.drop("ids").withColumn("text", F.col("text").cast("string"))
     giant = F.coalesce(F.char_length("text") > chunk_chars, F.lit(False))
@@ -192,10 +236,10 @@ def encoded(docs: DataFrame, vocabulary: bytes, chunk_chars: int = 1 << 16) -> D
 def decoded(docs: DataFrame, vocabulary: bytes, name: str = "decoded") -> DataFrame:
     """Add the text that ``ids`` stand for. It equals the encoded text unless that holds the vocabulary's space letter."""
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        lists = [[] if i is None else np.asarray(i, dtype=np.int32).tolist() for i in ids]
-        return pd.Series(_processor(vocabulary).decode(lists, num_threads=1), dtype=object)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        library = _processor(vocabulary)
+        return pa.array((library.decode(one.as_py() or []) for one in ids), pa.string())
 
     return docs.withColumn(name, decode("ids"))
 

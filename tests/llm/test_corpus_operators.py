@@ -156,6 +156,13 @@ def test_chunked_encoding_equals_the_library_and_decodes(docs, vocabulary):
         assert r.decoded == (r.text or "") and list(r.ids) == whole.encode(r.text or "")
 
 
+def test_chunks_settle_ties_like_the_library(spark, data_root, vocabulary):
+    texts = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    whole = subwords._processor(vocabulary)
+    for r in subwords.encoded(texts, vocabulary, chunk_chars=150).collect():
+        assert list(r.ids) == whole.encode(r.text or "")
+
+
 def test_language_model_beats_word_counts_on_held_out_text(docs, vocabulary):
     found = document_scores(docs, F.col("doc_id") % 5 != 0, vocabulary, classes=64, hot_words=20).collect()
     assert len(found) == docs.count()

@@ -86,6 +86,7 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         content = file.read()
     tokenizer = Tokenizer.from_str(content)
     texts = ["Plain words, and it's  fine.\n\nYES", None, "", " ", "é ́x café a\tb\x1cc", "word " * 5000, "漢字" * 300, "<|endoftext|> 12 34"]
+    texts += ["ΟΔΟΣ İstanbul Ünïcode, ǅ ﬁ ß. STRASSE\u00adn ñ ½ x² ª"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = defaultdict(list)
     for r in token_pieces(docs, content, 100).orderBy("doc_id", "piece").collect():
