@@ -41,6 +41,9 @@ STRUCTURE_TYPE = T.StructType(
 )
 
 
+_WHITE = " \t\r\n"
+
+
 def _find_info_node(names: list[str], children: list[list[int]], structured: list[bool]) -> int | None:
     """Depth-first, parent before children, same-named siblings visited together.
 
@@ -69,19 +72,23 @@ def write_element(data: bytes, wanted: int) -> str:
     """Element number ``wanted`` (from 0, in document order) as text that needs no declarations.
 
     Declared entities and default attributes are filled in. The children of
-    a refNF become its text: a JSON object of names and texts, in order.
+    a refNF become its text: a JSON object of names and texts, in order. An
+    empty det right below the element is left out.
     """
     parts: list[str] = []
     open_names: list[str] = []
     number = -1
     fields: dict[str, str] | None = None
+    item_at = 0
 
     def start(name, attrs):
-        nonlocal number, fields
+        nonlocal number, fields, item_at
         number += 1
         if not open_names and number != wanted:
             return
         open_names.append(name)
+        if len(open_names) == 2:
+            item_at = len(parts)
         if fields is None:
             parts.append("<" + name + "".join(f" {k}={quoteattr(v)}" for k, v in attrs.items()) + ">")
             if name == "refNF":
@@ -107,6 +114,9 @@ def write_element(data: bytes, wanted: int) -> str:
             fields = None
         if fields is None:
             parts.append(f"</{name}>")
+        if len(open_names) == 1 and name == "det" and parts[item_at] == "<det>":
+            if not "".join(parts[item_at + 1 : -1]).replace("&#13;", "").strip(_WHITE):
+                del parts[item_at:]
 
     parser = expat.ParserCreate("utf-8")
     parser.StartElementHandler = start
@@ -165,7 +175,9 @@ def scan_document(text: str | None) -> tuple:
     node = _find_info_node(names, children, structured)
     if node is None:
         return ("ok", root, None, False, None, None, None, None, None)
-    if doctypes or "refNF" in names:
+    # An item without attributes and child elements may be empty.
+    bare_item = any(names[c] == "det" and not structured[c] for c in children[node])
+    if doctypes or bare_item or "refNF" in names:
         return ("ok", root, None, True, names[node], ids[node], None, None, write_element(data, node))
     begin = starts[node]
     close = data.index(b">", ends[node]) + 1

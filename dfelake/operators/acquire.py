@@ -24,6 +24,8 @@ from dfelake.functions.ordering import global_position
 from dfelake.functions.shipping import ship_by_value
 
 BATCH_SIZE = 500
+#: So many superseded archive members (two numbers each) are broadcast; more are joined by a shuffle.
+FEW_MEMBERS = 1_000_000
 
 MEMBER_SCHEMA = T.StructType(
     [
@@ -237,12 +239,24 @@ def landed_batches(members: DataFrame) -> DataFrame:
     return members.select("batch_id").distinct()
 
 
+def superseded_members(manifest: DataFrame) -> DataFrame:
+    """Members whose name comes again in a later batch, or later in the same archive; contents are not read."""
+    last = manifest.groupBy("file_name").agg(F.max(F.struct("batch_id", "member_pos")).alias("last"), F.count(F.lit(1)).alias("n"))
+    again = manifest.join(last.where("n > 1"), "file_name")
+    return again.where(F.struct("batch_id", "member_pos") < F.col("last")).select("batch_id", "member_pos")
+
+
 def land_documents(members: DataFrame) -> DataFrame:
-    """One row per file name: the member of the highest batch, later in its archive on a tie."""
-    best = members.groupBy("file_name").agg(
-        F.max_by(F.struct("batch_id", "content"), F.struct("batch_id", "member_pos")).alias("w")
-    )
-    return best.select("file_name", F.col("w.batch_id").alias("batch_id"), F.col("w.content").alias("content"))
+    """One row per file name: the member of the highest batch, later in its archive on a tie.
+
+    ``members`` should be stored rows, so that archives are unpacked once.
+    Names and places alone decide which members lose. As few do, contents
+    stay where they are and are not shuffled.
+    """
+    lost = superseded_members(members.select("file_name", "batch_id", "member_pos"))
+    if lost.count() <= FEW_MEMBERS:
+        lost = F.broadcast(lost)
+    return members.join(lost, ["batch_id", "member_pos"], "left_anti").select("file_name", "batch_id", "content")
 
 
 def batch_keys_of(responses: DataFrame, batches: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ request batch) and fiscal_documents (landed files).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dfelake import session
 from dfelake.functions.columns import base_name
 from dfelake.operators import acquire as Q
+from dfelake.steps import exists, finished, once, replies_once
 from dfelake.sources.tables import read_table
 
 
@@ -21,13 +24,10 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ledger_at(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger keys stored at ``path``; a missing ledger is empty, an unreadable one raises."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    """Ledger keys stored at ``path``, one folder per run; a missing ledger is empty, an unreadable one raises."""
+    if not exists(spark, path):
         return spark.createDataFrame([], "access_key string")
-    return spark.read.parquet(path).select("access_key")
+    return spark.read.option("recursiveFileLookup", "true").parquet(path).select("access_key")
 
 
 def requested(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,10 +66,15 @@ def explode_archives(spark: SparkSession, folder: str) -> DataFrame:
     return members(spark, folder).select("batch_id", "member", "file_name", "content")
 
 
+def _stored_members(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The unpacked archives, written once for all that is read from them."""
+    return once(spark, f"{root}/members", lambda: members(spark, folder))
+
+
 def land_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Land the unpacked documents by file name in a new landing table and read it back."""
-    out = session.run_folder(spark, "landing") + "/documents"
-    return land(spark, members(spark, folder), out)[0]
+    root = session.run_folder(spark, "landing")
+    return land(spark, _stored_members(spark, folder, root), f"{root}/documents")[0]
 
 
 def land(spark: SparkSession, unpacked: DataFrame, landing_path: str) -> tuple[DataFrame, int]:
@@ -84,14 +89,14 @@ def advance_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Land the documents first, then add the new keys to a copy of the ledger."""
     root = session.run_folder(spark, "ledger")
     responses = _t(spark, folder, "fetch_responses")
-    unpacked = members(spark, folder)
+    unpacked = _stored_members(spark, folder, root)
     land(spark, unpacked, f"{root}/landing")
     ledger_path = f"{root}/ledger"
-    ledger(spark, folder).write.mode("overwrite").parquet(ledger_path)
-    for _ in range(2):
+    ledger(spark, folder).write.mode("overwrite").parquet(f"{ledger_path}/start")
+    for turn in ("first", "again"):
         current = read_ledger_at(spark, ledger_path)
         new_keys = Q.advance_ledger(current, responses, unpacked).join(current, "access_key", "left_anti")
-        new_keys.write.mode("append").parquet(ledger_path)
+        new_keys.write.parquet(f"{ledger_path}/{turn}")
     return read_ledger_at(spark, ledger_path).distinct()
 
 
@@ -129,33 +134,40 @@ def acquire_documents(
     spark: SparkSession,
     key_requests: DataFrame,
     ledger_path: str,
-    transport_factory,
+    landing_path: str,
+    fetch: Callable[[DataFrame], DataFrame],
     run_root: str,
-    concurrency: int = 4,
+    run: str,
     batch_size: int = Q.BATCH_SIZE,
+    batches_at_once: int = 8,
 ) -> DataFrame:
-    """Whole acquisition run; returns its one-row acquisition stats.
+    """One acquisition run: fetch what the ledger lacks, land it, then add its keys to the ledger.
 
-    pending keys -> batches of ``batch_size`` -> fetch (replies written once
-    under ``run_root``) -> unpack -> land by file name -> ledger advanced
-    last, adding only new keys. Failed batches stay pending for the next run.
+    ``fetch`` turns rows of ``batch_id`` and ``batch_keys`` into replies, as
+    ``fetch_batches`` with a transport does. ``run`` names the run below
+    ``landing_path`` and ``ledger_path``; ``run_root`` keeps its steps. When
+    a stopped run is started again with the same names, it goes on where it
+    stopped: replies that are stored are not asked for again, archives are
+    unpacked once, and no key enters the ledger before its batch has landed.
+    Failed batches stay pending for the next run.
+
+    Returns the run's one-row statistics.
     """
-    requested_keys = Q.scan_access_keys(key_requests)
-    current = read_ledger_at(spark, ledger_path)
-    batches = Q.batch_requests(Q.assign_batches(Q.pending_keys(requested_keys, current), batch_size))
-    responses_path = f"{run_root}/responses"
-    Q.fetch_batches(batches, transport_factory, concurrency).write.mode("overwrite").parquet(responses_path)
-    responses = spark.read.parquet(responses_path)
-    unpacked = Q.explode_archives(responses)
-    land(spark, unpacked, f"{run_root}/landing")
-    new_keys = (
-        Q.batch_keys_of(responses, Q.landed_batches(unpacked))
-        .select("access_key")
-        .distinct()
-        .join(current, "access_key", "left_anti")
-    )
-    new_keys.write.mode("append").parquet(ledger_path)
-    return Q.acquisition_stats(responses, unpacked)
+    known = read_ledger_at(spark, ledger_path)
+    pending = Q.pending_keys(Q.scan_access_keys(key_requests), known)
+    batches = once(spark, f"{run_root}/batches", lambda: Q.batch_requests(Q.assign_batches(pending, batch_size)))
+    replies = replies_once(batches, "batch_id", fetch, f"{run_root}/replies", batches_at_once)
+    unpacked = once(spark, f"{run_root}/members", lambda: Q.explode_archives(replies))
+    once(spark, f"{landing_path}/{run}", lambda: Q.land_documents(unpacked))
+
+    def new_keys() -> DataFrame:
+        keys = Q.batch_keys_of(replies, Q.landed_batches(unpacked)).select("access_key").distinct()
+        return keys.join(known, "access_key", "left_anti")
+
+    if not finished(spark, f"{ledger_path}/{run}"):
+        keys = once(spark, f"{run_root}/keys", new_keys)
+        once(spark, f"{ledger_path}/{run}", lambda: keys)
+    return Q.acquisition_stats(replies, unpacked)
 
 
 # SQL stating each query's expected result (DuckDB, tables registered as views under their names).

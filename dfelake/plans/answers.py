@@ -17,6 +17,7 @@ from dfelake.functions.columns import fingerprint
 from dfelake.operators import answers as A
 from dfelake.operators import feedback as FB
 from dfelake.operators import history as H
+from dfelake.operators import served, similar
 from dfelake.sources import snapshots as S
 from dfelake.sources.tables import read_table
 
@@ -115,6 +116,17 @@ def unanswered_errors(spark: SparkSession, folder: str) -> DataFrame:
     return A.unanswered_errors(_t(spark, folder, "error_catalog"), tiers(spark, folder))
 
 
+def similar_curated_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each error that only the model can answer, the three curated errors most like it."""
+    root = session.run_folder(spark, "similar_errors")
+    return similar.similar_errors(unanswered_errors(spark, folder), similar.curated_errors(curated(spark, folder)), root)
+
+
+def usefulness_by_answer_source(spark: SparkSession, folder: str) -> DataFrame:
+    """How useful users found answers, by the origin and confidence of the answer served at the time."""
+    return served.usefulness_by_answer_source(_t(spark, folder, "answer_feedback"), _t(spark, folder, "answer_history"))
+
+
 def knowledge_base_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return H.knowledge_base_conflicts(curated(spark, folder))
 
@@ -457,3 +469,19 @@ WITH h AS (
 SELECT id_error, versao, previous_versao, origem, previous_origem
 FROM seq WHERE previous_versao IS NOT NULL AND fp <> previous_fp
 """
+
+USEFULNESS_BY_ANSWER_SOURCE_SQL = """
+WITH shown AS (SELECT row_number() OVER () AS n, * FROM answer_feedback),
+     matched AS (
+        SELECT s.n, h.origem, h.confianca,
+               row_number() OVER (PARTITION BY s.n ORDER BY h.data_execucao DESC, h.versao DESC,
+                                  h.origem NULLS FIRST, h.confianca NULLS FIRST) AS place
+        FROM shown s JOIN answer_history h ON h.id_error = s.id_error AND h.data_execucao <= s.data_feedback
+     )
+SELECT m.origem, m.confianca, count(*) AS feedbacks,
+       count(*) FILTER (WHERE flag_causa_raiz_util AND flag_correcao_util) AS useful,
+       count(*) FILTER (WHERE NOT flag_causa_raiz_util OR NOT flag_correcao_util) AS rejected,
+       count(*) FILTER (WHERE flag_causa_raiz_util AND flag_correcao_util) / count(*) AS useful_share
+FROM shown s LEFT JOIN matched m ON m.n = s.n AND m.place = 1
+GROUP BY m.origem, m.confianca
+"""

@@ -16,6 +16,7 @@ from dfelake import session
 from dfelake.operators import document_views as V
 from dfelake.operators import documents as D
 from dfelake.operators import reports as R
+from dfelake.plans import deliveries
 from dfelake.plans import flatten as J
 from dfelake.sources.tables import read_table
 
@@ -188,6 +189,16 @@ def incremental_item_refresh(spark: SparkSession, folder: str, runs: int = 3) ->
     return result
 
 
+def merge_redelivered_documents(spark: SparkSession, folder: str, slices: int = 3) -> DataFrame:
+    """The table that holds each access key once, after merging the landed files in slices out of order."""
+    root = session.run_folder(spark, "merged_items")
+    files = landed_files(spark, folder)
+    for i in range(slices):
+        part = files.where(F.pmod(F.xxhash64("path"), F.lit(slices)) == i)
+        deliveries.merge_deliveries(spark, part, f"{root}/items", f"{root}/state", f"slice{i}")
+    return deliveries.day_totals(deliveries.read_rows(spark, f"{root}/items"))
+
+
 def _stop_before_recording(spark: SparkSession, files: DataFrame, root: str) -> None:
     """Stage and write a run, then stop before recording it, as a crash would."""
     load_run = J.stage_run(spark, files, f"{root}/state")

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from dfelake import spec
 from dfelake.operators import document_views as V
 from dfelake.operators import documents as D
+from dfelake.steps import exists, folders
 from dfelake.session import run_folder
 
 LINEAGE = ["path", "item_pos", "model"]
@@ -76,20 +77,40 @@ def write_items(items: DataFrame, table_path: str, replace_partitions_only: bool
     writer.parquet(table_path)
 
 
-def write_rejects(classified: DataFrame, reject_path: str, run_date: dt.date) -> DataFrame:
-    """Write the day's rejects to the log; a rerun on the same day replaces them."""
+def run_label(files: DataFrame) -> str:
+    """A name for a run over these files, the same whenever they are processed again; reads only their paths."""
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path")).alias("paths")).first()
+    return f"{found.n}-{(found.paths or 0) % (1 << 64):016x}"
+
+
+def write_rejects(classified: DataFrame, reject_path: str, run_date: dt.date, run: str | None = None) -> DataFrame:
+    """Add a run's rejects to the log, below the day in a folder of its own.
+
+    The same run on the same day replaces its rejects, also by none. By
+    default a run is told by the files it judged.
+    """
     log = V.reject_log(classified, run_date)
-    writer = log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("run_date").parquet(reject_path)
+    folder = f"{reject_path}/run_date={run_date.isoformat()}/run={run or run_label(classified)}"
+    log.drop("run_date").write.mode("overwrite").parquet(folder)
     return log
 
 
-def read_items(spark: SparkSession, table_path: str) -> DataFrame:
+def read_rejects(spark: SparkSession, reject_path: str) -> DataFrame:
+    """The whole reject log, with the run that each row comes from."""
+    schema = "path string, access_key string, reason string, detail string, run_date date, run string"
+    return spark.read.schema(schema).parquet(reject_path)
+
+
+def item_row_schema() -> T.StructType:
+    """An item row as stored: the item columns, the lineage and the issue day."""
     schema = spec.item_table_schema(with_partition=False)
     for name, dtype in (("path", T.StringType()), ("item_pos", T.IntegerType()), ("model", T.StringType())):
         schema = schema.add(name, dtype)
-    schema = schema.add(spec.PARTITION_COLUMN, T.StringType())
-    return spark.read.schema(schema).parquet(table_path)
+    return schema.add(spec.PARTITION_COLUMN, T.StringType())
+
+
+def read_items(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(item_row_schema()).parquet(table_path)
 
 
 def partition_counts(items: DataFrame) -> DataFrame:
@@ -100,18 +121,18 @@ def partition_counts(items: DataFrame) -> DataFrame:
 
 
 def register_items_table(
-    spark: SparkSession, table_name: str, table_path: str, run_column: str | None = None
+    spark: SparkSession, table_name: str, table_path: str, run_column: str | None = None, with_path: bool = False
 ) -> DataFrame:
     """Create the external table if absent and make its partitions visible.
 
     A table filled run by run has a folder level below the day; ``run_column``
     names it: ``load_run`` after incremental refreshes, ``stream_batch`` after
-    a stream. Returns the table read back through the catalog: rows per
+    a stream. ``with_path`` adds the column ``path``, the file of each row. Returns the table read back through the catalog: rows per
     data_emissao.
     """
     levels = ", ".join([spec.PARTITION_COLUMN] + ([run_column] if run_column else []))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table_name} ({spec.item_table_ddl(run_column)}) "
+        f"CREATE TABLE IF NOT EXISTS {table_name} ({spec.item_table_ddl(run_column, with_path)}) "
         f"USING parquet PARTITIONED BY ({levels}) LOCATION '{table_path}'"
     )
     spark.catalog.recoverPartitions(table_name)
@@ -143,7 +164,7 @@ def build_item_table(
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_items(item_rows_for_write(classified, partitions), table_path)
-        write_rejects(classified, reject_path, run_date)
+        write_rejects(classified, reject_path, run_date, run_label(files))
         summary = V.flatten_summary(classified)
         # Small results (one row, one row per issue day), frozen before the
         # parsed documents are released: the written table holds exactly
@@ -169,7 +190,7 @@ def refresh_month_partitions(
     classified = classify_files(files)
     items = item_rows_for_write(classified, partitions)
     of_month = F.col(spec.PARTITION_COLUMN).startswith(month + "-")
-    before = _days(read_items(spark, table_path).filter(of_month)) if _exists(spark, table_path) else set()
+    before = _days(read_items(spark, table_path).filter(of_month)) if exists(spark, table_path) else set()
     written = f"{run_folder(spark, 'month_refresh')}/items"
     write_items(items.filter(of_month), written)
     fresh = read_items(spark, written)
@@ -194,8 +215,8 @@ def stage_run(spark: SparkSession, files: DataFrame, state_path: str) -> str:
     """
     taken = _read_processed(spark, f"{state_path}/processed")
     finished = {r[0] for r in taken.select("load_run").distinct().collect()}
-    for load_run in sorted(set(_list_dirs(spark, f"{state_path}/stage")) - finished):
-        if not _exists(spark, f"{state_path}/stage/{load_run}/_SUCCESS"):
+    for load_run in sorted(set(folders(spark, f"{state_path}/stage")) - finished):
+        if not exists(spark, f"{state_path}/stage/{load_run}/_SUCCESS"):
             continue
         staged = spark.read.schema("path string").parquet(f"{state_path}/stage/{load_run}")
         if staged.isEmpty():
@@ -211,12 +232,15 @@ def stage_run(spark: SparkSession, files: DataFrame, state_path: str) -> str:
 
 def write_run(
     spark: SparkSession, files: DataFrame, table_path: str, state_path: str, load_run: str,
-    partitions: int | None = None,
+    partitions: int | None = None, reject_path: str | None = None, run_date: dt.date | None = None,
 ) -> None:
-    """Step 2: write the staged files' rows under data_emissao=<day>/load_run=<id>."""
+    """Step 2: write the staged files' rows under data_emissao=<day>/load_run=<id>, and their rejects to the log."""
     staged = spark.read.parquet(f"{state_path}/stage/{load_run}")
     run_files = files.join(staged, "path", "left_semi")
-    items = D.flatten_documents(classify_files(run_files), lineage=True)
+    # Parsed once for the rejects and the items; a lost executor's part is parsed again.
+    classified = classify_files(run_files).persist(StorageLevel.MEMORY_AND_DISK)
+    write_rejects(classified, reject_path or f"{state_path}/rejects", run_date or dt.date.today(), load_run)
+    items = D.flatten_documents(classified, lineage=True)
     ordered = [name for name, _ in spec.ITEM_COLUMNS] + LINEAGE + [spec.PARTITION_COLUMN]
     items = items.select(*ordered).withColumn("load_run", F.lit(load_run))
     if partitions:
@@ -229,6 +253,7 @@ def write_run(
         .partitionBy(spec.PARTITION_COLUMN, "load_run")
         .parquet(table_path)
     )
+    classified.unpersist()
 
 
 def record_run(spark: SparkSession, state_path: str, load_run: str) -> None:
@@ -243,9 +268,14 @@ def incremental_item_refresh(
     table_path: str,
     state_path: str,
     partitions: int | None = None,
+    reject_path: str | None = None,
+    run_date: dt.date | None = None,
 ) -> DataFrame:
     """Add to the item table only files no earlier run processed.
 
+    Rejected files go to the log at ``reject_path`` (by default within
+    ``state_path``) before they are recorded as processed.
+
     State under ``state_path``: ``processed`` (path, load_run) and one
     ``stage/<load_run>`` folder per run with the paths that run takes.
     A run stages its paths, writes their rows with dynamic partition
@@ -261,28 +291,12 @@ def incremental_item_refresh(
         if staged.isEmpty():
             break
         # After a resumed run come the files that are new since.
-        write_run(spark, files, table_path, state_path, load_run, partitions)
+        write_run(spark, files, table_path, state_path, load_run, partitions, reject_path, run_date)
         record_run(spark, state_path, load_run)
     return partition_counts(read_items(spark, table_path))
 
 
 def _read_processed(spark: SparkSession, path: str) -> DataFrame:
-    if _exists(spark, path):
+    if exists(spark, path):
         return spark.read.schema("path string, load_run string").parquet(path)
     return spark.createDataFrame([], "path string, load_run string")
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -168,16 +168,19 @@ def item_table_schema(with_partition: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def item_table_ddl(run_column: str | None = None) -> str:
+def item_table_ddl(run_column: str | None = None, with_path: bool = False) -> str:
     """Column list for CREATE TABLE, with the comment on the reference column.
 
-    ``run_column`` names the second partition level of a table that grows run by run.
+    ``run_column`` names the second partition level of a table that grows
+    run by run; ``with_path`` adds the file that a row comes from.
     """
     parts = []
     for name, kind in ITEM_COLUMNS:
         sql_type = "DOUBLE" if kind == "number" else "STRING"
         comment = f" COMMENT '{NFREF_COMMENT}'" if name == "ide_nfref" else ""
         parts.append(f"`{name}` {sql_type}{comment}")
+    if with_path:
+        parts.append("`path` STRING")
     parts.append(f"`{PARTITION_COLUMN}` STRING")
     if run_column:
         parts.append(f"`{run_column}` STRING")

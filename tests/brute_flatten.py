@@ -201,7 +201,7 @@ def _rows(n, model):
         valid = False
     h["data_emissao"] = day if valid else "data_invalida"
 
-    dets = [k for k in n.kids if k.name == "det"]
+    dets = [k for k in n.kids if k.name == "det" and (k.attrs or k.kids or "".join(k.text).strip(" \t\r\n"))]
     rows = []
     for pos, det in enumerate(dets or [None], start=1 if dets else 0):
         rows.append({**h, **_item(det, pos), "item_pos": pos})

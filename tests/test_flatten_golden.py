@@ -108,6 +108,19 @@ def test_freight_models_pick_their_parties(spark):
     assert r67["CTe_rem_xNome"] == "N/A"
 
 
+def test_empty_items_count_as_absent(spark):
+    start, end = INVOICE.index("<det"), INVOICE.rindex("</det>") + len("</det>")
+    items = INVOICE[start:end]
+    for empty in ("<det/>", "<det></det>", "<det> \r\n\t</det>", "<det><!-- none --></det>"):
+        alone = items_of(spark, [(f"{KEY}.xml", INVOICE[:start] + empty * 2 + INVOICE[end:])])
+        assert list(alone) == [(f"{KEY}.xml", 0)]
+        between = items.replace("</det>", f"</det>{empty}", 1)
+        assert items_of(spark, [(f"{KEY}.xml", INVOICE[:start] + empty + between + INVOICE[end:])]) == items_of(spark, [(f"{KEY}.xml", INVOICE)])
+    for held in ('<det nItem="7"/>', "<det>text</det>", "<det><prod/></det>"):
+        kept = items_of(spark, [(f"{KEY}.xml", INVOICE[:start] + held + INVOICE[end:])])
+        assert list(kept) == [(f"{KEY}.xml", 1)]
+
+
 def test_renamed_file_gets_zero_totals(spark):
     rows = items_of(spark, [("a.xml", INVOICE)])
     assert all(r["total_VNF"] == 0.0 for r in rows.values())

@@ -36,6 +36,7 @@ CASES = [
     (answers.duplicate_history_loads, answers.DUPLICATE_HISTORY_LOADS_SQL, HISTORY),
     (answers.append_history, answers.APPEND_HISTORY_SQL, HISTORY),
     (answers.current_answers, answers.CURRENT_ANSWERS_SQL, HISTORY),
+    (answers.usefulness_by_answer_source, answers.USEFULNESS_BY_ANSWER_SOURCE_SQL, FEEDBACK + HISTORY),
     (answers.answer_changes, answers.ANSWER_CHANGES_SQL, HISTORY),
 ]
 
