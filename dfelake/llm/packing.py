@@ -36,7 +36,7 @@ from dfelake.functions.shipping import ship_by_value
 from dfelake.llm.common import saved, whole_text
 
 #: Words whose ids a worker remembers, and the characters that it encodes at once.
-KNOWN_WORDS, CHARS_AT_ONCE = 1 << 18, 1 << 22
+KNOWN_WORDS, CHARS_AT_ONCE = 1 << 17, 1 << 22
 
 # ------------------------------------------------------------ tokens
 
@@ -62,7 +62,8 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
-        trial = "One  moRe.\nÉTÉ,"
+        self.marks = {mark: self.encoded(mark) for mark in ".,;:!?)"}
+        trial = "One  moRe.\nÉTÉ, (two)"
         if self.encoded(trial) != self.texts([trial])[0]:
             raise ValueError("the tokenizer does not take texts apart at words")
 
@@ -75,7 +76,10 @@ class WordEncoder:
         All that is left to do before the tokenizer's model is to write
         bytes as letters, which is done here for all words at once.
         """
-        plain = " ".join(words).encode().decode("latin-1").translate(BYTE_LETTERS).split(BYTE_LETTERS[0x20]) if words else []
+        accented = [word for word in words if not word.isascii()]
+        written = " ".join(accented).encode().decode("latin-1").translate(BYTE_LETTERS).split(BYTE_LETTERS[0x20])
+        written = dict(zip(accented, written))
+        plain = [written.get(word, word) for word in words] if accented else words
         model, known = self.tokenizer.model, self.known
         new = {word: _binary([token.id for token in model.tokenize(word)]) for word in set(plain) if word not in known}
         found = [new.get(word) or known[word] for word in plain]
@@ -84,13 +88,13 @@ class WordEncoder:
         return found
 
     def words(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words; a comma or full stop behind a word has ids of its own."""
-        bare = [word[:-1] if word[-1:] in (",", ".") else word for word in words]
+        """Ids of distinct words; a mark behind a word has ids of its own."""
+        marks = self.marks
+        bare = [word[:-1] if word[-1:] in marks else word for word in words]
         lowered = normalize("NFC", " ".join(bare)).lower().split(" ")
         # Greek words with a capital sigma, which has two lower-case forms, are left to the tokenizer.
         plain = [word.isalpha() and low.isalpha() and "\u03a3" not in word for word, low in zip(bare, lowered, strict=True)]
         ids = iter(self.letters(list(compress(lowered, plain))))
-        marks = {mark: self.encoded(mark) for mark in (",", ".")}
         return [
             (next(ids) + marks.get(word[-1], b"") if simple else self.encoded(word)) if word else b""
             for word, simple in zip(words, plain, strict=True)

@@ -238,8 +238,9 @@ def decoded(docs: DataFrame, vocabulary: bytes, name: str = "decoded") -> DataFr
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        library = _processor(vocabulary)
-        return pa.array((library.decode(one.as_py() or []) for one in ids), pa.string())
+        library, ends = _processor(vocabulary), ids.offsets.to_numpy()
+        values = ids.values.to_numpy(zero_copy_only=False)
+        return pa.array((library.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])), pa.string())
 
     return docs.withColumn(name, decode("ids"))
 
