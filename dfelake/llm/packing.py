@@ -36,7 +36,7 @@ from dfelake.functions.shipping import ship_by_value
 from dfelake.llm.common import saved, whole_text
 
 #: Words whose ids a worker remembers, and the characters that it encodes at once.
-KNOWN_WORDS, CHARS_AT_ONCE = 1 << 17, 1 << 22
+KNOWN_WORDS, CHARS_AT_ONCE = 1 << 17, 1 << 21
 
 # ------------------------------------------------------------ tokens
 
@@ -139,12 +139,15 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    # Arrow arrays, as a batch of texts as Python strings takes twice the room.
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
         if tokenizer_json not in _encoders:
             _encoders[tokenizer_json] = WordEncoder(tokenizer_json)
         encoder = _encoders[tokenizer_json]
-        return pd.Series([ids + end for group in in_groups(texts) for ids in encoder.texts(group)], dtype=object)
+        groups = in_groups(text.as_py() for text in texts)
+        parts = [pa.array([ids + end for ids in encoder.texts(group)], pa.binary()) for group in groups]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     width = 4 * capacity
     starts = F.sequence(F.lit(0), F.octet_length("ids") - 1, F.lit(width))
