@@ -26,6 +26,8 @@ from dfelake.functions.shipping import ship_by_value
 BATCH_SIZE = 500
 #: So many superseded archive members (two numbers each) are broadcast; more are joined by a shuffle.
 FEW_MEMBERS = 1_000_000
+#: So many requested keys (44 characters each) are broadcast.
+FEW_KEYS = 1_000_000
 
 MEMBER_SCHEMA = T.StructType(
     [
@@ -91,6 +93,18 @@ def pending_keys(requested: DataFrame, ledger: DataFrame) -> DataFrame:
     return requested.join(ledger, "access_key", "left_anti").select("line_no", "list_file", "access_key")
 
 
+def held_keys(ledger: DataFrame, requested: DataFrame) -> DataFrame:
+    """The ledger's keys that are among the requested ones.
+
+    The ledger grows with every run and the requests do not, so the requests
+    are sent to the ledger, which is read where it lies.
+    """
+    wanted = requested.select("access_key").distinct()
+    if wanted.count() <= FEW_KEYS:
+        wanted = F.broadcast(wanted)
+    return ledger.join(wanted, "access_key", "left_semi").distinct()
+
+
 def assign_batches(pending: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Consecutive batches of ``size`` in line_no order, numbered from 1."""
     positioned = global_position(pending, [F.col("line_no")], name="_p")

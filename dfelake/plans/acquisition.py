@@ -153,8 +153,9 @@ def acquire_documents(
 
     Returns the run's one-row statistics.
     """
-    known = read_ledger_at(spark, ledger_path)
-    pending = Q.pending_keys(Q.scan_access_keys(key_requests), known)
+    requested_keys = Q.scan_access_keys(key_requests)
+    known = Q.held_keys(read_ledger_at(spark, ledger_path), requested_keys)
+    pending = Q.pending_keys(requested_keys, known)
     batches = once(spark, f"{run_root}/batches", lambda: Q.batch_requests(Q.assign_batches(pending, batch_size)))
     replies = replies_once(batches, "batch_id", fetch, f"{run_root}/replies", batches_at_once)
     unpacked = once(spark, f"{run_root}/members", lambda: Q.explode_archives(replies))

@@ -27,6 +27,8 @@ from dfelake.steps import exists, folders
 from dfelake.session import run_folder
 
 LINEAGE = ["path", "item_pos", "model"]
+#: So many paths of a run are broadcast.
+FEW_PATHS = 500_000
 
 
 @dataclass
@@ -236,7 +238,8 @@ def write_run(
 ) -> None:
     """Step 2: write the staged files' rows under data_emissao=<day>/load_run=<id>, and their rejects to the log."""
     staged = spark.read.parquet(f"{state_path}/stage/{load_run}")
-    run_files = files.join(staged, "path", "left_semi")
+    # Contents stay where they are; only a very long list of paths is joined by a shuffle.
+    run_files = files.join(F.broadcast(staged) if staged.count() <= FEW_PATHS else staged, "path", "left_semi")
     # Parsed once for the rejects and the items; a lost executor's part is parsed again.
     classified = classify_files(run_files).persist(StorageLevel.MEMORY_AND_DISK)
     write_rejects(classified, reject_path or f"{state_path}/rejects", run_date or dt.date.today(), load_run)
