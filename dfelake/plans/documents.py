@@ -16,7 +16,7 @@ from dfelake import session
 from dfelake.operators import document_views as V
 from dfelake.operators import documents as D
 from dfelake.operators import reports as R
-from dfelake.plans import deliveries
+from dfelake.plans import compaction, deliveries
 from dfelake.plans import flatten as J
 from dfelake.sources.tables import read_table
 
@@ -189,6 +189,18 @@ def incremental_item_refresh(spark: SparkSession, folder: str, runs: int = 3) ->
     return result
 
 
+def compact_item_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the item table once per calendar quarter of landing, then merge its small files."""
+    root = session.run_folder(spark, "compacted_items")
+    files = landed_files(spark, folder)
+    quarter = F.date_trunc("quarter", "modification_time")
+    # One value per quarter.
+    for start in sorted(r[0] for r in files.select(quarter).distinct().collect()):
+        J.incremental_item_refresh(spark, files.where(quarter == F.lit(start)), f"{root}/items", f"{root}/state")
+    view_name = "compacted_items_" + root.rsplit("/", 1)[-1][:12]
+    return compaction.compact_item_table(spark, view_name, f"{root}/items", f"{root}/compacted", "first")
+
+
 def merge_redelivered_documents(spark: SparkSession, folder: str, slices: int = 3) -> DataFrame:
     """The table that holds each access key once, after merging the landed files in slices out of order."""
     root = session.run_folder(spark, "merged_items")

@@ -98,8 +98,8 @@ def write_rejects(classified: DataFrame, reject_path: str, run_date: dt.date, ru
 
 
 def read_rejects(spark: SparkSession, reject_path: str) -> DataFrame:
-    """The whole reject log, with the run that each row comes from."""
-    schema = "path string, access_key string, reason string, detail string, run_date date, run string"
+    """The whole reject log, with the run that each row comes from and the repair that settled it, if any."""
+    schema = "path string, access_key string, reason string, detail string, settled_by string, run_date date, run string"
     return spark.read.schema(schema).parquet(reject_path)
 
 
