@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dfelake.functions.shipping import ship_by_value
@@ -48,14 +48,19 @@ def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row."""
+def fingerprint_of(text: Column, words: int) -> Column:
+    """The fingerprint (long) of a text column."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash(F.col("text").cast("string")).alias("fingerprint"))
+    return simhash(text.cast("string"))
+
+
+def fingerprints(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (long) of every row."""
+    return docs.select("doc_id", fingerprint_of(F.col("text"), words).alias("fingerprint"))
 
 
 def _differ(a: str, b: str) -> str:

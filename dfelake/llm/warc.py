@@ -25,11 +25,12 @@ from dfelake.llm.common import saved
 from dfelake.session import run_folder
 
 MAGIC = b"\x1f\x8b\x08"
-_READ = 1 << 20
+#: Bytes of a file held at a time, and of those the bytes given to the decoder at once.
+_READ, _PACKED = 1 << 20, 1 << 14
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = (
     "archive string, offset long, record_id string, record_type string, target_uri string, "
-    "refers_to string, payload_digest string, payload_bytes long, payload binary"
+    "refers_to string, payload_digest string, payload_bytes long, payload binary, damaged boolean"
 )
 
 
@@ -96,23 +97,45 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     return saved(joined.mapInPandas(write, "archive string, bytes long"), "archives")
 
 
+class _Blocks:
+    """An open file of which one block is held, so that neighbouring records need no further read."""
+
+    def __init__(self, source):
+        self.source, self.start, self.held = source, 0, b""
+
+    def bytes_at(self, at: int, least: int, most: int) -> bytes:
+        """``least`` to ``most`` bytes from ``at`` on; fewer at the file's end."""
+        if not 0 <= at - self.start <= len(self.held) - least:
+            self.source.seek(at)
+            self.start, self.held = at, self.source.read(_READ)
+        return self.held[at - self.start : at - self.start + most]
+
+    def next_magic(self, at: int, end: int) -> int | None:
+        """Where the next gzip magic starts between ``at`` and ``end`` - 1."""
+        while at < end and len(self.bytes_at(at, len(MAGIC), len(MAGIC))) == len(MAGIC):
+            found = self.held.find(MAGIC, at - self.start)
+            if found >= 0:
+                return self.start + found if self.start + found < end else None
+            at = self.start + len(self.held) - len(MAGIC) + 1
+        return None
+
+
 class _Member:
-    """Decodes the gzip member that starts at ``offset`` of an open file, a piece at a time."""
+    """Decodes the gzip member that starts at ``offset``, a piece at a time."""
 
-    def __init__(self, source, offset: int):
-        self.source, self.at, self.unpacker = source, offset, zlib.decompressobj(31)
+    def __init__(self, blocks: _Blocks, offset: int):
+        self.blocks, self.at, self.unpacker = blocks, offset, zlib.decompressobj(31)
 
-    def read(self) -> bytes:
-        """The next decoded piece; empty at the member's end."""
+    def read(self, most: int = _READ) -> bytes:
+        """The next decoded piece of up to ``most`` bytes; empty at the member's end."""
         while not self.unpacker.eof:
             packed = self.unpacker.unconsumed_tail
             if not packed:
-                self.source.seek(self.at)
-                packed = self.source.read(_READ)
+                packed = self.blocks.bytes_at(self.at, 1, _PACKED)
                 self.at += len(packed)
                 if not packed:
                     raise EOFError("the archive ends inside a record")
-            if piece := self.unpacker.decompress(packed, _READ):
+            if piece := self.unpacker.decompress(packed, most):
                 return piece
         return b""
 
@@ -120,44 +143,56 @@ class _Member:
         return self.at - len(self.unpacker.unused_data)
 
 
-def _read_record(source, offset: int) -> tuple[dict[str, str], bytes, int] | None:
-    """Header fields, content and end of the record at ``offset``; None if no record starts there."""
-    member, held = _Member(source, offset), b""
+def _read_header(member: _Member, most: int) -> tuple[list[str], bytes] | None:
+    """The header lines of a record and what was decoded behind them; None if they can't be read."""
+    held = b""
     try:
         while b"\r\n\r\n" not in held:
-            piece = member.read()
+            piece = member.read(most)
             if not piece or not (held + piece)[:5] == b"WARC/"[: len(held + piece)]:
                 return None
             held += piece
         head, _, rest = held.partition(b"\r\n\r\n")
-        lines = head.decode("utf-8", "surrogatepass").split("\r\n")[1:]
-        fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        parts = [rest]
+        return head.decode("utf-8", "surrogatepass").split("\r\n")[1:], rest
+    except (zlib.error, EOFError, UnicodeDecodeError):
+        return None
+
+
+def _read_record(blocks: _Blocks, offset: int) -> tuple[dict[str, str], bytes | None, int] | None:
+    """Header fields, content and end of the record at ``offset``; None if no record starts there.
+
+    The content is None if the record is damaged behind its header.
+    """
+    # Byte by byte the decoder gets through the header before it meets a fault close behind.
+    for most in (_READ, 1):
+        member = _Member(blocks, offset)
+        if header := _read_header(member, most):
+            break
+    else:
+        return None
+    lines, rest = header
+    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    try:
+        parts, size = [rest], int(fields["content-length"])
         while piece := member.read():
             parts.append(piece)
-        content = b"".join(parts)
-        return fields, content[: int(fields["content-length"])], member.end()
+        content = b"".join(parts)[:size]
+        if len(content) == size:
+            return fields, content, member.end()
     except (zlib.error, EOFError, KeyError, ValueError):
-        return None
+        pass
+    return fields, None, offset + 1
 
 
-def records_in_range(source, start: int, end: int) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """The records whose first byte lies in ``start`` to ``end`` - 1."""
-    at = start
-    while at < end:
-        source.seek(at)
-        block = source.read(min(_READ, end - at) + len(MAGIC) - 1)
-        found = block.find(MAGIC)
-        if found < 0:
-            at += max(1, len(block) - len(MAGIC) + 1)
-            continue
-        if at + found >= end:
-            return
-        record = _read_record(source, at + found)
+def records_in_range(source, start: int, end: int) -> Iterator[tuple[int, dict[str, str], bytes | None]]:
+    """The records whose first byte lies in ``start`` to ``end`` - 1; the content of a damaged one is None."""
+    blocks, at = _Blocks(source), start
+    while (found := blocks.next_magic(at, end)) is not None:
+        record = _read_record(blocks, found)
         if record is None:
-            at += found + 1
+            at = found + 1
             continue
-        yield at + found, record[0], record[1]
+        yield found, record[0], record[1]
         at = record[2]
 
 
@@ -166,8 +201,9 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = 3
 
     Returns one row per record: ``archive``, ``offset``, ``record_id``,
     ``record_type``, ``target_uri``, ``refers_to``, ``payload_digest``,
-    ``payload_bytes`` (of the full payload, also for a revisit) and
-    ``payload`` (NULL for a revisit). Bytes that belong to no record are
+    ``payload_bytes`` (of the full payload, also for a revisit),
+    ``payload`` (NULL for a revisit) and ``damaged``. A damaged record has what
+    its header says and no payload. Bytes without a readable header are
     passed over. Memory per task holds one record at a time.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
@@ -182,7 +218,7 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = 3
                     rows, held = [], 0
                     for offset, fields, content in records_in_range(source, start, end):
                         rows.append(_row(path, offset, fields, content))
-                        held += len(content)
+                        held += len(content or b"")
                         if held > _READ * 8 or len(rows) >= 5000:
                             yield pd.DataFrame(rows, columns=_NAMES)
                             rows, held = [], 0
@@ -196,16 +232,22 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = 3
 _NAMES = [part.split()[0] for part in _RECORDS.split(", ")]
 
 
-def _row(path: str, offset: int, fields: dict[str, str], content: bytes) -> tuple:
+def _number(field: str | None) -> int | None:
+    return int(field) if field and field.isdecimal() else None
+
+
+def _row(path: str, offset: int, fields: dict[str, str], content: bytes | None) -> tuple:
     def bare(name: str) -> str | None:
         return fields[name].strip("<>").removeprefix("urn:page:") if name in fields else None
 
     revisit = fields.get("warc-type") == "revisit"
-    digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or payload_digest(content)
-    size = int(fields.get("warc-payload-length", len(content)))
+    digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
+    size = _number(fields.get("warc-payload-length"))
+    if content is not None:
+        digest, size = digest or payload_digest(content), len(content) if size is None else size
     return (
         path, offset, bare("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"),
-        bare("warc-refers-to"), digest, size, None if revisit else content,
+        bare("warc-refers-to"), digest, size, None if revisit else content, content is None,
     )
 
 

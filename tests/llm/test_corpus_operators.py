@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small made-up texts with odd rows."""
 
 import hashlib
+import io
 import os
 import random
 from collections import defaultdict
@@ -108,6 +109,33 @@ def test_lines_one_edit_apart_go_and_the_earliest_stays(spark):
     }
 
 
+def test_near_lines_equal_brute_force(spark):
+    """Made-up lines with one or two edits anywhere, in letters of one to four bytes."""
+    random.seed(11)
+    lines = ["".join(random.choice("abé漢😀 ") for _ in range(random.randint(20, 26))).replace("  ", "ab") for _ in range(25)]
+    for line in list(lines):
+        for _ in range(4):
+            edited = list(line)
+            for _ in range(random.randint(1, 2)):
+                at = random.randrange(len(edited))
+                edited[at : at + random.randint(0, 1)] = random.choice(["", "x", "é", "😀"])
+            lines.append("".join(edited))
+    random.shuffle(lines)
+
+    def near(a, b):
+        a, b = sorted((a, b), key=len)
+        same = next((i for i, c in enumerate(a) if c != b[i]), len(a))
+        return a == b or len(b) - len(a) < 2 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+
+    expected = {
+        i: int(any(near(line, other) and min(len(line), len(other)) >= 20 or line == other for other in lines[:i]))
+        for i, line in enumerate(lines)
+    }
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id: r.removed_lines for r in found.collect()} == expected
+    assert 20 < sum(expected.values()) < 100
+
+
 def test_mixing_meets_the_targets(docs):
     labels = docs.select("doc_id", F.lit(1).alias("quality"))
     some = docs.where("doc_id < 120")
@@ -222,6 +250,36 @@ def test_archives_round_trip_in_small_splits(spark):
         assert r.payload is None if r.record_type == "revisit" else bytes(r.payload) == payload
 
 
+def test_damaged_records_are_reported_and_blocks_read_once(spark, tmp_path):
+    """Some bytes of an archive are deliberately overwritten."""
+    pages = [(i, f"http://x/{i}", f"{i} " + hashlib.sha256(str(i).encode()).hexdigest() * 9 + str(random.random())) for i in range(300)]
+    written = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()
+    path = max(written, key=lambda r: r.bytes).archive
+    with open(path.removeprefix("file:"), "rb") as file:
+        content = bytearray(file.read())
+
+    class Counted(io.BytesIO):
+        taken = 0
+
+        def read(self, *size):
+            found = super().read(*size)
+            self.taken += len(found)
+            return found
+
+    source = Counted(content)
+    whole = list(warc.records_in_range(source, 0, len(content)))
+    assert source.taken <= 2 * len(content) and all(text is not None for _, _, text in whole)
+    # The end of a record holds its checksum.
+    content[whole[3][0] - 6] ^= 255
+    damaged = tmp_path / "damaged.warc.gz"
+    damaged.write_bytes(content)
+    archives = spark.createDataFrame([(f"file://{damaged}", len(content))], "archive string, bytes long")
+    found = {r.offset: r for r in warc.read_archives(spark, archives, split_bytes=5000).collect()}
+    assert sorted(found) == [offset for offset, _, _ in whole]
+    assert [r.offset for r in found.values() if r.damaged] == [whole[2][0]]
+    assert found[whole[2][0]].payload is None and found[whole[2][0]].payload_bytes == len(whole[2][2])
+
+
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).limit(0)
