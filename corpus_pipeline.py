@@ -15,7 +15,7 @@ from dfelake.llm.line_dedup import without_repeated_lines
 from dfelake.llm.mixing import mixed_to_targets
 from dfelake.llm.quality import with_quality
 from dfelake.llm.queries import LANGUAGE_SHARES, SHINGLE_WORDS, piece_vocabulary
-from dfelake.llm.simhash import near_copies
+from dfelake.llm.simhash import fingerprint_of, near_copies
 from dfelake.llm.subwords import encoded
 from dfelake.sources.tables import read_table
 
@@ -33,12 +33,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    kept = near_copies(docs, SHINGLE_WORDS).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    # Documents without an id can't be told apart by it; of those only equal texts are dropped.
-    nameless = docs.where("doc_id IS NULL").dropDuplicates(["text"])
-    return named.unionByName(nameless).select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest doc_id, if any has one."""
+    found = near_copies(docs, SHINGLE_WORDS)
+    chosen = F.min(F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")).alias("chosen")
+    kept = found.groupBy("group").agg(chosen).select("chosen.doc_id", "chosen.fingerprint")
+    kept = saved(kept.join(found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "doc_id", "left"), "kept")
+    single = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    # Rows that share an id, or have none, are told apart by their fingerprints too.
+    shared = kept.where("rows > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("id"), "fingerprint")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = rows.join(shared.select("id").distinct(), F.col("row.doc_id").eqNullSafe(F.col("id")), "left_semi")
+    rows = rows.withColumn("print", fingerprint_of(F.col("row.text"), SHINGLE_WORDS))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("fingerprint"))
+    rows = rows.join(shared, same).dropDuplicates(["id", "fingerprint"])
+    return single.unionByName(rows.select("row.*")).select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
