@@ -34,13 +34,19 @@ _CHANGED, _SHORTER, _LONGER = 0, 1, 2
 def _pieces(line: str, chars: str) -> Column:
     """For the line as the shorter and as the longer of two: hashes of all of it but one piece.
 
-    ``base`` is the length of the shorter line. The pieces end at the same
-    distance from the start and from the end in both lines.
+    ``line`` is UTF-32, where any character is found at once. ``base`` is the
+    length of the shorter line. The pieces end at the same distance from the
+    start and from the end in both lines. Written out, as Spark compiles this but
+    not functions over arrays.
     """
-    bounds = f"transform(array({chars}, {chars} - 1), base -> transform(sequence(0, {PIECES - 1}), piece -> "
-    left, right = f"(base * piece) div {PIECES}", f"base - (base * (piece + 1)) div {PIECES}"
-    rest = f"xxhash64(base, piece, left({line}, int({left})), right({line}, int({right})))"
-    return F.expr(f"flatten({bounds} struct(base, piece, {rest} AS rest))))")
+    rests = []
+    for longer in (0, 1):
+        base = f"({chars} - {longer})"
+        for piece in range(PIECES):
+            left = f"substring({line}, 1, 4 * int({base} * {piece} div {PIECES}))"
+            right = f"substring({line}, 4 * (int({base} * {piece + 1} div {PIECES}) + {longer}) + 1)"
+            rests.append(f"struct({base} AS base, {piece} AS piece, xxhash64({base}, {piece}, {left}, {right}) AS rest)")
+    return F.expr(f"array({', '.join(rests)})")
 
 
 def _emit_variants(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,10 +133,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, filter_bits: in
     split = keyed.select("doc_id", "_id", "_hash", F.posexplode(F.split(text, "\n")).alias("line_no", "text"))
     split = split.withColumn("line", F.xxhash64("text"))
     order = F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "_hash", "line_no")
-    chars = F.char_length("text")
-    lines = split.where(F.trim(F.regexp_replace("text", "[\t\r]", " ")) != "").select(
-        "_id", "_hash", order.alias("place"), "line", chars.alias("chars"),
-        F.when(chars >= min_chars, _pieces("text", "char_length(text)")).alias("pieces"),
+    lines = split.where(F.ltrim("text", F.lit(" \t\r")) != "")
+    lines = lines.withColumns({"chars": F.char_length("text"), "wide": F.encode("text", "UTF-32")}).select(
+        "_id", "_hash", order.alias("place"), "line", "chars",
+        F.when(F.col("chars") >= min_chars, _pieces("wide", "chars")).alias("pieces"),
     )
     lines = saved(lines, "lines")
     first = saved(lines.groupBy("line").agg(F.min("place").alias("first")), "first")
