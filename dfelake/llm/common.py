@@ -21,6 +21,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """``df`` for a join with another table that grows with the corpus.
+
+    Numbers take many times the room in memory that they take in files, so
+    Spark would send tables to the driver and to every task that do not fit
+    there. Such a table is always joined by a shuffle.
+    """
+    return df.hint("merge")
+
+
 def whole_text(name: str = "text") -> Column:
     """The text column with NULL as the empty string."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

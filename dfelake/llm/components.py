@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dfelake.llm.common import saved
+from dfelake.llm.common import growing, saved
 
 
 def _state(links: DataFrame) -> tuple[int, int]:
@@ -16,7 +16,7 @@ def _state(links: DataFrame) -> tuple[int, int]:
 def _hooked(pairs: DataFrame) -> DataFrame:
     """Link every ``v`` of a node ``u``, and ``u`` itself, to the smallest of them all."""
     least = pairs.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    moved = pairs.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = pairs.join(growing(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("u", F.col("m").alias("v"))).where("u > v").distinct()
 
 
@@ -38,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
         upward = links.select(F.col("v").alias("u"), F.col("u").alias("v"))
-        large = upward.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = upward.join(growing(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         links = saved(_hooked(large), "links")
         after = _state(links)
         if after == before:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dfelake.functions.shipping import ship_by_value
-from dfelake.llm.common import saved
+from dfelake.llm.common import growing, saved
 from dfelake.llm.components import components
 
 MAX_BITS = 3
@@ -91,11 +91,11 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = 64) ->
     halves = f"stack(2, 0, {low}, {high}, 1, {high}, {low}) AS (part, value, rest)"
     halves = saved(prints.select("fingerprint", F.expr(halves)), "segments")
     counts = halves.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n"))
-    listed = halves.join(counts.where(F.col("n") <= crowd), ["part", "value"])
+    listed = halves.join(growing(counts.where(F.col("n") <= crowd)), ["part", "value"])
     table = listed.groupBy("part", "value").agg(F.collect_list("fingerprint").alias("found"))
     crowded = counts.where(F.col("n") > crowd).select("part", "value", F.lit(None).cast("array<long>").alias("found"))
     probes = halves.select("part", "fingerprint", "rest", F.expr(f"explode({_ball('value', 32)}) AS value"))
-    met = probes.join(table.union(crowded), ["part", "value"])
+    met = probes.join(growing(table.union(crowded)), ["part", "value"])
     near = f"filter(found, f -> f != fingerprint AND {_differ('f', 'fingerprint')} <= {max_bits})"
     pairs = met.where("found IS NOT NULL").select(F.col("fingerprint").alias("u"), F.expr(f"explode({near}) AS v"))
 
@@ -104,9 +104,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = 64) ->
     # Either side may hold the zero bit here, so the whole ball is looked up.
     around = "explode(concat(array(key), transform(sequence(0, 15), i -> key ^ shiftleft(1L, i)))) AS key"
     asked = asked.select("part", "value", "quarter", "fingerprint", F.expr(around))
-    held = halves.join(crowded.drop("found"), ["part", "value"]).select("part", "value", "fingerprint", F.expr(quarters))
+    held = halves.join(growing(crowded.drop("found")), ["part", "value"]).select("part", "value", "fingerprint", F.expr(quarters))
     held = held.groupBy("part", "value", "quarter", "key").agg(F.collect_list("fingerprint").alias("found"))
-    dense = asked.join(held, ["part", "value", "quarter", "key"])
+    dense = asked.join(growing(held), ["part", "value", "quarter", "key"])
     pairs = pairs.union(dense.select(F.col("fingerprint").alias("u"), F.expr(f"explode({near}) AS v")))
     return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
@@ -124,12 +124,11 @@ def near_copies(docs: DataFrame, words: int, max_bits: int = MAX_BITS) -> DataFr
     rows = saved(fingerprints(docs, words), "fingerprints")
     firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(near_links(rows, max_bits)).withColumnRenamed("node", "fingerprint")
-    groups = firsts.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
+    groups = firsts.join(growing(roots), "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
     groups = saved(groups.select("fingerprint", "group", "first_id"), "groups")
     ids = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return rows.join(groups.join(ids, "group").drop("first_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "group", "component_id"
-    )
+    groups = groups.join(growing(ids), "group")
+    return rows.join(growing(groups), "fingerprint").select("doc_id", "fingerprint", "group", "component_id")
 
 
 ship_by_value(sys.modules[__name__])

@@ -88,6 +88,12 @@ def test_near_copies_group_and_name_by_smallest_id(docs):
     assert fingerprint("one two", 3) == fingerprint("ONE\ttwo ", 3) != 0
 
 
+def test_tables_of_fingerprints_are_never_broadcast(docs):
+    for found in (near_copies(docs, 3), near_links(docs.select(F.xxhash64("text").alias("fingerprint")))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_lines_one_edit_apart_go_and_the_earliest_stays(spark):
     first = "the first line of a made-up text"
     rows = [
