@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dfelake.llm.common import saved
+from dfelake.llm.common import growing, saved
 from dfelake.llm.line_dedup import without_repeated_lines
 from dfelake.llm.mixing import mixed_to_targets
 from dfelake.llm.quality import with_quality
@@ -37,15 +37,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     found = near_copies(docs, SHINGLE_WORDS)
     chosen = F.min(F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")).alias("chosen")
     kept = found.groupBy("group").agg(chosen).select("chosen.doc_id", "chosen.fingerprint")
-    kept = saved(kept.join(found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "doc_id", "left"), "kept")
-    single = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    rows = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    kept = saved(kept.join(growing(rows), "doc_id", "left"), "kept")
+    single = docs.join(growing(kept.where("rows = 1")), "doc_id", "left_semi")
     # Rows that share an id, or have none, are told apart by their fingerprints too.
     shared = kept.where("rows > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("id"), "fingerprint")
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    rows = rows.join(shared.select("id").distinct(), F.col("row.doc_id").eqNullSafe(F.col("id")), "left_semi")
+    rows = rows.join(growing(shared.select("id").distinct()), F.col("row.doc_id").eqNullSafe(F.col("id")), "left_semi")
     rows = rows.withColumn("print", fingerprint_of(F.col("row.text"), SHINGLE_WORDS))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("fingerprint"))
-    rows = rows.join(shared, same).dropDuplicates(["id", "fingerprint"])
+    rows = rows.join(growing(shared), same).dropDuplicates(["id", "fingerprint"])
     return single.unionByName(rows.select("row.*")).select(docs.columns)
 
 
