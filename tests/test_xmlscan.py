@@ -1,6 +1,6 @@
 """The structural scan: well-formedness and the information node."""
 
-from dfelake.functions.xmlscan import scan_document
+from dfelake.functions.xmlscan import scan_document, xml_structure
 
 
 def test_information_node_under_any_envelope():
@@ -42,3 +42,11 @@ def test_byte_order_mark_and_declaration_are_allowed():
 
 def test_root_keeps_its_prefix():
     assert scan_document("<p:doc xmlns:p='urn:x'><inf><ide><a>1</a></ide></inf></p:doc>")[1] == "p:doc"
+
+
+def test_documents_reach_python_in_small_batches(spark):
+    texts = spark.createDataFrame([("<r><inf><ide><a/></ide></inf></r>",), ("<r>",), (None,)], "text string")
+    scanned = texts.select(xml_structure("text").alias("s")).select("s.status", "s.found", "s.info_start", "s.info_length")
+    assert [tuple(r) for r in scanned.collect()] == [("ok", True, 3, 26), ("malformed", None, None, None), (None,) * 4]
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
