@@ -236,10 +236,9 @@ def explode_archives(responses: DataFrame) -> DataFrame:
 
     def run(batches_iter: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches_iter:
-            ids = rb.column("batch_id").to_pylist()
-            archives = rb.column("archive").to_pylist()
-            for batch_id, archive in zip(ids, archives):
-                rows = unpack_archive(batch_id, archive)
+            # One archive at a time leaves Arrow's memory.
+            for batch_id, archive in zip(rb.column("batch_id"), rb.column("archive")):
+                rows = unpack_archive(batch_id.as_py(), archive.as_py())
                 if rows:
                     cols = list(zip(*rows))
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=t.type) for c, t in zip(cols, arrow_schema)],
