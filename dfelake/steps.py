@@ -12,6 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Groups in which replies are stored. More requests make larger groups, not more of them, as
+#: each group may make the service go through all that it has.
+MOST_GROUPS = 32
+
 
 def _path(spark: SparkSession, path: str):
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,14 +48,15 @@ def once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataF
 def replies_once(
     requests: DataFrame, key: str, ask: Callable[[DataFrame], DataFrame], path: str, at_once: int
 ) -> DataFrame:
-    """Ask an outside service, about ``at_once`` requests at a time, storing each group of replies as it arrives.
+    """Ask an outside service, storing each group of replies as it arrives.
 
-    ``requests`` must be stored rows, the same at every start. After a stop
-    only groups without stored replies are asked again.
+    A group holds about ``at_once`` requests, or more where they would make
+    over ``MOST_GROUPS`` groups; ``ask`` limits how many are sent at the same
+    time. ``requests`` must be stored rows, the same at every start. After a
+    stop only groups without stored replies are asked again.
     """
     spark = requests.sparkSession
-    groups = max(1, -(-requests.count() // at_once))
-    # ``groups`` grows with the requests; each turn waits for the service, not for the driver.
+    groups = min(MOST_GROUPS, max(1, -(-requests.count() // at_once)))
     for group in range(groups):
         of_group = requests.where(F.pmod(F.xxhash64(key), F.lit(groups)) == group)
         once(spark, f"{path}/group={group}", lambda rows=of_group: ask(rows))

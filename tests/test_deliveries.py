@@ -165,6 +165,20 @@ def test_only_unanswered_requests_are_asked_again(spark):
     assert len(asked) == 5 and sum(map(len, asked)) == 40
 
 
+def test_many_requests_make_larger_groups_not_more(spark, monkeypatch):
+    monkeypatch.setattr(steps, "MOST_GROUPS", 3, raising=False)
+    root, asked = session.run_folder(spark, "tests-groups"), []
+
+    def ask(rows):
+        asked.append(rows.count())
+        return rows
+
+    requests = steps.once(spark, f"{root}/requests", lambda: spark.range(40))
+    found = steps.replies_once(requests, "id", ask, f"{root}/replies", 2)
+    assert sorted(r.id for r in found.collect()) == list(range(40))
+    assert len(asked) == 3 and sum(asked) == 40
+
+
 def test_reject_log_keeps_each_runs_latest_rejects(spark):
     root, day = session.run_folder(spark, "tests-rejects"), dt.date(2026, 1, 5)
 
