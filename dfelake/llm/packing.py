@@ -19,15 +19,12 @@ from __future__ import annotations
 import struct
 import sys
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import compress, islice
+from functools import lru_cache
 from typing import NamedTuple
 from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,13 +32,12 @@ from tokenizers import Tokenizer
 from dfelake.functions.shipping import ship_by_value
 from dfelake.llm.common import saved, whole_text
 
-#: Words whose ids a worker remembers, and the characters that it encodes at once.
-KNOWN_WORDS, CHARS_AT_ONCE = 1 << 17, 1 << 21
+#: Words whose ids a worker remembers, and punctuation that often follows a word.
+KNOWN_WORDS, MARKS = 1 << 17, ".,;:!?)%"
 
 # ------------------------------------------------------------ tokens
 
 
-
 #: Byte-level models write each byte as a letter: visible Latin-1 characters as they are, the others from U+0100 up.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = {byte: chr(0x100 + i) for i, byte in enumerate(_HIDDEN)}
@@ -52,7 +48,7 @@ def _binary(ids: list[int]) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts by their distinct words and remembers the ids of words.
+    """Encodes texts word by word, as little-endian unsigned 32-bit numbers, and remembers the ids of common words.
 
     For tokenizers that read a text in lower case, drop white space, and
     give runs of letters and runs of punctuation tokens of their own; others
@@ -61,68 +57,30 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        self.marks = {mark: self.encoded(mark) for mark in ".,;:!?)"}
-        trial = "One  moRe.\nÉTÉ, (two)"
-        if self.encoded(trial) != self.texts([trial])[0]:
+        self.model = self.tokenizer.model
+        self.word = lru_cache(KNOWN_WORDS)(self.new_word)
+        trial = "One  moRe.\nÉTÉ, (two)!!"
+        if self.encoded(trial) != self.text(trial):
             raise ValueError("the tokenizer does not take texts apart at words")
 
     def encoded(self, text: str) -> bytes:
         return _binary(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def letters(self, words: list[str]) -> list[bytes]:
-        """Ids of lower-case runs of letters.
-
-        All that is left to do before the tokenizer's model is to write
-        bytes as letters, which is done here for all words at once.
-        """
-        accented = [word for word in words if not word.isascii()]
-        written = " ".join(accented).encode().decode("latin-1").translate(BYTE_LETTERS).split(BYTE_LETTERS[0x20])
-        written = dict(zip(accented, written))
-        plain = [written.get(word, word) for word in words] if accented else words
-        model, known = self.tokenizer.model, self.known
-        new = {word: _binary([token.id for token in model.tokenize(word)]) for word in set(plain) if word not in known}
-        found = [new.get(word) or known[word] for word in plain]
-        # The first words seen are mostly the common ones, so they stay.
-        known.update(islice(new.items(), KNOWN_WORDS - len(known)))
-        return found
-
-    def words(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words; a mark behind a word has ids of its own."""
-        marks = self.marks
-        bare = [word[:-1] if word[-1:] in marks else word for word in words]
-        lowered = normalize("NFC", " ".join(bare)).lower().split(" ")
+    def new_word(self, word: str) -> bytes:
+        bare = word.rstrip(MARKS)
+        lowered = bare.lower() if bare.isascii() else normalize("NFC", bare).lower()
         # Greek words with a capital sigma, which has two lower-case forms, are left to the tokenizer.
-        plain = [word.isalpha() and low.isalpha() and "\u03a3" not in word for word, low in zip(bare, lowered, strict=True)]
-        ids = iter(self.letters(list(compress(lowered, plain))))
-        return [
-            (next(ids) + marks.get(word[-1], b"") if simple else self.encoded(word)) if word else b""
-            for word, simple in zip(words, plain, strict=True)
-        ]
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts, as little-endian unsigned 32-bit numbers."""
-        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
-        words = split.values.dictionary_encode()
-        ids = pa.array(self.words(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
-        # The ids of all texts lie one behind the other; these are the borders.
-        _, borders, content = ids.buffers()
-        ends = np.frombuffer(borders, np.int64, len(ids) + 1)[split.offsets.to_numpy()]
-        held = memoryview(content or b"")
-        return [bytes(held[start:end]) for start, end in zip(ends, ends[1:])]
-
-
-def in_groups(texts: Iterable[str], chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
-    """Consecutive texts of about ``chars`` characters together, which bounds a worker's memory."""
-    group, held = [], 0
-    for text in texts:
-        group.append(text)
-        held += len(text)
-        if held >= chars:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
+        if not (bare.isalpha() and lowered.isalpha()) or "\u03a3" in bare:
+            return self.encoded(word)
+        if bare != word:
+            return self.word(lowered) + self.word(word[len(bare) :])
+        # All that is left to do before the tokenizer's model is to write bytes as letters.
+        written = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return _binary([token.id for token in self.model.tokenize(written)])
+
+    def text(self, text: str) -> bytes:
+        """Ids of a whole text."""
+        return b"".join(map(self.word, text.replace("\n", " ").split(" ")))
 
 
 #: What a Python worker has loaded, by tokenizer file.
@@ -139,15 +97,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    # Arrow arrays, as a batch of texts as Python strings takes twice the room.
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    # Plain Python functions get rows a hundred at a time, where Arrow batches would hold thousands of whole texts.
+    @F.udf("binary", useArrow=False)
+    def encode(text: str) -> bytes:
         if tokenizer_json not in _encoders:
             _encoders[tokenizer_json] = WordEncoder(tokenizer_json)
-        encoder = _encoders[tokenizer_json]
-        groups = in_groups(text.as_py() for text in texts)
-        parts = [pa.array([ids + end for ids in encoder.texts(group)], pa.binary()) for group in groups]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        return _encoders[tokenizer_json].text(text) + end
 
     width = 4 * capacity
     starts = F.sequence(F.lit(0), F.octet_length("ids") - 1, F.lit(width))

@@ -97,3 +97,10 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert sum(found[doc_id], []) == expected and all(len(ids) == 100 for ids in found[doc_id][:-1])
     assert zlib.crc32(np.array([0], "<u4").tobytes()) == 558161692
+
+
+def test_whole_texts_reach_python_in_small_batches(spark):
+    """An Arrow batch holds up to 10,000 whole texts, whatever their length; plain functions get a hundred."""
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = token_pieces(docs, "{}", 100)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
