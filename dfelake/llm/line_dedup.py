@@ -151,13 +151,11 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, filter_bits: in
 def _cut(docs: DataFrame) -> DataFrame:
     """Cut the lines numbered in ``_gone`` out of the text."""
 
-    @F.pandas_udf("string")
-    def remaining(texts: pd.Series, gone: pd.Series) -> pd.Series:
-        cut = []
-        for text, numbers in zip(texts, gone, strict=True):
-            drop = set() if numbers is None else set(numbers)
-            cut.append(text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop))
-        return pd.Series(cut, dtype=object)
+    # Plain Python functions get rows a hundred at a time, where Arrow batches would hold thousands of whole texts.
+    @F.udf("string", useArrow=False)
+    def remaining(text: str | None, gone: list[int] | None) -> str | None:
+        drop = set(gone or ())
+        return text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop)
 
     # Only texts that lose a line travel to Python.
     losing = F.when(F.col("_gone").isNotNull(), F.col("text"))

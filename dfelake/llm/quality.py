@@ -15,7 +15,6 @@ import sys
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,15 +157,13 @@ def with_word_scores(docs: DataFrame, model: dict) -> DataFrame:
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<words: long, distinct_words: long, log10_prob: double>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        found = []
-        for text in texts:
-            words = [w for w in (text or "").translate(_SPACES).split(" ") if w]
-            log10_prob = float(log10_probs(held.value, words).sum(dtype=np.float64)) if words else 0.0
-            distinct = sum(len(set(words[i : i + _BLOCK])) for i in range(0, len(words), _BLOCK))
-            found.append((len(words), distinct, log10_prob))
-        return pd.DataFrame(found, columns=["words", "distinct_words", "log10_prob"])
+    # Plain Python functions get rows a hundred at a time, where Arrow batches would hold thousands of whole texts.
+    @F.udf("struct<words: long, distinct_words: long, log10_prob: double>", useArrow=False)
+    def scored(text: str | None) -> tuple[int, int, float]:
+        words = [w for w in (text or "").translate(_SPACES).split(" ") if w]
+        log10_prob = float(log10_probs(held.value, words).sum(dtype=np.float64)) if words else 0.0
+        distinct = sum(len(set(words[i : i + _BLOCK])) for i in range(0, len(words), _BLOCK))
+        return len(words), distinct, log10_prob
 
     return docs.withColumn("_scored", scored(F.col("text").cast("string"))).select("*", "_scored.*").drop("_scored")
 

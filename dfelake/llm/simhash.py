@@ -12,7 +12,6 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +50,10 @@ def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
 def fingerprint_of(text: Column, words: int) -> Column:
     """The fingerprint (long) of a text column."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+    # Plain Python functions get rows a hundred at a time, where Arrow batches would hold thousands of whole texts.
+    @F.udf("long", useArrow=False)
+    def simhash(text: str | None) -> int:
+        return fingerprint(text, words)
 
     return simhash(text.cast("string"))
 

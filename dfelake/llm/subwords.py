@@ -217,13 +217,10 @@ def encoded(docs: DataFrame, vocabulary: bytes, chunk_chars: int = 1 << 16) -> D
     table gives no rows.
     """
 
-    # Arrow arrays and one text at a time: a batch as Python strings and lists takes many times the room.
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        library = _processor(vocabulary)
-        found = [np.array(library.encode(text.as_py() or ""), np.int32) for text in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+    # Plain Python functions get rows a hundred at a time, where Arrow batches would hold thousands of whole texts.
+    @F.udf("array<int>", useArrow=False)
+    def encode(text: str | None) -> list[int]:
+        return _processor(vocabulary).encode(text or "")
 
     docs = docs.drop("ids").withColumn("text", F.col("text").cast("string"))
     giant = F.coalesce(F.char_length("text") > chunk_chars, F.lit(False))

@@ -15,9 +15,9 @@ from dfelake.llm.exact_dedup import exact_copies
 from dfelake.llm.line_dedup import without_repeated_lines
 from dfelake.llm.lm_scores import document_scores
 from dfelake.llm.mixing import mixed_to_targets
-from dfelake.llm.quality import with_quality
+from dfelake.llm.quality import with_quality, with_word_scores
 from dfelake.llm.sharding import interleaved_shards
-from dfelake.llm.simhash import fingerprint, near_copies, near_links
+from dfelake.llm.simhash import fingerprint, fingerprints, near_copies, near_links
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -294,3 +294,11 @@ def test_empty_tables(docs, vocabulary):
     assert mixed_to_targets(none, labels, {"en": 1.0}).count() == with_quality(none, labels).count() == 0
     assert document_scores(none, F.lit(True), vocabulary).count() == 0
     assert warc.read_archives(docs.sparkSession, warc.write_archives(none.selectExpr("doc_id page_id", "text url", "text html"))).count() == 0
+
+
+def test_whole_texts_reach_python_in_small_batches(docs, vocabulary):
+    """An Arrow batch holds up to 10,000 whole texts, whatever their length; plain functions get a hundred."""
+    scored = with_word_scores(docs, {"levels": [], "words": {}})
+    for found in (scored, fingerprints(docs, 3), subwords.encoded(docs, vocabulary)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan, plan
