@@ -17,6 +17,7 @@ from dfelake.functions.shipping import ship_by_value
 
 WIDTH = 16
 OVERLAP = 4
+PARTS = ("query", "key", "value", "out", "distance", "table")
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,18 +36,22 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[:, None] + np.minimum(at, ends - 1), scored
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=-1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=-1, keepdims=True)
-    return scores
-
-
 def _attend(model: dict[str, np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Attention weights and gathered values for a batch of windows."""
-    scores = model["query"][ids] @ model["key"][ids].transpose(0, 2, 1)
-    weights = _softmax(scores + model["distance"])
-    return weights, weights @ model["value"][ids]
+    weights = model["query"].take(ids, axis=0) @ model["key"].take(ids, axis=0).transpose(0, 2, 1)
+    weights += model["distance"]
+    # Less each place's score for itself, so that no sum is near zero.
+    weights -= weights.diagonal(axis1=1, axis2=2).copy()[:, :, None]
+    np.exp(np.minimum(weights, 80, out=weights), out=weights)
+    weights /= (weights.reshape(-1, WIDTH) @ np.ones(WIDTH, dtype=np.float32)).reshape(len(ids), WIDTH, 1)
+    return weights, weights @ model["value"].take(ids, axis=0)
+
+
+def _exp_logits(model: dict[str, np.ndarray], last: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """The exponential of each class's logit. Logits stay near log probabilities, far from overflow."""
+    logits = drawn @ model["out"]
+    logits += model["table"].take(last, axis=0)
+    return np.exp(logits, out=logits)
 
 
 def new_model(pairs: np.ndarray, size: int = 16, seed: int = 5) -> dict[str, np.ndarray]:
@@ -70,31 +75,28 @@ def _by_class(ids: np.ndarray, slopes: np.ndarray, classes: int) -> np.ndarray:
     return sums
 
 
-def _gradients(model: dict[str, np.ndarray], ids: np.ndarray, after: np.ndarray, scored: np.ndarray) -> dict:
+def _gradients(model: dict[str, np.ndarray], ids: np.ndarray, after: np.ndarray, scored: np.ndarray) -> list[np.ndarray]:
+    """Slopes of the mean loss, in the order of ``PARTS``."""
     classes, size = model["query"].shape
     weights, gathered = _attend(model, ids)
     last, drawn, wanted = ids[scored], gathered[scored], after[scored]
-    wrong = _softmax(model["table"][last] + drawn @ model["out"])
-    wrong[np.arange(len(wanted)), wanted] -= 1.0
-    wrong /= len(wanted)
+    wrong = _exp_logits(model, last, drawn)
+    wrong *= (1 / (len(wanted) * (wrong @ np.ones(classes, dtype=np.float32))))[:, None]
+    wrong[np.arange(len(wanted)), wanted] -= np.float32(1 / len(wanted))
     to_gathered = np.zeros_like(gathered)
     to_gathered[scored] = wrong @ model["out"].T
-    to_weights = to_gathered @ model["value"][ids].transpose(0, 2, 1)
-    to_scores = weights * (to_weights - (to_weights * weights).sum(axis=-1, keepdims=True))
+    to_scores = to_gathered @ model["value"].take(ids, axis=0).transpose(0, 2, 1)
+    # What a place gathers, times its slope, is the mean slope of its weights.
+    to_scores -= (to_gathered * gathered).sum(axis=2, keepdims=True)
+    to_scores *= weights
     read = (
+        to_scores @ model["key"].take(ids, axis=0),
+        to_scores.transpose(0, 2, 1) @ model["query"].take(ids, axis=0),
         weights.transpose(0, 2, 1) @ to_gathered,
-        to_scores @ model["key"][ids],
-        to_scores.transpose(0, 2, 1) @ model["query"][ids],
     )
-    value, query, key = np.split(_by_class(ids.ravel(), np.concatenate(read, axis=2).reshape(-1, 3 * size), classes), 3, axis=1)
-    return {
-        "table": _by_class(last, wrong, classes),
-        "out": drawn.T @ wrong,
-        "value": value,
-        "query": query,
-        "key": key,
-        "distance": to_scores.sum(axis=0) * np.tri(WIDTH, dtype=np.float32),
-    }
+    by_class = _by_class(ids.ravel(), np.concatenate(read, axis=2).reshape(-1, 3 * size), classes)
+    distance = to_scores.sum(axis=0) * np.tri(WIDTH, dtype=np.float32)
+    return [*np.split(by_class, 3, axis=1), drawn.T @ wrong, distance, _by_class(last, wrong, classes)]
 
 
 def trained(
@@ -106,9 +108,11 @@ def trained(
     their lengths. Each text ends with the class that stands before a text.
     """
     random, places, step = np.random.default_rng(seed), 0, 0
-    model = {name: part.copy() for name, part in model.items()}
-    mean = {name: np.zeros_like(part) for name, part in model.items()}
-    square = {name: np.zeros_like(part) for name, part in model.items()}
+    values = np.concatenate([model[name].ravel() for name in PARTS])
+    ends = np.cumsum([model[name].size for name in PARTS])[:-1]
+    # Views, so that a step over all values changes every part.
+    model = {name: part.reshape(model[name].shape) for name, part in zip(PARTS, np.split(values, ends))}
+    mean, square = np.zeros_like(values), np.zeros_like(values)
     for after, lengths in texts:
         before = np.roll(after, 1)
         at, scored = windows(lengths)
@@ -118,12 +122,12 @@ def trained(
             step += 1
             chosen = order[start : start + batch]
             found = _gradients(model, before[at[chosen]], after[at[chosen]], scored[chosen])
+            slope = np.concatenate([part.ravel() for part in found])
             rate = 0.01 / np.sqrt(1 + step / 100)
-            for name, slope in found.items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope * slope - square[name])
-                fair = np.sqrt(square[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8)
-                model[name] -= np.float32(rate / (1 - 0.9**step)) * mean[name] / fair
+            mean += np.float32(0.1) * (slope - mean)
+            square += np.float32(0.01) * (slope * slope - square)
+            fair = np.sqrt(square / np.float32(1 - 0.99**step)) + np.float32(1e-8)
+            values -= np.float32(rate / (1 - 0.9**step)) * mean / fair
     return model, places
 
 
@@ -139,19 +143,17 @@ def log_probs(
     found, begun = np.empty(len(ids), dtype=np.float32), np.empty(len(ids), dtype=np.float32)
     at, scored = windows(lengths)
     classes = len(model["table"])
+    # Sums over the classes that are among the first, and over all.
+    sides = np.stack([np.arange(classes) < first, np.ones(classes)], axis=1).astype(np.float32)
     for start in range(0, len(at), batch):
         places, wanted = at[start : start + batch], scored[start : start + batch]
         seen = ids[places]
         _, gathered = _attend(model, seen)
         places = places[wanted]
-        logits = gathered[wanted] @ model["out"]
-        logits += model["table"][seen[wanted]]
-        right = logits.ravel()[np.arange(len(places)) * classes + after[places]]
-        # Logits stay near log probabilities, far from overflow.
-        np.exp(logits, out=logits)
-        begins = logits[:, :first].sum(axis=1)
-        total = np.log(begins + logits[:, first:].sum(axis=1))
-        found[places], begun[places] = right - total, np.log(begins) - total
+        likely = _exp_logits(model, seen[wanted], gathered[wanted])
+        begins, total = np.log(likely @ sides).T
+        right = likely.ravel()[np.arange(len(places)) * classes + after[places]]
+        found[places], begun[places] = np.log(right) - total, begins - total
     return found, begun
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dfelake.functions.shipping import ship_by_value
-from dfelake.llm.attention import log_probs, new_model, trained
+from dfelake.llm.attention import PARTS, log_probs, new_model, trained
 from dfelake.llm.common import saved
 from dfelake.llm.subwords import _processor
 
@@ -160,15 +160,15 @@ def learned_model(texts: DataFrame, class_of: np.ndarray, classes: int, vocabula
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, places = trained(begun.value, _sequences(frames, kind))
         if places:
-            values = np.concatenate([part.ravel() for part in model.values()]).astype(np.float64)
+            values = np.concatenate([model[name].ravel() for name in PARTS]).astype(np.float64)
             yield pd.DataFrame({"place": np.arange(len(values)), "value": values * places, "n": places})
 
     means = sequences.mapInPandas(learn, "place int, value double, n long").groupBy("place")
     means = means.agg((F.sum("value") / F.sum("n")).alias("value")).toArrow().to_pandas().sort_values("place")
     if means.empty:
         return model
-    parts = np.split(means["value"].to_numpy(dtype=np.float32), np.cumsum([part.size for part in model.values()])[:-1])
-    return {name: part.reshape(model[name].shape) for name, part in zip(model, parts, strict=True)}
+    parts = np.split(means["value"].to_numpy(dtype=np.float32), np.cumsum([model[name].size for name in PARTS])[:-1])
+    return {name: part.reshape(model[name].shape) for name, part in zip(PARTS, parts, strict=True)}
 
 
 def document_scores(
@@ -251,7 +251,7 @@ def document_scores(
         # Words outside the broadcast table are looked up by a join.
         rare = np.flatnonzero(seen == 0)
         pairs, at, n = np.unique(doc[rare] * len(distinct_words) + codes[rare], return_inverse=True, return_counts=True)
-        hashes = np.array([_hashed(w) for w in distinct_words], dtype=np.int64)
+        hashes = np.array([0 if w in known else _hashed(w) for w in distinct_words], dtype=np.int64)
         yield pd.DataFrame(
             {
                 "row": frame["row"].to_numpy()[pairs // len(distinct_words)], "word": hashes[pairs % len(distinct_words)],

@@ -223,6 +223,40 @@ def test_language_model_learns_from_the_end_of_long_texts(spark, vocabulary):
     assert found[2][0] > found[3][0] + 50
 
 
+def test_training_lowers_the_loss():
+    # Made-up classes, in which the last one alone does not tell the next.
+    text = np.tile(np.array([1, 2, 3, 1, 3, 2, 2, 3]), 10_000)
+    before, lengths = np.roll(text, 1), np.full(800, 100)
+    model = attention.new_model(np.bincount(before * 4 + text, minlength=16).reshape(4, 4).astype(float))
+    learned, places = attention.trained(model, [(text, lengths)])
+    assert places == len(text)
+    start, end = (attention.log_probs(m, before, text, lengths, 2)[0].mean() for m in (model, learned))
+    assert end > start + 0.1
+
+
+def test_attention_slopes_equal_differences():
+    random = np.random.default_rng(1)
+    model = {name: part.astype(np.float64) for name, part in attention.new_model(random.integers(0, 9, (5, 5)).astype(float)).items()}
+    ids, after = random.integers(0, 5, (2, 3, attention.WIDTH))
+    scored = np.ones(ids.shape, dtype=bool)
+    ends = np.full(3, attention.WIDTH)
+
+    def loss() -> float:
+        weights, gathered = attention._attend(model, ids)
+        likely = attention._exp_logits(model, ids[scored], gathered[scored])
+        return -np.log(likely[np.arange(ends.sum()), after[scored]] / likely.sum(axis=1)).mean()
+
+    for name, slope in zip(attention.PARTS, attention._gradients(model, ids, after, scored), strict=True):
+        place = (2, 1)
+        held = model[name][place]
+        model[name][place] = held + 1e-5
+        up = loss()
+        model[name][place] = held - 1e-5
+        down = loss()
+        model[name][place] = held
+        assert slope[place] == pytest.approx((up - down) / 2e-5, rel=1e-3, abs=1e-7)
+
+
 def test_every_place_is_scored_once():
     lengths = np.array([1, 5, attention.WIDTH, attention.WIDTH + 1, 100])
     at, scored = attention.windows(lengths)
