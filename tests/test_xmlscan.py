@@ -1,5 +1,8 @@
 """The structural scan: well-formedness and the information node."""
 
+import pytest
+
+from dfelake.functions import xmlscan
 from dfelake.functions.xmlscan import scan_document, xml_structure
 
 
@@ -50,3 +53,32 @@ def test_documents_reach_python_in_small_batches(spark):
     assert [tuple(r) for r in scanned.collect()] == [("ok", True, 3, 26), ("malformed", None, None, None), (None,) * 4]
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_ordinary_documents_are_not_searched_element_by_element(monkeypatch):
+    monkeypatch.setattr(xmlscan, "_full_scan", lambda data: pytest.fail("searched element by element"))
+    text = "<?xml version='1.0'?><p:r><inf a='>' Id='é&amp;1'>\n<ide><a/></ide><det n='1'/></inf><infSupl/></p:r>"
+    begin, end = text.index("<inf "), text.index("<infSupl")
+    assert scan_document(text) == ("ok", "p:r", None, True, "inf", "é&1", begin, end - begin, None)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "<r><inf><inf><ide><a/></ide></inf ></inf></r>",
+        "<r><inf><ide><a/></ide><inf/></inf></r>",
+        "<r><inf><a/>text<ide><a/></ide></inf></r>",
+        "<r><inf><a/><ide><a/></ide></inf></r>",
+        "<r><inf><!--<inf>--><ide><a/></ide></inf></r>",
+        "<r><inf><![CDATA[<ide><a/></ide>]]></inf></r>",
+        "<r><inf><?p <inf>?><ide><a/></ide></inf></r>",
+        "<r><inf><ide><a/></ide><det>1</det></inf></r>",
+        "<r><inf><ide><refNF><a>1</a></refNF></ide></inf></r>",
+        "<r><inf><ide>text</ide></inf></r>",
+        "<r><inf><ide/><ide><a/></ide></inf></r>",
+        "<ide><a/></ide>",
+        "<r/>",
+    ],
+)
+def test_both_ways_of_searching_agree(text):
+    assert scan_document(text) == xmlscan._full_scan(text.encode())
